@@ -13,7 +13,7 @@ for charts 2 and 5) and are labelled with the exact count.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelens.functions.derived import (
@@ -33,7 +33,6 @@ from cinelens.operators.statistics import (
     group_measures,
     report_statistics,
 )
-from cinelens.schemas import CHART_FIELDS
 
 # Chart ids and the series each holds, in the order they are drawn.
 CHARTS: dict[str, tuple[str, ...]] = {
@@ -55,82 +54,76 @@ COUNTRY_COUNT_SCALE = 1000.0
 BUDGET_SCALE = 1_000_000.0
 
 
-def _mean_bar(chart: str, series: str, position: str, x: Column, value: Column) -> Column:
-    return F.struct(
-        F.lit(chart).alias("chart"), F.lit(series).alias("series"),
-        F.col(position).cast("int").alias("position"), x.cast("string").alias("x"),
-        value.cast("double").alias("mean"), F.lit(None).cast("long").alias("count"),
-        F.lit(None).cast("double").alias("scale"),
-    )
-
-
-def _count_bar(chart: str, series: str, position: str, x: Column, scale: float = 1.0) -> Column:
-    return F.struct(
-        F.lit(chart).alias("chart"), F.lit(series).alias("series"),
-        F.col(position).cast("int").alias("position"), x.cast("string").alias("x"),
-        F.lit(None).cast("double").alias("mean"), F.col("n_keyed").cast("long").alias("count"),
-        F.lit(scale).alias("scale"),
-    )
+def _bar(chart: str, series: str, position: str, x: str, mean: str | None = None,
+         count_scale: float | None = None) -> str:
+    # One bar as SQL: a mean bar carries its value, a count bar its count and divisor.
+    if count_scale is None:
+        value = f"'mean', CAST({mean} AS DOUBLE), 'count', CAST(NULL AS BIGINT), 'scale', CAST(NULL AS DOUBLE)"
+    else:
+        value = f"'mean', CAST(NULL AS DOUBLE), 'count', n_keyed, 'scale', CAST({count_scale} AS DOUBLE)"
+    return (f"named_struct('chart', '{chart}', 'series', '{series}', 'position', {position}, "
+            f"'x', {x}, {value})")
+
+
+# The bars each report dimension contributes, in chart order.
+_BARS_SQL = f"""CASE dim
+  WHEN '{LANGUAGE}' THEN array(
+    {_bar("1_1", "avg_rating", "p1", "k_text", mean="avg_rating")},
+    {_bar("1_2", "n_films", "p1", "k_text", count_scale=1)})
+  WHEN '{DECADE}' THEN array(
+    {_bar("2", "n_films", "p1", "x_label", count_scale=DECADE_COUNT_SCALE)},
+    {_bar("2", "avg_rating", "p1", "x_label", mean="avg_rating")})
+  WHEN '{GENRE}' THEN array(
+    {_bar("3_1", "n_films", "p1", "k_text", count_scale=1)},
+    {_bar("3_2", "avg_popularity", "p2", "k_text", mean="avg_popularity")})
+  WHEN '{LANGUAGE_COUNT}' THEN array(
+    {_bar("4_1", "avg_budget", "p1", "CAST(k_num AS STRING)", mean=f"avg_budget / {BUDGET_SCALE}")})
+  WHEN '{COUNTRY}' THEN array(
+    {_bar("5", "avg_rating", "p2", "k_text", mean="avg_rating")},
+    {_bar("5", "n_films", "p2", "k_text", count_scale=COUNTRY_COUNT_SCALE)})
+  WHEN '{RATING}' THEN array(
+    {_bar("6", "avg_popularity", "p1", "x_label", mean="avg_popularity")},
+    {_bar("7", "popularity_per_film", "p1", "x_label", mean="popularity_per_film")})
+END"""
+
+# Per dimension, the report order bars are numbered in (p1), and a second
+# order (p2): genres by mean popularity for chart 3_2, and the top countries by
+# ascending count (p1 ranks countries by count descending to pick the top k).
+_FIRST_ORDER_SQL = f"""CASE dim
+  WHEN '{LANGUAGE}' THEN avg_rating
+  WHEN '{GENRE}' THEN CAST(n_keyed AS DOUBLE)
+  WHEN '{COUNTRY}' THEN -CAST(n_keyed AS DOUBLE)
+  ELSE CAST(k_num AS DOUBLE) END"""
+_SECOND_ORDER_SQL = f"""CASE dim
+  WHEN '{GENRE}' THEN avg_popularity
+  WHEN '{COUNTRY}' THEN CAST(n_keyed AS DOUBLE)
+  ELSE first_num END"""
 
 
 def charts_from_statistics(stats: DataFrame, k: int = TOP_COUNTRIES) -> DataFrame:
     """All chart bars from ``report_statistics`` output."""
-    g = group_measures(stats)
-    dim = F.col("dim")
-    text, num, n = F.col("k_text"), F.col("k_num"), F.col("n_keyed").cast("double")
-
-    # First order per dimension; for countries it ranks by count descending to pick the top k.
-    first_num = (F.when(dim == LANGUAGE, F.col("avg_rating"))
-                 .when(dim == GENRE, n)
-                 .when(dim == COUNTRY, -n)
-                 .otherwise(num.cast("double")))
-    first_text = F.when(dim.isin(LANGUAGE, GENRE, COUNTRY), text)
-    by_first = Window.partitionBy("dim").orderBy(
-        F.asc_nulls_first("first_num"), F.asc_nulls_first("first_text"))
-
-    # Second order: genres by mean popularity (chart 3_2), top countries by ascending count.
-    second_num = (F.when(dim == GENRE, F.col("avg_popularity"))
-                  .when(dim == COUNTRY, n)
-                  .otherwise(F.col("first_num")))
-    by_second = Window.partitionBy("dim").orderBy(
-        F.asc_nulls_first("second_num"), F.asc_nulls_first("first_text"))
-
+    dim, num = F.col("dim"), F.col("k_num")
+    x_label = F.when(dim == DECADE, decade_label(num)).when(dim == RATING, rating_label(num))
+    measured = group_measures(stats).select(
+        "*",
+        x_label.alias("x_label"),
+        F.expr(_FIRST_ORDER_SQL).alias("first_num"),
+        F.expr(f"CASE WHEN dim IN ('{LANGUAGE}', '{GENRE}', '{COUNTRY}') THEN k_text END").alias("first_text"),
+    ).withColumn("second_num", F.expr(_SECOND_ORDER_SQL))
+    by_first = Window.partitionBy("dim").orderBy(F.asc_nulls_first("first_num"), F.asc_nulls_first("first_text"))
+    by_second = Window.partitionBy("dim").orderBy(F.asc_nulls_first("second_num"), F.asc_nulls_first("first_text"))
     ranked = (
-        g.withColumn("first_num", first_num)
-        .withColumn("first_text", first_text)
-        .withColumn("p1", F.row_number().over(by_first))
-        .where((dim != COUNTRY) | (F.col("p1") <= k))
-        .withColumn("second_num", second_num)
-        .withColumn("p2", F.row_number().over(by_second))
-    )
-
-    decade_x = decade_label(num)
-    rating_x = rating_label(num)
-    bars = (
-        F.when(dim == LANGUAGE, F.array(
-            _mean_bar("1_1", "avg_rating", "p1", text, F.col("avg_rating")),
-            _count_bar("1_2", "n_films", "p1", text)))
-        .when(dim == DECADE, F.array(
-            _count_bar("2", "n_films", "p1", decade_x, DECADE_COUNT_SCALE),
-            _mean_bar("2", "avg_rating", "p1", decade_x, F.col("avg_rating"))))
-        .when(dim == GENRE, F.array(
-            _count_bar("3_1", "n_films", "p1", text),
-            _mean_bar("3_2", "avg_popularity", "p2", text, F.col("avg_popularity"))))
-        .when(dim == LANGUAGE_COUNT, F.array(
-            _mean_bar("4_1", "avg_budget", "p1", num, F.col("avg_budget") / F.lit(BUDGET_SCALE))))
-        .when(dim == COUNTRY, F.array(
-            _mean_bar("5", "avg_rating", "p2", text, F.col("avg_rating")),
-            _count_bar("5", "n_films", "p2", text, COUNTRY_COUNT_SCALE)))
-        .when(dim == RATING, F.array(
-            _mean_bar("6", "avg_popularity", "p1", rating_x, F.col("avg_popularity")),
-            _mean_bar("7", "popularity_per_film", "p1", rating_x, F.col("popularity_per_film"))))
+        measured.select("*", F.row_number().over(by_first).alias("p1"))
+        .where(f"dim <> '{COUNTRY}' OR p1 <= {int(k)}")
+        .select("*", F.row_number().over(by_second).alias("p2"))
     )
+    bars = ranked.selectExpr(f"inline({_BARS_SQL})")
     is_count = F.col("count").isNotNull()
-    return ranked.select(F.inline(bars)).select(
+    return bars.select(
         "chart", "series", "position", "x",
         F.when(is_count, F.col("count") / F.col("scale")).otherwise(one_decimal_value("mean")).alias("y"),
         F.when(is_count, F.col("count").cast("string")).otherwise(one_decimal_label("mean")).alias("label"),
-    ).select(*CHART_FIELDS)
+    )
 
 
 def chart_series(films: DataFrame, k: int = TOP_COUNTRIES) -> DataFrame:

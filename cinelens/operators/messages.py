@@ -54,13 +54,16 @@ def mark_decoded(messages: DataFrame) -> DataFrame:
         return messages
     text = F.col("value").cast("string")
     parsed = F.from_json(text, _DECODE_SCHEMA, _DECODE_OPTIONS)
+    # The one-element explode keeps the optimizer from copying the parse into
+    # every later filter and projection, so each payload is parsed once.
+    with_doc = messages.select("*", F.explode(F.array(parsed)).alias("_doc"))
     ok = (
         F.col("value").isNotNull()
         & (F.length(text) > 0)
         & F.col("_doc").isNotNull()
         & F.col(f"_doc.{_CORRUPT}").isNull()
     )
-    return messages.withColumn("_doc", parsed).withColumn("_decoded", ok)
+    return with_doc.withColumn("_decoded", ok)
 
 
 def decode_films(messages: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ each micro-batch.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,20 +47,21 @@ _KEY = T.StructType([
 ])
 
 
-def _key(dim: str, text: Column | None = None, num: Column | None = None) -> Column:
-    return F.struct(
-        F.lit(dim).alias("dim"),
-        (text if text is not None else F.lit(None)).cast("string").alias("k_text"),
-        (num if num is not None else F.lit(None)).cast("int").alias("k_num"),
-    )
+def _key_sql(dim: str, text: str = "CAST(NULL AS STRING)", num: str = "CAST(NULL AS INT)") -> str:
+    return f"named_struct('dim', '{dim}', 'k_text', {text}, 'k_num', {num})"
 
 
-def _element_keys(array_col: str, dim: str) -> Column:
-    # One key per array element (by its name); a NULL array contributes none.
-    return F.coalesce(
-        F.transform(F.col(array_col), lambda e: _key(dim, text=e.getField("name"))),
-        F.array().cast(T.ArrayType(_KEY)),
-    )
+# Every key a released film contributes: one per scalar dimension, one per
+# genre element and one per production-country element (by name).
+_KEYS_SQL = f"""concat(
+  array({_key_sql(LANGUAGE, text="original_language")},
+        {_key_sql(DECADE, num="_decade")},
+        {_key_sql(LANGUAGE_COUNT, num="_languages")},
+        {_key_sql(RATING, num="_rating")}),
+  coalesce(transform(genres, e -> {_key_sql(GENRE, text="e.name")}),
+           CAST(array() AS ARRAY<STRUCT<dim: STRING, k_text: STRING, k_num: INT>>)),
+  coalesce(transform(production_countries, e -> {_key_sql(COUNTRY, text="e.name")}),
+           CAST(array() AS ARRAY<STRUCT<dim: STRING, k_text: STRING, k_num: INT>>)))"""
 
 
 def report_statistics(films: DataFrame) -> DataFrame:
@@ -70,28 +71,26 @@ def report_statistics(films: DataFrame) -> DataFrame:
     not NULL), and ``sum_*`` / ``n_*`` pairs for rating, popularity,
     budget, the payback index and the return on investment.
     """
-    keys = F.concat(
-        F.array(
-            _key(LANGUAGE, text=F.col("original_language")),
-            _key(DECADE, num=decade_prefix("release_date")),
-            _key(LANGUAGE_COUNT, num=language_count("spoken_languages")),
-            _key(RATING, num=rating_bucket("vote_average")),
-        ),
-        _element_keys("genres", GENRE),
-        _element_keys("production_countries", COUNTRY),
-    )
-    rows = released_films(films).select(
-        F.inline(keys),
+    derived = released_films(films).select(
+        "original_language",
+        "genres",
+        "production_countries",
         "vote_average",
         "popularity",
         F.col("budget").cast("double").alias("budget"),
+        decade_prefix("release_date").alias("_decade"),
+        language_count("spoken_languages").alias("_languages"),
+        rating_bucket("vote_average").alias("_rating"),
         payback_ratio("revenue", "budget").alias("payback_ratio"),
         payback_index("revenue", "budget").alias("payback_index"),
         roi_pct("revenue", "budget").alias("roi_pct"),
     )
-    keyed = F.col("k_text").isNotNull() | F.col("k_num").isNotNull()
+    rows = derived.selectExpr(
+        f"inline({_KEYS_SQL})", "vote_average", "popularity", "budget",
+        "payback_ratio", "payback_index", "roi_pct",
+    )
     return rows.groupBy("dim", "k_text", "k_num").agg(
-        F.count(F.when(keyed, F.lit(1))).alias("n_keyed"),
+        F.expr("count(CASE WHEN k_text IS NOT NULL OR k_num IS NOT NULL THEN 1 END)").alias("n_keyed"),
         F.sum("vote_average").alias("sum_rating"),
         F.count("vote_average").alias("n_rating"),
         F.sum("popularity").alias("sum_popularity"),
@@ -119,8 +118,8 @@ STATISTICS_SCHEMA = T.StructType(_KEY.fields + [
 ])
 
 
-def _ratio(total: str, n: str) -> Column:
-    return F.col(total) / F.when(F.col(n) > 0, F.col(n).cast("double"))
+def _ratio(total: str, n: str) -> str:
+    return f"{total} / CASE WHEN {n} > 0 THEN CAST({n} AS DOUBLE) END"
 
 
 def group_measures(stats: DataFrame) -> DataFrame:
@@ -129,19 +128,19 @@ def group_measures(stats: DataFrame) -> DataFrame:
     Decade groups with no decade (undated films) are dropped here, as the
     decade report drops them.
     """
-    return stats.where(~((F.col("dim") == DECADE) & F.col("k_num").isNull())).select(
+    return stats.where(f"NOT (dim = '{DECADE}' AND k_num IS NULL)").selectExpr(
         "dim",
         "k_text",
         "k_num",
         "n_keyed",
-        _ratio("sum_rating", "n_rating").alias("avg_rating"),
-        _ratio("sum_popularity", "n_popularity").alias("avg_popularity"),
-        _ratio("sum_budget", "n_budget").alias("avg_budget"),
+        f"{_ratio('sum_rating', 'n_rating')} AS avg_rating",
+        f"{_ratio('sum_popularity', 'n_popularity')} AS avg_popularity",
+        f"{_ratio('sum_budget', 'n_budget')} AS avg_budget",
         "sum_popularity",
-        _ratio("sum_popularity", "n_keyed").alias("popularity_per_film"),
+        f"{_ratio('sum_popularity', 'n_keyed')} AS popularity_per_film",
         "n_priced",
-        _ratio("sum_payback_index", "n_priced").alias("avg_payback_index"),
-        _ratio("sum_roi_pct", "n_priced").alias("avg_roi_pct"),
+        f"{_ratio('sum_payback_index', 'n_priced')} AS avg_payback_index",
+        f"{_ratio('sum_roi_pct', 'n_priced')} AS avg_roi_pct",
     )
 
 
