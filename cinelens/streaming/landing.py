@@ -1,14 +1,17 @@
 """Landing jobs: the message stream appended to the film collection.
 
-``land_films`` decodes every record and appends the decoded documents to
-the collection, duplicates included, and the undecodable records to a
-reject table. ``land_routed_films`` lands each topic into its routed
-collection with a document id, as a routed sink would.
+``start_landing`` decodes every record and appends the decoded
+documents to the collection, duplicates included, and the undecodable
+records to a reject table. Given the topic routes, it lands each topic
+into its routed collection with a document id instead, as a routed
+sink does. Each micro-batch's outputs are keyed by its batch id, so a
+replayed batch replaces its own earlier attempt.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from cinelens.operators import messages as M
 from cinelens.schemas import DECODED_SCHEMA, ROUTED_SCHEMA
@@ -16,7 +19,7 @@ from cinelens.session import run_folder
 from cinelens.sources.sinks import append_batch, read_table_or_empty
 from cinelens.sources.streams import message_stream
 from cinelens.sources.tables import read_topic_routes
-from cinelens.streaming.runner import message_columns, run_stream
+from cinelens.streaming.runner import RUN_TO_END, message_columns, run_stream
 
 MESSAGES = "film_messages"
 
@@ -26,59 +29,53 @@ def messages_of(spark: SparkSession, folder: str, table: str = MESSAGES, **kw) -
     return message_columns(message_stream(spark, folder, file_glob=f"{table}.parquet", **kw))
 
 
-def land_films(
-    spark: SparkSession,
-    folder: str,
-    output: str | None = None,
-    stream: DataFrame | None = None,
+def start_landing(
+    stream: DataFrame,
+    output: str,
+    routes: DataFrame | None = None,
     trigger: dict | None = None,
-) -> DataFrame:
-    """Append every decoded message to ``<output>/films``; rejects to ``<output>/rejects``.
+) -> StreamingQuery:
+    """Land ``stream`` under ``output``.
 
-    Returns the landed collection: 25 film fields plus coordinates.
+    Without routes, decoded films go to ``<output>/films``; with routes,
+    to ``<output>/collections/collection=<name>/`` with their document
+    id and id strategy. Rejects go to ``<output>/rejects``.
     """
-    output = output or run_folder(spark, "land_films")
-    stream = stream if stream is not None else messages_of(spark, folder)
 
     def land(batch: DataFrame, batch_id: int) -> None:
         marked = M.mark_decoded(batch).persist()
-        append_batch(M.decode_films(marked), f"{output}/films", batch_id)
+        decoded = M.decode_films(marked)
+        if routes is None:
+            append_batch(decoded, f"{output}/films", batch_id)
+        else:
+            routed = M.land_routed(decoded, routes)
+            append_batch(routed, f"{output}/collections", batch_id, partition_by=("collection",))
         append_batch(M.film_rejects(marked), f"{output}/rejects", batch_id)
         marked.unpersist()
 
-    run_stream(stream, land, f"{output}/_checkpoint", trigger=trigger)
-    return read_landed(spark, f"{output}/films")
+    return run_stream(stream, land, f"{output}/_checkpoint", trigger=trigger)
+
 
+def land_films(spark: SparkSession, folder: str, output: str | None = None,
+               stream: DataFrame | None = None) -> DataFrame:
+    """Land every message of the folder's stream; returns the landed collection.
 
-def read_landed(spark: SparkSession, path: str) -> DataFrame:
-    """A landed collection without its batch bookkeeping column."""
-    return read_table_or_empty(spark, path, DECODED_SCHEMA)
+    The collection holds the 25 film fields plus each record's
+    coordinates; nothing is de-duplicated.
+    """
+    output = output or run_folder(spark, "land_films")
+    start_landing(stream if stream is not None else messages_of(spark, folder), output, trigger=RUN_TO_END)
+    return read_table_or_empty(spark, f"{output}/films", DECODED_SCHEMA)
 
 
-def land_routed_films(
-    spark: SparkSession,
-    folder: str,
-    output: str | None = None,
-    stream: DataFrame | None = None,
-    trigger: dict | None = None,
-) -> DataFrame:
-    """Land each decoded message in its topic's collection, with its document id.
+def land_routed_films(spark: SparkSession, folder: str, output: str | None = None,
+                      stream: DataFrame | None = None) -> DataFrame:
+    """Land each message in its topic's collection; returns every landed document.
 
-    Documents go to ``<output>/collections/collection=<name>/``, rejects
-    to ``<output>/rejects``. Returns every landed document with its
-    collection, document id and id strategy.
+    Topics without a route land in the default collection ``films``.
     """
     output = output or run_folder(spark, "land_routed_films")
-    stream = stream if stream is not None else messages_of(spark, folder)
     routes = read_topic_routes(spark, folder)
-
-    def land(batch: DataFrame, batch_id: int) -> None:
-        marked = M.mark_decoded(batch).persist()
-        routed = M.land_routed(M.decode_films(marked), routes)
-        append_batch(routed, f"{output}/collections", batch_id, partition_by=("collection",))
-        append_batch(M.film_rejects(marked), f"{output}/rejects", batch_id)
-        marked.unpersist()
-
-    run_stream(stream, land, f"{output}/_checkpoint", trigger=trigger)
+    start_landing(stream if stream is not None else messages_of(spark, folder), output,
+                  routes=routes, trigger=RUN_TO_END)
     return read_table_or_empty(spark, f"{output}/collections", ROUTED_SCHEMA)
-

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from cinelens.operators import charts as C
 from cinelens.operators import messages as M
@@ -26,8 +27,9 @@ from cinelens.schemas import CHART_FIELDS, CHART_SCHEMA
 from cinelens.session import run_folder
 from cinelens.sources.sinks import latest_version, write_version
 from cinelens.streaming.landing import messages_of
-from cinelens.streaming.runner import run_stream
-from cinelens.streaming.upserts import stream_upsert_films
+from cinelens.sources.tables import read_films
+from cinelens.streaming.runner import RUN_TO_END, run_stream
+from cinelens.streaming.upserts import SNAPSHOT, start_upserts
 
 _ROW = "_row"
 
@@ -50,22 +52,18 @@ def live_statistics(decoded_stream: DataFrame) -> DataFrame:
     return S.report_statistics(decoded_stream)
 
 
-def live_reports(
-    spark: SparkSession,
-    folder: str,
+def start_live_reports(
+    stream: DataFrame,
+    output: str,
     reports: tuple[str, ...] = S.REPORTS,
     charts: bool = True,
-    output: str | None = None,
-    stream: DataFrame | None = None,
     trigger: dict | None = None,
-) -> str:
-    """Keep ``reports`` (and the chart series) current under ``output``; returns ``output``.
+) -> StreamingQuery:
+    """Keep ``reports`` (and the chart series) current under ``output``.
 
     Each report is written to ``<output>/<report>/version=<batch>``, the
     charts to ``<output>/chart_series/version=<batch>/chart=<id>``.
     """
-    output = output or run_folder(spark, "live_reports")
-    stream = stream if stream is not None else messages_of(spark, folder)
     stats = live_statistics(M.decode_films(stream))
 
     def publish(batch_stats: DataFrame, batch_id: int) -> None:
@@ -77,7 +75,21 @@ def live_reports(
                           partition_by=("chart",))
         batch_stats.unpersist()
 
-    run_stream(stats, publish, f"{output}/_checkpoint", output_mode="complete", trigger=trigger)
+    return run_stream(stats, publish, f"{output}/_checkpoint", output_mode="complete", trigger=trigger)
+
+
+def live_reports(
+    spark: SparkSession,
+    folder: str,
+    reports: tuple[str, ...] = S.REPORTS,
+    charts: bool = True,
+    output: str | None = None,
+    stream: DataFrame | None = None,
+) -> str:
+    """Run the live reports over the folder's message stream to its end; returns ``output``."""
+    output = output or run_folder(spark, "live_reports")
+    stream = stream if stream is not None else messages_of(spark, folder)
+    start_live_reports(stream, output, reports, charts, trigger=RUN_TO_END)
     return output
 
 
@@ -122,7 +134,8 @@ def live_latest_chart_series(spark: SparkSession, folder: str, output: str | Non
         write_version(C.chart_series(collection), f"{output}/chart_series", batch_id,
                       partition_by=("chart",))
 
-    stream_upsert_films(spark, folder, output, after_batch=redraw)
+    snapshot = read_films(spark, folder, SNAPSHOT)
+    start_upserts(spark, messages_of(spark, folder), snapshot, output, after_batch=redraw, trigger=RUN_TO_END)
     return read_chart_versions(spark, f"{output}/chart_series")
 
 

@@ -19,6 +19,9 @@ from cinelens.schemas import MESSAGE_SCHEMA
 
 BatchFunction = Callable[[DataFrame, int], None]
 
+# Process everything available now, then stop.
+RUN_TO_END = {"availableNow": True}
+
 
 def run_stream(
     stream: DataFrame,
@@ -34,7 +37,7 @@ def run_stream(
     call then returns once the query has finished); pass for example
     ``{"processingTime": "1 minute"}`` to keep the job running.
     """
-    trigger = trigger or {"availableNow": True}
+    trigger = trigger or RUN_TO_END
     writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)

@@ -15,8 +15,11 @@ rewrite only the files holding changed ids.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from cinelens.operators import collection as K
 from cinelens.operators import messages as M
@@ -31,11 +34,17 @@ from cinelens.sources.sinks import (
 )
 from cinelens.sources.tables import read_films
 from cinelens.streaming.landing import messages_of
-from cinelens.streaming.runner import run_stream
+from cinelens.streaming.runner import RUN_TO_END, run_stream
 
 SNAPSHOT = "film_snapshot"
 
 
+def unversioned(snapshot: DataFrame) -> DataFrame:
+    """A stored snapshot with empty message coordinates: every message is newer."""
+    coords = DECODED_SCHEMA.fields[len(FILM_FIELDS):]
+    return snapshot.select(*FILM_FIELDS, *[F.lit(None).cast(f.dataType).alias(f.name) for f in coords])
+
+
 def stored_collection(spark: SparkSession, path: str, base: DataFrame, below: int | None = None) -> DataFrame:
     """The latest collection version under ``path`` (below ``below``), else ``base``."""
     current = read_versioned(spark, path, DECODED_SCHEMA, latest_version(spark, path, below))
@@ -59,29 +68,24 @@ def newer_than_stored(decoded: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def stream_upsert_films(
+def start_upserts(
     spark: SparkSession,
-    folder: str,
-    output: str | None = None,
-    stream: DataFrame | None = None,
-    trigger: dict | None = None,
+    stream: DataFrame,
+    snapshot: DataFrame,
+    output: str,
     events: bool = False,
-    after_batch=None,
-) -> DataFrame:
+    after_batch: Callable[[DataFrame, int], None] | None = None,
+    trigger: dict | None = None,
+) -> StreamingQuery:
     """Keep ``<output>/collection`` current by id as messages arrive.
 
     Each micro-batch writes a new collection version; undecodable records
     go to ``<output>/rejects``. With ``events=True`` every applied record
-    that changes its film's document is also appended to
-    ``<output>/events`` (see ``stream_change_events``). ``after_batch``,
-    if given, is called with each new collection version and the batch
-    id. Returns the latest collection version.
+    that changes its film's document is appended to ``<output>/events``.
+    ``after_batch``, if given, is called with each new collection version
+    and the batch id.
     """
-    output = output or run_folder(spark, "stream_upsert_films")
-    stream = stream if stream is not None else messages_of(spark, folder)
-    snapshot = read_films(spark, folder, SNAPSHOT)
-    base = snapshot.select(*FILM_FIELDS, *[F.lit(None).cast(f.dataType).alias(f.name)
-                                           for f in DECODED_SCHEMA.fields[len(FILM_FIELDS):]])
+    base = unversioned(snapshot)
     collection_path = f"{output}/collection"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -97,24 +101,28 @@ def stream_upsert_films(
         if after_batch is not None:
             after_batch(read_versioned(spark, collection_path, DECODED_SCHEMA, batch_id), batch_id)
 
-    run_stream(stream, apply, f"{output}/_checkpoint", trigger=trigger)
-    return stored_collection(spark, collection_path, base)
+    return run_stream(stream, apply, f"{output}/_checkpoint", trigger=trigger)
 
 
-def stream_change_events(
-    spark: SparkSession,
-    folder: str,
-    output: str | None = None,
-    stream: DataFrame | None = None,
-    trigger: dict | None = None,
-) -> DataFrame:
-    """Append one change event per applied message that changes a film's document.
+def stream_upsert_films(spark: SparkSession, folder: str, output: str | None = None,
+                        stream: DataFrame | None = None) -> DataFrame:
+    """The stored snapshot kept current by the folder's message stream; returns the latest version."""
+    output = output or run_folder(spark, "stream_upsert_films")
+    snapshot = read_films(spark, folder, SNAPSHOT)
+    start_upserts(spark, stream if stream is not None else messages_of(spark, folder), snapshot, output,
+                  trigger=RUN_TO_END)
+    return stored_collection(spark, f"{output}/collection", unversioned(snapshot))
+
+
+def stream_change_events(spark: SparkSession, folder: str, output: str | None = None,
+                         stream: DataFrame | None = None) -> DataFrame:
+    """One change event per applied message that changes a film's document; returns the event table.
 
     Runs the streaming upsert and, per micro-batch, walks each film's new
-    records in version order from its stored document. Returns the event
-    table ``<output>/events``.
+    records in version order from its stored document.
     """
     output = output or run_folder(spark, "stream_change_events")
-    stream_upsert_films(spark, folder, output, stream, trigger, events=True)
+    snapshot = read_films(spark, folder, SNAPSHOT)
+    start_upserts(spark, stream if stream is not None else messages_of(spark, folder), snapshot, output,
+                  events=True, trigger=RUN_TO_END)
     return read_table_or_empty(spark, f"{output}/events", EVENT_SCHEMA)
-
