@@ -44,6 +44,23 @@ def encode_films(films: DataFrame) -> DataFrame:
     return films.select("id", encode_film_value().alias("value"))
 
 
+def spread_for_parsing(messages: DataFrame) -> DataFrame:
+    """Spread a batch of messages over all cores when it arrives in fewer partitions.
+
+    JSON parsing is the costly step of decoding. A source can arrive in
+    fewer partitions than the session has cores (a file written as one
+    row group, a topic with one partition); a round-robin repartition
+    then lets every core parse. Inputs already split at least that finely
+    (the normal case on a cluster) and streams are left as they are.
+    """
+    if messages.isStreaming:
+        return messages
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    if messages.rdd.getNumPartitions() < cores:
+        return messages.repartition(cores)
+    return messages
+
+
 def mark_decoded(messages: DataFrame) -> DataFrame:
     """Messages with their parsed document (``_doc``) and whether they decode (``_decoded``).
 
@@ -52,6 +69,7 @@ def mark_decoded(messages: DataFrame) -> DataFrame:
     """
     if "_decoded" in messages.columns:
         return messages
+    messages = spread_for_parsing(messages)
     text = F.col("value").cast("string")
     parsed = F.from_json(text, _DECODE_SCHEMA, _DECODE_OPTIONS)
     # The one-element explode keeps the optimizer from copying the parse into
