@@ -108,16 +108,20 @@ def change_events(collection: DataFrame, decoded: DataFrame, slice_width: str =
     equal in all 25 fields to the current document emits nothing (so a
     redelivery emits at most once); otherwise it emits ``insert`` (no
     current document) or ``update`` with its coordinates and full
-    document, and becomes current.
+    document, and becomes current. When the collection rows carry the
+    coordinates of the message that wrote them, records not newer than
+    that version are skipped: they were applied before.
 
     A record's predecessor is the previous record of its film in version
     order. To keep a film with a huge share of messages from landing in
     one task, each film's timeline is cut into slices of ``slice_width``:
     predecessors inside a slice come from a window over ``(id, slice)``;
     the first record of a slice takes the last record of the film's
-    previous non-empty slice (one aggregated row per slice); the first
-    slice falls back to the stored document.
+    previous slice, found from one summary row per slice; the stored
+    document and version are joined at that summary level too, so no
+    per-record join with the collection is needed.
     """
+    version = _version_key()
     recs = (
         decoded.where(F.col("id").isNotNull())
         .select(film_document().alias("doc"), *COORDINATES, "id")
@@ -125,31 +129,43 @@ def change_events(collection: DataFrame, decoded: DataFrame, slice_width: str =
     )
     in_slice = Window.partitionBy("id", "slice").orderBy(*[F.col(c) for c in VERSION_ORDER])
     recs = (
-        recs.withColumn("prev_doc", F.lag("doc").over(in_slice))
-        .withColumn("first_in_slice", F.row_number().over(in_slice) == 1)
-        .withColumn("last_in_slice", F.lead(_version_key()).over(in_slice).isNull())
+        recs.withColumn("version", version)
+        .withColumn("prev_doc", F.lag("doc").over(in_slice))
+        .withColumn("prev_version", F.lag("version").over(in_slice))
+        .withColumn("last_in_slice", F.lead("version").over(in_slice).isNull())
     )
 
-    # One row per (film, slice): the document the slice ends on, and the one it starts from.
+    # One row per (film, slice): the record the previous slice ended on, and the stored version.
+    has_version = all(c in collection.columns for c in VERSION_ORDER)
+    stored = collection.select(
+        F.col("id").alias("stored_id"),
+        film_document().alias("stored_doc"),
+        (F.struct(*[F.col(c) for c in VERSION_ORDER]) if has_version
+         else F.lit(None).cast(recs.schema["version"].dataType)).alias("stored_version"),
+    )
+    stored = stored.withColumn(
+        "stored_version", F.when(F.col("stored_version.timestamp").isNotNull(), F.col("stored_version")))
     by_slice = Window.partitionBy("id").orderBy("slice")
-    stored = collection.select(F.col("id").alias("stored_id"), film_document().alias("stored_doc"))
     boundary = (
         recs.where("last_in_slice")
-        .select("id", "slice", F.col("doc").alias("last_doc"))
+        .select("id", "slice", F.col("doc").alias("last_doc"), F.col("version").alias("last_version"))
         .withColumn("before_doc", F.lag("last_doc").over(by_slice))
-        .withColumn("first_slice", F.row_number().over(by_slice) == 1)
+        .withColumn("before_version", F.lag("last_version").over(by_slice))
         .join(stored, F.col("id") == F.col("stored_id"), "left")
-        .select(
-            "id", "slice",
-            F.when(F.col("first_slice"), F.col("stored_doc")).otherwise(F.col("before_doc")).alias("before_doc"),
-        )
-    )
-    walked = recs.join(boundary, ["id", "slice"], "left").withColumn(
-        "prev", F.when(F.col("first_in_slice"), F.col("before_doc")).otherwise(F.col("prev_doc"))
+        .select("id", "slice", "before_doc", "before_version", "stored_doc", "stored_version")
     )
-    op = (F.when(F.col("prev").isNull(), F.lit(INSERT))
-          .when(~F.col("doc").eqNullSafe(F.col("prev")), F.lit(UPDATE)))
-    return walked.select(
+    walked = recs.join(boundary, ["id", "slice"], "left")
+
+    def kept(v: Column) -> Column:
+        # Newer than the stored version, or the stored row has none.
+        return F.col("stored_version").isNull() | (v > F.col("stored_version"))
+
+    prev = (F.when(F.col("prev_version").isNotNull() & kept(F.col("prev_version")), F.col("prev_doc"))
+            .when(F.col("before_version").isNotNull() & kept(F.col("before_version")), F.col("before_doc"))
+            .otherwise(F.col("stored_doc")))
+    op = (F.when(prev.isNull(), F.lit(INSERT))
+          .when(~F.col("doc").eqNullSafe(prev), F.lit(UPDATE)))
+    return walked.where(kept(F.col("version"))).select(
         op.alias("op"), *COORDINATES, *[F.col(f"doc.{f}").alias(f) for f in FILM_FIELDS]
     ).where(F.col("op").isNotNull())
 

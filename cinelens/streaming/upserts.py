@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cinelens.operators import collection as K
 from cinelens.operators import messages as M
-from cinelens.schemas import DECODED_SCHEMA, EVENT_SCHEMA, FILM_FIELDS, VERSION_ORDER
+from cinelens.schemas import DECODED_SCHEMA, EVENT_SCHEMA, FILM_FIELDS
 from cinelens.session import run_folder
 from cinelens.sources.sinks import (
     append_batch,
@@ -51,23 +51,6 @@ def stored_collection(spark: SparkSession, path: str, base: DataFrame, below: in
     return current if current is not None else base
 
 
-def newer_than_stored(decoded: DataFrame, stored: DataFrame) -> DataFrame:
-    """Decoded records with an id that are newer than the version stored for their film."""
-    s = stored.select(
-        F.col("id").alias("_sid"),
-        F.struct(*[F.col(c).alias(c) for c in VERSION_ORDER]).alias("_stored"),
-        F.col("timestamp").isNull().alias("_unversioned"),
-    )
-    record = F.struct(*[F.col(c) for c in VERSION_ORDER])
-    keep = F.col("_sid").isNull() | F.col("_unversioned") | (record > F.col("_stored"))
-    return (
-        decoded.where(F.col("id").isNotNull())
-        .join(s, F.col("id") == F.col("_sid"), "left")
-        .where(keep)
-        .drop("_sid", "_stored", "_unversioned")
-    )
-
-
 def start_upserts(
     spark: SparkSession,
     stream: DataFrame,
@@ -93,8 +76,7 @@ def start_upserts(
         marked = M.mark_decoded(batch).persist()
         decoded = M.decode_films(marked)
         if events:
-            fresh = newer_than_stored(decoded, stored)
-            append_batch(K.change_events(stored, fresh), f"{output}/events", batch_id)
+            append_batch(K.change_events(stored, decoded), f"{output}/events", batch_id)
         write_version(K.upsert_by_id(stored, decoded), collection_path, batch_id)
         append_batch(M.film_rejects(marked), f"{output}/rejects", batch_id)
         marked.unpersist()

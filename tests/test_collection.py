@@ -147,3 +147,36 @@ def test_upsert_keeps_newer_stored_version(spark, odd):
     # Applying the same messages again to the result changes nothing: nothing is newer.
     twice = K.upsert_by_id(once, decoded)
     assert twice.exceptAll(once).count() == 0 and once.exceptAll(twice).count() == 0
+
+
+def _doc(fid, title):
+    doc = dict.fromkeys(FILM_FIELDS)
+    doc.update(id=fid, title=title, status="Released")
+    return doc
+
+
+@pytest.mark.parametrize("slice_width", ["1 minute", "1 hour"])
+def test_change_events_skip_records_older_than_the_stored_version(spark, slice_width):
+    from cinelens.schemas import DECODED_SCHEMA
+
+    def at(minute):
+        return datetime.datetime(2026, 1, 1, 0, minute)
+
+    # Made-up stored collection: film 1 was last written by the message at minute 10.
+    stored = spark.createDataFrame(
+        [tuple(_doc(1, "v10").values()) + ("t", 0, 10, at(10))], DECODED_SCHEMA)
+    records = [
+        (_doc(1, "v5"), 5),     # older than the stored version: skipped
+        (_doc(1, "v10"), 10),   # the stored version itself: skipped
+        (_doc(1, "v20"), 20),   # newer and different: update
+        (_doc(1, "v20"), 21),   # same document again: nothing
+        (_doc(1, "v30"), 30),   # update
+        (_doc(2, "a"), 3),      # film never stored: insert
+        (_doc(2, "a"), 4),      # repeat: nothing
+        (_doc(2, "b"), 59),     # update
+    ]
+    decoded = spark.createDataFrame(
+        [tuple(d.values()) + ("t", 0, minute, at(minute)) for d, minute in records], DECODED_SCHEMA)
+    got = sorted((r.id, r.offset, r.op, r.title) for r in K.change_events(stored, decoded, slice_width).collect())
+    assert got == [(1, 20, "update", "v20"), (1, 30, "update", "v30"),
+                   (2, 3, "insert", "a"), (2, 59, "update", "b")]
