@@ -69,30 +69,34 @@ def missing_details(pages: DataFrame, films: DataFrame, max_page: int | None = N
 
 
 def listing_coverage(pages: DataFrame, films: DataFrame) -> DataFrame:
-    """Per crawl: pages, failed pages, entries, distinct films and entries without a document."""
-    per_page = pages.groupBy("crawl_id").agg(
-        F.count(F.lit(1)).alias("n_pages"),
-        F.count(F.when(F.col("results").isNull(), F.lit(1))).alias("n_null_pages"),
-        F.min("fetched_at").alias("first_fetched_at"),
-        F.max("fetched_at").alias("last_fetched_at"),
+    """Per crawl: pages, failed pages, entries, distinct films and entries without a document.
+
+    One pass over the pages: ``posexplode_outer`` keeps a page without
+    results as a single row with no entry, so page counts, entry counts
+    and the fetch window come from the same rows. Entries are flagged as
+    stored by a join with the distinct stored ids.
+    """
+    rows = pages.select(
+        "crawl_id", "fetched_at", F.col("results").isNull().alias("failed"),
+        F.posexplode_outer("results").alias("pos", "r"),
+    ).select(
+        "crawl_id", "fetched_at", "failed",
+        # A page contributes exactly one row at position 0 or with no entry.
+        (F.col("pos").isNull() | (F.col("pos") == 0)).alias("page_row"),
+        F.col("pos").isNotNull().alias("is_entry"),
+        F.col("r.id").cast("long").alias("id"),
     )
     stored = films.select("id").distinct().withColumn("stored", F.lit(True))
-    entries = listing_entries(pages, max_page=None).join(stored, "id", "left")
-    per_entry = entries.groupBy("crawl_id").agg(
-        F.count(F.lit(1)).alias("n_entries"),
+    flagged = rows.join(stored, "id", "left")
+    return flagged.groupBy("crawl_id").agg(
+        F.count(F.when(F.col("page_row"), F.lit(1))).alias("n_pages"),
+        F.count(F.when(F.col("page_row") & F.col("failed"), F.lit(1))).alias("n_null_pages"),
+        F.count(F.when(F.col("is_entry"), F.lit(1))).alias("n_entries"),
         F.countDistinct("id").alias("n_distinct_ids"),
-        F.count(F.when(F.col("stored").isNull(), F.lit(1))).alias("n_missing"),
-    )
-    return per_page.join(per_entry, "crawl_id", "left").select(
-        "crawl_id",
-        "n_pages",
-        "n_null_pages",
-        F.coalesce("n_entries", F.lit(0)).alias("n_entries"),
-        F.coalesce("n_distinct_ids", F.lit(0)).alias("n_distinct_ids"),
-        F.coalesce("n_missing", F.lit(0)).alias("n_missing"),
-        "first_fetched_at",
-        "last_fetched_at",
-    )
+        F.count(F.when(F.col("is_entry") & F.col("stored").isNull(), F.lit(1))).alias("n_missing"),
+        F.min("fetched_at").alias("first_fetched_at"),
+        F.max("fetched_at").alias("last_fetched_at"),
+    ).orderBy("crawl_id")
 
 
 def most_popular(films: DataFrame, n: int = MAX_PAGES * PAGE_SIZE) -> DataFrame:
