@@ -211,3 +211,39 @@ def approx_distinct_films_by_language(films: DataFrame, rsd: float = APPROX_RSD)
         F.count(F.lit(1)).alias("n_rows"),
         F.approx_count_distinct("id", rsd).cast("double").alias("est_distinct_films"),
     ).orderBy(F.asc_nulls_first("original_language"))
+
+
+def popularity_drift(collection: DataFrame, decoded: DataFrame) -> DataFrame:
+    """Per film both stored and messaged: how popularity and votes moved to its latest message.
+
+    The latest message per film is picked by version, as the upsert
+    picks it, but carrying only the measures (combined per partition
+    before the shuffle). Films only in one of the two give no row.
+    """
+    latest = (
+        decoded.where(F.col("id").isNotNull())
+        .groupBy("id")
+        .agg(F.max_by(F.struct("popularity", "vote_count", "vote_average", "timestamp"), _version_key()).alias("m"))
+        .select("id", F.col("m.popularity").alias("latest_popularity"),
+                F.col("m.vote_count").alias("latest_vote_count"),
+                F.col("m.vote_average").alias("latest_vote_average"),
+                F.col("m.timestamp").alias("latest_timestamp"))
+    )
+    stored = collection.select(
+        "id",
+        F.col("popularity").alias("stored_popularity"),
+        F.col("vote_count").alias("stored_vote_count"),
+        F.col("vote_average").alias("stored_vote_average"),
+    )
+    return stored.join(latest, "id", "inner").select(
+        "id",
+        "stored_popularity",
+        "latest_popularity",
+        (F.col("latest_popularity") - F.col("stored_popularity")).alias("popularity_change"),
+        "stored_vote_count",
+        "latest_vote_count",
+        (F.col("latest_vote_count") - F.col("stored_vote_count")).alias("vote_count_change"),
+        "stored_vote_average",
+        "latest_vote_average",
+        "latest_timestamp",
+    )

@@ -18,7 +18,7 @@ JVM, so it is one narrow pass with no shuffle and no Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -185,3 +185,73 @@ def land_routed(decoded: DataFrame, routes: DataFrame, default: str = DEFAULT_CO
         *COORDINATES,
         *FILM_FIELDS,
     )
+
+
+def redelivery_by_topic(messages: DataFrame) -> DataFrame:
+    """Per topic and partition: records, distinct records, and copies delivered more than once.
+
+    Records with equal ``(topic, partition, offset)`` are copies of one
+    delivery. Copies are counted per coordinate first (combined per
+    partition before the shuffle), then per topic partition.
+    """
+    copies = messages.groupBy("topic", "partition", "offset").agg(F.count(F.lit(1)).alias("copies"))
+    return (
+        copies.groupBy("topic", "partition")
+        .agg(
+            F.sum("copies").alias("n_records"),
+            F.count(F.lit(1)).alias("n_distinct_records"),
+            F.count(F.when(F.col("copies") > 1, F.lit(1))).alias("n_redelivered_offsets"),
+            F.max("copies").alias("max_copies"),
+        )
+        .withColumn("n_extra_copies", F.col("n_records") - F.col("n_distinct_records"))
+        .orderBy("topic", "partition")
+    )
+
+
+# Offsets per slice of a topic partition in the lateness scan.
+LATENESS_SLICE = 10_000
+
+
+def late_messages_by_topic(messages: DataFrame, slice_size: int = LATENESS_SLICE) -> DataFrame:
+    """Per topic and partition: records that arrive with a timestamp earlier than one before them.
+
+    A record is late when some record of its topic partition with a
+    smaller offset carries a later timestamp; its lateness is the
+    difference in seconds to the latest such timestamp. The maximum is
+    the allowance a watermark on this stream would need.
+
+    A topic partition can hold a large share of the stream (one film's
+    keyed records all land in one), so the running maximum is not taken
+    over a whole partition in one task: offsets are cut into slices of
+    ``slice_size``, the running maximum is taken inside each slice, and
+    each slice starts from the maximum of all earlier slices, computed
+    over one summary row per slice.
+    """
+    sliced = messages.select(
+        "topic", "partition", "offset", "timestamp",
+        F.floor(F.col("offset") / F.lit(slice_size)).alias("slice"),
+    )
+    earlier_in_slice = (Window.partitionBy("topic", "partition", "slice").orderBy("offset")
+                        .rangeBetween(Window.unboundedPreceding, -1))
+    sliced = sliced.withColumn("before_in_slice", F.max("timestamp").over(earlier_in_slice))
+    summaries = sliced.groupBy("topic", "partition", "slice").agg(F.max("timestamp").alias("slice_max"))
+    earlier_slices = (Window.partitionBy("topic", "partition").orderBy("slice")
+                      .rowsBetween(Window.unboundedPreceding, -1))
+    summaries = summaries.select(
+        "topic", "partition", "slice", F.max("slice_max").over(earlier_slices).alias("before_slice"))
+    latest_before = F.greatest("before_in_slice", "before_slice")
+    lateness = F.when(
+        F.col("timestamp") < latest_before,
+        F.unix_micros(latest_before) - F.unix_micros(F.col("timestamp")),
+    ) / F.lit(1_000_000.0)
+    return (
+        sliced.join(summaries, ["topic", "partition", "slice"], "left")
+        .select("topic", "partition", lateness.alias("lateness"))
+        .groupBy("topic", "partition")
+        .agg(
+            F.count(F.lit(1)).alias("n_records"),
+            F.count("lateness").alias("n_late"),
+            F.max("lateness").alias("max_lateness_seconds"),
+        )
+        .orderBy("topic", "partition")
+    )

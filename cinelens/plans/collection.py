@@ -31,3 +31,9 @@ def change_feed(spark: SparkSession, folder: str) -> DataFrame:
     """What applying the message stream changes in the stored snapshot."""
     snapshot = read_films(spark, folder, "film_snapshot")
     return K.change_feed(snapshot, upsert_by_id(spark, folder))
+
+
+def popularity_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How each stored film's popularity and votes moved by its latest message."""
+    snapshot = read_films(spark, folder, "film_snapshot")
+    return K.popularity_drift(snapshot, M.decode_films(read_messages(spark, folder)))

@@ -106,3 +106,11 @@ def collect_films(spark: SparkSession, folder: str, output: str | None = None) -
     published = spark.read.parquet(f"{output}/messages")
     return published.select(*entry_key, "id", "value")
 
+
+
+def redelivery_by_topic(spark: SparkSession, folder: str) -> DataFrame:
+    return M.redelivery_by_topic(read_messages(spark, folder))
+
+
+def late_messages_by_topic(spark: SparkSession, folder: str) -> DataFrame:
+    return M.late_messages_by_topic(read_messages(spark, folder))

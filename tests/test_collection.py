@@ -180,3 +180,29 @@ def test_change_events_skip_records_older_than_the_stored_version(spark, slice_w
     got = sorted((r.id, r.offset, r.op, r.title) for r in K.change_events(stored, decoded, slice_width).collect())
     assert got == [(1, 20, "update", "v20"), (1, 30, "update", "v30"),
                    (2, 3, "insert", "a"), (2, 59, "update", "b")]
+
+
+def test_popularity_drift_matches_brute_force(spark, odd):
+    stored = {r["id"]: r for r in pq.read_table(f"{odd}/film_snapshot.parquet").to_pylist()}
+    latest = {}
+    for rec in _records(odd):
+        fid = rec[0][0]
+        if fid not in latest or _order(rec) > _order(latest[fid]):
+            latest[fid] = rec
+    popularity, vote_count = FILM_FIELDS.index("popularity"), FILM_FIELDS.index("vote_count")
+    want = {fid: (stored[fid]["popularity"], rec[0][popularity], stored[fid]["vote_count"], rec[0][vote_count])
+            for fid, rec in latest.items() if fid in stored}
+    got = {r.id: (r.stored_popularity, r.latest_popularity, r.stored_vote_count, r.latest_vote_count)
+           for r in plans.popularity_drift(spark, odd).collect()}
+    assert got == want
+    assert len(got) > 0
+
+
+def test_late_messages_slices_agree(spark, odd):
+    from cinelens.operators import messages as msgs
+
+    messages = read_messages(spark, odd)
+    fine = {tuple(r) for r in msgs.late_messages_by_topic(messages, slice_size=7).collect()}
+    whole = {tuple(r) for r in msgs.late_messages_by_topic(messages, slice_size=10**12).collect()}
+    assert fine == whole
+    assert sum(r[3] for r in fine) > 0
