@@ -18,7 +18,7 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def decade_prefix(release_date: Column | str) -> Column:
+def decade_bucket(release_date: Column | str) -> Column:
     """First three characters of the release date read as an integer.
 
     ``'1999-03-31'`` gives 199 and a bare year ``'1987'`` gives 198. An
@@ -75,7 +75,7 @@ def roi_pct(revenue: Column | str, budget: Column | str) -> Column:
     return F.lit(100.0) * payback_ratio(revenue, budget) - F.lit(100.0)
 
 
-def one_decimal_label(value: Column | str) -> Column:
+def format_one_decimal(value: Column | str) -> Column:
     """A double as text with one decimal, a dot and no digit grouping.
 
     Rounds the exact binary value half to even, so 0.25 gives '0.2',
@@ -86,7 +86,13 @@ def one_decimal_label(value: Column | str) -> Column:
 
 def one_decimal_value(value: Column | str) -> Column:
     """The one-decimal label read back as a double: the value a bar plots."""
-    return one_decimal_label(value).try_cast("double")
+    return format_one_decimal(value).try_cast("double")
+
+
+def scale_measure(value: Column | str, divisor: Column | float) -> Column:
+    """A measure divided by a display divisor (500 films, 1,000 films, a million dollars)."""
+    d = divisor if isinstance(divisor, Column) else F.lit(float(divisor))
+    return _col(value) / d
 
 
 def film_document(prefix: str | None = None) -> Column:

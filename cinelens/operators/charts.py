@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from cinelens.functions.derived import (
     decade_label,
-    one_decimal_label,
+    format_one_decimal,
     one_decimal_value,
     rating_label,
+    scale_measure,
 )
 from cinelens.operators.reports import TOP_COUNTRIES
 from cinelens.operators.statistics import (
@@ -121,8 +122,8 @@ def charts_from_statistics(stats: DataFrame, k: int = TOP_COUNTRIES) -> DataFram
     is_count = F.col("count").isNotNull()
     return bars.select(
         "chart", "series", "position", "x",
-        F.when(is_count, F.col("count") / F.col("scale")).otherwise(one_decimal_value("mean")).alias("y"),
-        F.when(is_count, F.col("count").cast("string")).otherwise(one_decimal_label("mean")).alias("label"),
+        F.when(is_count, scale_measure("count", F.col("scale"))).otherwise(one_decimal_value("mean")).alias("y"),
+        F.when(is_count, F.col("count").cast("string")).otherwise(format_one_decimal("mean")).alias("label"),
     )
 
 

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelens.functions.derived import (
+    decade_bucket,
     decade_label,
-    decade_prefix,
     language_count,
     payback_index,
     payback_ratio,
@@ -41,6 +41,18 @@ def released_films(films: DataFrame) -> DataFrame:
     return films.where(F.col("status") == F.lit(RELEASED))
 
 
+def explode_names(films: DataFrame, array_col: str, alias: str, *keep: str) -> DataFrame:
+    """One row per element of an array of named objects: the element's ``name`` plus ``keep`` columns.
+
+    NULL and empty arrays give no row; repeated elements and elements
+    with a NULL name are kept. Only the elements' ``name`` is read from
+    storage.
+    """
+    return films.select(F.explode(array_col).alias("_element"), *keep).select(
+        F.col("_element.name").alias(alias), *keep
+    )
+
+
 def language_stats(films: DataFrame) -> DataFrame:
     """Film count and mean rating per original language, by ascending mean rating."""
     return (
@@ -56,7 +68,7 @@ def language_stats(films: DataFrame) -> DataFrame:
 
 def decade_stats(films: DataFrame) -> DataFrame:
     """Film count and mean rating per release decade, in decade order; undated films dropped."""
-    d = decade_prefix("release_date")
+    d = decade_bucket("release_date")
     return (
         released_films(films)
         .select(d.alias("d"), "vote_average")
@@ -75,9 +87,7 @@ def decade_stats(films: DataFrame) -> DataFrame:
 
 def _genre_elements(films: DataFrame) -> DataFrame:
     # One row per genres element of a released film; NULL and empty arrays give none.
-    return released_films(films).select(
-        F.explode("genres").alias("g"), "popularity"
-    ).select(F.col("g.name").alias("genre"), "popularity")
+    return explode_names(released_films(films), "genres", "genre", "popularity")
 
 
 def genre_counts(films: DataFrame) -> DataFrame:
@@ -118,10 +128,9 @@ def top_countries(films: DataFrame, k: int = TOP_COUNTRIES) -> DataFrame:
     task, which holds at most ``k`` rows per partition.
     """
     per_country = (
-        released_films(films)
-        .select(F.explode("production_countries").alias("c"), "vote_average")
-        .groupBy(F.col("c.name").alias("country"))
-        .agg(F.count("c.name").alias("n_films"), F.avg("vote_average").alias("avg_rating"))
+        explode_names(released_films(films), "production_countries", "country", "vote_average")
+        .groupBy("country")
+        .agg(F.count("country").alias("n_films"), F.avg("vote_average").alias("avg_rating"))
     )
     top = per_country.orderBy(F.desc("n_films"), F.asc_nulls_first("country")).limit(k)
     return top.orderBy(F.asc("n_films"), F.asc_nulls_first("country"))
@@ -177,7 +186,7 @@ def payback_by_rating(films: DataFrame) -> DataFrame:
 
 def film_derived_fields(films: DataFrame) -> DataFrame:
     """Per film document (every status, repeats kept): the values reports group or average on."""
-    d = decade_prefix("release_date")
+    d = decade_bucket("release_date")
     b = rating_bucket("vote_average")
     return films.select(
         "id",

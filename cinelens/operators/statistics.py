@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from cinelens.functions.derived import (
     decade_label,
-    decade_prefix,
+    decade_bucket,
     language_count,
     payback_index,
     payback_ratio,
@@ -78,7 +78,7 @@ def report_statistics(films: DataFrame) -> DataFrame:
         "vote_average",
         "popularity",
         F.col("budget").cast("double").alias("budget"),
-        decade_prefix("release_date").alias("_decade"),
+        decade_bucket("release_date").alias("_decade"),
         language_count("spoken_languages").alias("_languages"),
         rating_bucket("vote_average").alias("_rating"),
         payback_ratio("revenue", "budget").alias("payback_ratio"),

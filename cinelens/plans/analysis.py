@@ -14,8 +14,8 @@ from cinelens.operators import charts as C
 from cinelens.operators import listing as L
 from cinelens.schemas import CHART_FIELDS, CHART_SCHEMA
 from cinelens.session import run_folder
-from cinelens.sources.sinks import write_chart_series, write_table
-from cinelens.sources.tables import read_films, read_listing_pages
+from cinelens.sources.sinks import write_reports, write_table
+from cinelens.sources.tables import read_films, read_listing
 
 
 def read_chart_series(spark: SparkSession, path: str) -> DataFrame:
@@ -31,7 +31,7 @@ def analyse_films(spark: SparkSession, folder: str, output: str | None = None) -
     sub-folder per chart. Returns the written table.
     """
     output = output or run_folder(spark, "analyse_films")
-    write_chart_series(C.chart_series(read_films(spark, folder)), output)
+    write_reports(C.chart_series(read_films(spark, folder)), output)
     return read_chart_series(spark, output)
 
 
@@ -43,8 +43,8 @@ def crawl_chart_series(spark: SparkSession, folder: str, output: str | None = No
     ``<output>/missing_details``; the charts go to ``<output>/chart_series``.
     """
     output = output or run_folder(spark, "crawl_chart_series")
-    pages = read_listing_pages(spark, folder)
+    pages = read_listing(spark, folder)
     films = read_films(spark, folder)
     write_table(L.missing_details(pages, films), f"{output}/missing_details")
-    write_chart_series(C.chart_series(L.enrich_listing(pages, films)), f"{output}/chart_series")
+    write_reports(C.chart_series(L.enrich_listing(pages, films)), f"{output}/chart_series")
     return read_chart_series(spark, f"{output}/chart_series")

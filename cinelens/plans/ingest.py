@@ -8,29 +8,29 @@ from cinelens.operators import listing as L
 from cinelens.operators import messages as M
 from cinelens.session import run_folder
 from cinelens.sources.inferred import read_films_inferred as read_inferred
-from cinelens.sources.sinks import publish_messages, write_table
+from cinelens.sources.sinks import publish_films, write_table
 from cinelens.sources.tables import (
     read_films,
-    read_listing_pages,
+    read_listing,
     read_messages,
     read_topic_routes,
 )
 
 
 def flatten_listing(spark: SparkSession, folder: str) -> DataFrame:
-    return L.flatten_listing(read_listing_pages(spark, folder))
+    return L.flatten_listing(read_listing(spark, folder))
 
 
 def enrich_listing(spark: SparkSession, folder: str) -> DataFrame:
-    return L.enrich_listing(read_listing_pages(spark, folder), read_films(spark, folder))
+    return L.enrich_listing(read_listing(spark, folder), read_films(spark, folder))
 
 
 def missing_details(spark: SparkSession, folder: str) -> DataFrame:
-    return L.missing_details(read_listing_pages(spark, folder), read_films(spark, folder))
+    return L.missing_details(read_listing(spark, folder), read_films(spark, folder))
 
 
 def listing_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return L.listing_coverage(read_listing_pages(spark, folder), read_films(spark, folder))
+    return L.listing_coverage(read_listing(spark, folder), read_films(spark, folder))
 
 
 def most_popular(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,14 +93,14 @@ def collect_films(spark: SparkSession, folder: str, output: str | None = None) -
     ``<output>/missing_details``. Returns the published messages.
     """
     output = output or run_folder(spark, "collect_films")
-    pages = read_listing_pages(spark, folder)
+    pages = read_listing(spark, folder)
     films = read_films(spark, folder)
     entries = L.listing_entries(pages, max_page=L.MAX_PAGES)
     documents = entries.join(films, "id", "inner").select(
         "crawl_id", "page", "position", "id", M.encode_film_value().alias("value")
     )
     entry_key = ["crawl_id", "page", "position"]
-    publish_messages(documents, f"{output}/messages", entry_key)
+    publish_films(documents, f"{output}/messages", entry_key)
     write_table(entries.join(films.select("id"), "id", "left_anti")
                 .select(*entry_key, "id"), f"{output}/missing_details")
     published = spark.read.parquet(f"{output}/messages")

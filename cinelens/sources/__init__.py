@@ -4,16 +4,16 @@ from cinelens.sources.inferred import conform_to_schema, read_films_inferred
 from cinelens.sources.sinks import (
     append_batch,
     latest_version,
-    publish_messages,
+    publish_films,
     read_versioned,
-    write_chart_series,
+    write_reports,
     write_table,
     write_version,
 )
-from cinelens.sources.streams import message_stream
+from cinelens.sources.streams import subscribe_films
 from cinelens.sources.tables import (
     read_films,
-    read_listing_pages,
+    read_listing,
     read_messages,
     read_table,
     read_topic_routes,
@@ -23,16 +23,16 @@ __all__ = [
     "append_batch",
     "conform_to_schema",
     "latest_version",
-    "message_stream",
-    "publish_messages",
+    "subscribe_films",
+    "publish_films",
     "read_films",
     "read_films_inferred",
-    "read_listing_pages",
+    "read_listing",
     "read_messages",
     "read_table",
     "read_topic_routes",
     "read_versioned",
-    "write_chart_series",
+    "write_reports",
     "write_table",
     "write_version",
 ]

@@ -29,7 +29,7 @@ def write_table(
     writer.save(path)
 
 
-def write_chart_series(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+def write_reports(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Persist chart bars as one table partitioned by chart.
 
     Each chart lands in its own folder (``chart=1_1``, ``chart=2``, ...),
@@ -126,7 +126,7 @@ def read_table_or_empty(spark: SparkSession, path: str, schema: StructType) -> D
     return spark.read.parquet(path).select(*schema.fieldNames())
 
 
-def publish_messages(
+def publish_films(
     df: DataFrame,
     path: str,
     entry_key: Sequence[str],

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cinelens.schemas import MESSAGE_SCHEMA
 
 
-def message_stream(
+def subscribe_films(
     spark: SparkSession,
     path: str | None = None,
     fmt: str = "parquet",

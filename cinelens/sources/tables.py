@@ -46,7 +46,7 @@ def read_films(spark: SparkSession, folder: str, name: str = "film_details", **k
     return read_table(spark, folder, name, FILM_SCHEMA, **kw)
 
 
-def read_listing_pages(spark: SparkSession, folder: str, name: str = "listing_pages", **kw) -> DataFrame:
+def read_listing(spark: SparkSession, folder: str, name: str = "listing_pages", **kw) -> DataFrame:
     """Stored listing pages of popularity crawls."""
     return read_table(spark, folder, name, LISTING_PAGE_SCHEMA, **kw)
 

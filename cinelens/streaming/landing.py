@@ -17,7 +17,7 @@ from cinelens.operators import messages as M
 from cinelens.schemas import DECODED_SCHEMA, ROUTED_SCHEMA
 from cinelens.session import run_folder
 from cinelens.sources.sinks import append_batch, read_table_or_empty
-from cinelens.sources.streams import message_stream
+from cinelens.sources.streams import subscribe_films
 from cinelens.sources.tables import read_topic_routes
 from cinelens.streaming.runner import RUN_TO_END, message_columns, run_stream
 
@@ -26,7 +26,7 @@ MESSAGES = "film_messages"
 
 def messages_of(spark: SparkSession, folder: str, table: str = MESSAGES, **kw) -> DataFrame:
     """The message table ``<folder>/<table>.parquet`` opened as a file stream."""
-    return message_columns(message_stream(spark, folder, file_glob=f"{table}.parquet", **kw))
+    return message_columns(subscribe_films(spark, folder, file_glob=f"{table}.parquet", **kw))
 
 
 def start_landing(

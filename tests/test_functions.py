@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from cinelens.functions import (
     decade_label,
-    decade_prefix,
+    decade_bucket,
     language_count,
-    one_decimal_label,
+    format_one_decimal,
     one_decimal_value,
     payback_index,
     rating_bucket,
@@ -25,7 +25,7 @@ def _eval(spark, values, ddl, fn):
 
 def test_decade_prefix(spark, ansi):
     dates = ["1999-03-31", "1987", "", None, "17/04/1999", "19", "2021-06-15"]
-    assert _eval(spark, dates, "d string", decade_prefix) == [199, 198, None, None, None, 19, 202]
+    assert _eval(spark, dates, "d string", decade_bucket) == [199, 198, None, None, None, 19, 202]
 
 
 def test_decade_label(spark):
@@ -50,7 +50,7 @@ def test_language_count_null_is_minus_one(spark, ansi):
 
 def test_one_decimal_rounds_exact_binary_half_even(spark, ansi):
     values = [0.25, 0.35, 6.45, 0.05, 1234567.25, None, 2.0, 10.0]
-    assert _eval(spark, values, "x double", one_decimal_label) == [
+    assert _eval(spark, values, "x double", format_one_decimal) == [
         "0.2", "0.3", "6.5", "0.1", "1234567.2", None, "2.0", "10.0"]
     assert _eval(spark, values, "x double", one_decimal_value) == [
         0.2, 0.3, 6.5, 0.1, 1234567.2, None, 2.0, 10.0]

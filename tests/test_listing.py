@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 
 from cinelens.operators import listing as L
 from cinelens.plans import analysis, ingest
-from cinelens.sources.tables import read_films, read_listing_pages
+from cinelens.sources.tables import read_films, read_listing
 
 
 def test_flatten_counts_every_element(spark, odd):
@@ -15,7 +15,7 @@ def test_flatten_counts_every_element(spark, odd):
 
 
 def test_enriched_and_missing_cover_every_entry(spark, odd):
-    pages, films = read_listing_pages(spark, odd), read_films(spark, odd)
+    pages, films = read_listing(spark, odd), read_films(spark, odd)
     entries = L.listing_entries(pages)
     key = ["crawl_id", "page", "position"]
     matched = L.enrich_listing(pages, films).select(*key).distinct()

@@ -15,7 +15,7 @@ from cinelens.operators import messages as M
 from cinelens.operators import reports as R
 from cinelens.plans import collection as batch
 from cinelens.plans import reports as batch_reports
-from cinelens.sources.streams import message_stream
+from cinelens.sources.streams import subscribe_films
 from cinelens.sources.tables import read_messages
 from cinelens.streaming import landing, live, upserts
 
@@ -32,7 +32,7 @@ def _split_messages(folder: str, parts: int) -> str:
 
 
 def _stream(spark, folder):
-    return message_stream(spark, folder, max_files_per_trigger=1)
+    return subscribe_films(spark, folder, max_files_per_trigger=1)
 
 
 def _close(a, b) -> bool:
