@@ -194,22 +194,23 @@ def distinct_films_by_language(films: DataFrame) -> DataFrame:
     ).orderBy(F.asc_nulls_first("original_language"))
 
 
-# Relative standard deviation of the distinct-count sketch: 1% keeps every
-# estimate well inside a 5% error bound.
-APPROX_RSD = 0.01
+# Log2 of the number of HyperLogLog buckets: 2^14 buckets give a relative
+# standard error of about 0.8%, so estimates stay well inside 5%.
+SKETCH_LG_K = 14
 
 
-def approx_distinct_films_by_language(films: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """Per original language of released films: exact rows and a HyperLogLog++ distinct-id estimate.
+def approx_distinct_films_by_language(films: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Per original language of released films: exact rows and a HyperLogLog distinct-id estimate.
 
-    The sketch is mergeable, so each partition builds one per language
-    and only the sketches are shuffled; it depends only on which ids
-    occur, never on how often.
+    Each partition builds one compact sketch per language and only the
+    sketches are shuffled and merged, so the cost does not grow with how
+    often a film repeats, and the estimate depends only on which ids
+    occur. The sketches (``hll_sketch_agg``) are mergeable: kept per day
+    or per crawl, they combine later with ``hll_union_agg``.
     """
-    released = released_films(films)
-    return released.groupBy("original_language").agg(
+    return released_films(films).groupBy("original_language").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct("id", rsd).cast("double").alias("est_distinct_films"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_k)).cast("double").alias("est_distinct_films"),
     ).orderBy(F.asc_nulls_first("original_language"))
 
 
