@@ -1,4 +1,4 @@
-"""The stored collection: upserts by id, change feeds and duplicate accounting.
+"""The stored collection: upserts by id, change feeds, drift and duplicate accounting.
 
 Messages order a film's versions by ``(timestamp, topic, partition,
 offset)``. One film can hold a large share of all messages, so nothing
@@ -35,8 +35,8 @@ def latest_versions(decoded: DataFrame) -> DataFrame:
     """Per film id: its latest decoded record (document and coordinates).
 
     Records with a NULL id are ignored. Identical redelivered records tie
-    and are interchangeable. Columns: ``id``, ``doc`` (the 25 fields),
-    ``version`` (the ordering struct) and the four coordinates.
+    and are interchangeable. Columns: ``id``, ``doc`` (the 25 fields) and
+    the four coordinates.
     """
     latest = (
         decoded.where(F.col("id").isNotNull())

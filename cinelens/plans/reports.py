@@ -15,6 +15,9 @@ from cinelens.operators import charts as C
 from cinelens.operators import collection as K
 from cinelens.operators import messages as M
 from cinelens.operators import reports as R
+from cinelens.schemas import CHART_FIELDS, CHART_SCHEMA
+from cinelens.session import run_folder
+from cinelens.sources.sinks import write_reports
 from cinelens.sources.tables import read_films, read_messages
 
 
@@ -150,6 +153,12 @@ def latest_payback_by_rating(spark: SparkSession, folder: str) -> DataFrame:
     return R.payback_by_rating(current_films(spark, folder))
 
 
-def latest_chart_series(spark: SparkSession, folder: str) -> DataFrame:
-    """The nine charts over the current collection, one latest document per film."""
-    return C.chart_series(current_films(spark, folder))
+def latest_chart_series(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The nine charts over the current collection, one latest document per film.
+
+    The chart series is written to ``output`` (a fresh run folder by
+    default), one sub-folder per chart, and the written table returned.
+    """
+    output = output or run_folder(spark, "latest_chart_series")
+    write_reports(C.chart_series(current_films(spark, folder)), output)
+    return spark.read.schema(CHART_SCHEMA).parquet(output).select(*CHART_FIELDS)

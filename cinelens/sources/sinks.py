@@ -99,6 +99,18 @@ def write_version(df: DataFrame, path: str, version: int, partition_by: Sequence
     write_table(df, f"{path.rstrip('/')}/version={version}", partition_by=partition_by)
 
 
+def drop_version(spark: SparkSession, path: str, version: int) -> None:
+    """Delete one version folder of a versioned table.
+
+    Callers only drop versions they wrote themselves earlier in the same
+    run, once a newer version is complete.
+    """
+    jvm, hpath, fs = _hadoop_fs(spark, path)
+    folder = jvm.org.apache.hadoop.fs.Path(hpath, f"version={version}")
+    if fs.exists(folder):
+        fs.delete(folder, True)
+
+
 def read_versioned(
     spark: SparkSession,
     path: str,

@@ -27,6 +27,7 @@ from cinelens.schemas import DECODED_SCHEMA, EVENT_SCHEMA, FILM_FIELDS
 from cinelens.session import run_folder
 from cinelens.sources.sinks import (
     append_batch,
+    drop_version,
     latest_version,
     read_table_or_empty,
     read_versioned,
@@ -59,6 +60,7 @@ def start_upserts(
     events: bool = False,
     after_batch: Callable[[DataFrame, int], None] | None = None,
     trigger: dict | None = None,
+    keep_versions: int = 2,
 ) -> StreamingQuery:
     """Keep ``<output>/collection`` current by id as messages arrive.
 
@@ -66,10 +68,13 @@ def start_upserts(
     go to ``<output>/rejects``. With ``events=True`` every applied record
     that changes its film's document is appended to ``<output>/events``.
     ``after_batch``, if given, is called with each new collection version
-    and the batch id.
+    and the batch id. Of the versions this run writes, the newest
+    ``keep_versions`` are kept and older ones deleted once superseded;
+    versions left by earlier runs are never touched.
     """
     base = unversioned(snapshot)
     collection_path = f"{output}/collection"
+    written: list[int] = []
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         stored = stored_collection(spark, collection_path, base, below=batch_id)
@@ -82,6 +87,10 @@ def start_upserts(
         marked.unpersist()
         if after_batch is not None:
             after_batch(read_versioned(spark, collection_path, DECODED_SCHEMA, batch_id), batch_id)
+        if batch_id not in written:
+            written.append(batch_id)
+        while len(written) > max(keep_versions, 1):
+            drop_version(spark, collection_path, written.pop(0))
 
     return run_stream(stream, apply, f"{output}/_checkpoint", trigger=trigger)
 

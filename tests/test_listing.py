@@ -57,3 +57,12 @@ def test_most_popular_is_bounded_and_ranked(spark, odd):
     rows = ingest.most_popular(spark, odd).collect()
     assert [r.rank for r in rows] == list(range(1, len(rows) + 1))
     assert len({r.id for r in rows}) == len(rows) <= 10_000
+
+
+def test_command_line_analysis(spark, odd, scratch):
+    import os
+
+    from cinelens.__main__ import main
+
+    main(["analyse", "--tables", odd, "--output", f"{scratch}/charts"])
+    assert len([d for d in os.listdir(f"{scratch}/charts") if d.startswith("chart=")]) == 9

@@ -122,3 +122,14 @@ def test_live_report_equals_batch(spark, odd, scratch, report):
 def test_live_latest_charts_equal_batch(spark, odd, scratch):
     got = live.live_latest_chart_series(spark, odd, output=scratch)
     assert _same(got, batch_reports.latest_chart_series(spark, odd))
+
+
+def test_upserts_keep_only_recent_versions_of_their_run(spark, odd, scratch):
+    from cinelens.sources.tables import read_films
+
+    source = _split_messages(odd, 5)
+    upserts.start_upserts(spark, _stream(spark, source), read_films(spark, odd, "film_snapshot"),
+                          scratch, trigger={"availableNow": True}, keep_versions=2)
+    versions = sorted(d for d in os.listdir(f"{scratch}/collection") if d.startswith("version="))
+    assert versions == ["version=3", "version=4"]
+    assert _same(spark.read.parquet(f"{scratch}/collection/version=4"), batch.upsert_by_id(spark, odd))
