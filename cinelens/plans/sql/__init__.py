@@ -1,4 +1,4 @@
-"""Reference SQL for queries whose result plain SQL can state.
+"""SQL statements of what queries return, where plain SQL can state it.
 
 Each ``<query>.sql`` file beside this module computes what the query of
 the same name returns, over the catalogue's tables registered as views
@@ -11,8 +11,8 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
-    """The reference SQL of query ``name``."""
+def query_sql(name: str) -> str:
+    """The SQL statement of query ``name``'s result."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
 
@@ -30,8 +30,8 @@ CHART_QUERIES = {
 }
 
 
-def oracle_queries() -> dict[str, str]:
-    """Every query that has reference SQL, by name."""
+def sql_statements() -> dict[str, str]:
+    """Every query that has a SQL statement, by name."""
     folder = resources.files(__package__)
     sql = {
         entry.name[: -len(".sql")]: entry.read_text()

@@ -1,4 +1,4 @@
-"""Reports: the edge fixture, the single-pass statistics and the DuckDB reference SQL."""
+"""Reports: the edge fixture, the single-pass statistics and the SQL statements run on DuckDB."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from brute import plain
 from cinelens.operators import charts as C
 from cinelens.operators import reports as R
 from cinelens.operators import statistics as S
-from cinelens.plans.sql import oracle_queries
+from cinelens.plans.sql import sql_statements
 from fixture_films import EXPECTED, edge_films
 
 
@@ -102,14 +102,14 @@ def _plan_functions():
     return fns
 
 
-@pytest.mark.parametrize("name", sorted(oracle_queries()))
+@pytest.mark.parametrize("name", sorted(sql_statements()))
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, name, tables):
+def test_matches_sql_statement(spark, name, tables):
     from conftest import tables as table_set
 
     folder = table_set(tables)
     df = _plan_functions()[name](spark, folder)
-    rel = _duck(folder).sql(oracle_queries()[name])
+    rel = _duck(folder).sql(sql_statements()[name])
     assert df.columns == rel.columns
     got = [_normal(plain(tuple(r))) for r in df.collect()]
     want = [_normal(plain(tuple(r))) for r in rel.fetchall()]
