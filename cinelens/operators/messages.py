@@ -9,8 +9,9 @@ field names. Decoding is strict about types and lenient about shape:
   strings, objects and arrays where declared, ``null`` anywhere);
 * unknown fields are ignored and missing fields are NULL, so a partial
   document decodes;
-* a NULL or empty value, the literal ``null``, malformed or truncated
-  JSON, or a quoted number in a number field is rejected whole.
+* a NULL or empty value, bytes that are not UTF-8, the literal ``null``,
+  malformed or truncated JSON, or a quoted number in a number field is
+  rejected whole.
 
 Decoding is ``from_json`` with a corrupt-record column, run inside the
 JVM, so it is one narrow pass with no shuffle and no Python.
@@ -78,6 +79,7 @@ def mark_decoded(messages: DataFrame) -> DataFrame:
     ok = (
         F.col("value").isNotNull()
         & (F.length(text) > 0)
+        & F.is_valid_utf8(text)
         & F.col("_doc").isNotNull()
         & F.col(f"_doc.{_CORRUPT}").isNull()
     )
@@ -134,7 +136,8 @@ def decode_quality_by_topic(messages: DataFrame) -> DataFrame:
 def json_objects(messages: DataFrame) -> DataFrame:
     """The values that are one complete JSON object, as text (for schema inference)."""
     text = F.col("value").cast("string")
-    return messages.where(F.json_object_keys(text).isNotNull()).select(text.alias("value"))
+    return messages.where(F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull()).select(
+        text.alias("value"))
 
 
 def _routed(decoded: DataFrame, routes: DataFrame) -> DataFrame:

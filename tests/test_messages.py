@@ -37,6 +37,13 @@ PAYLOADS = {
 }
 
 
+def test_decode_rejects_bytes_that_are_not_utf8(spark):
+    # Made up: a valid document whose title holds a stray byte that is not UTF-8.
+    raw = b'{"id":5,"title":"caf\xe9"}'
+    msgs = spark.createDataFrame([(None, raw, "t", 0, 0, None)], MESSAGE_SCHEMA)
+    assert M.decode_films(msgs).count() == 0 and M.film_rejects(msgs).count() == 1
+
+
 def test_decode_rules(spark, ansi):
     msgs = _messages(spark, list(PAYLOADS) + [None])
     decoded = {r.offset: r for r in M.decode_films(msgs).collect()}
