@@ -248,3 +248,29 @@ def popularity_drift(collection: DataFrame, decoded: DataFrame) -> DataFrame:
         "latest_vote_average",
         "latest_timestamp",
     )
+
+
+def withdrawn_films(snapshot: DataFrame, landed: DataFrame, decoded: DataFrame) -> DataFrame:
+    """Stored snapshot documents whose film is neither landed nor in the message stream.
+
+    Two anti-joins on film id; only the id column of the landed
+    collection and of the messages is shuffled against the snapshot.
+    """
+    live_ids = landed.select("id").unionByName(decoded.where(F.col("id").isNotNull()).select("id"))
+    return snapshot.join(live_ids, "id", "left_anti").select(*FILM_FIELDS)
+
+
+def pending_films(decoded: DataFrame, landed: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Films that arrive in messages but have no document landed or stored yet.
+
+    Per such film id: how many decoded messages carry it and when it was
+    first and last seen. Messages are counted per partition before the
+    shuffle, so a film sent very often adds one row per map task.
+    """
+    known = landed.select("id").unionByName(snapshot.select("id"))
+    per_film = decoded.where(F.col("id").isNotNull()).groupBy("id").agg(
+        F.count(F.lit(1)).alias("n_messages"),
+        F.min("timestamp").alias("first_seen"),
+        F.max("timestamp").alias("last_seen"),
+    )
+    return per_film.join(known, "id", "left_anti").orderBy("id")

@@ -37,3 +37,15 @@ def popularity_drift(spark: SparkSession, folder: str) -> DataFrame:
     """How each stored film's popularity and votes moved by its latest message."""
     snapshot = read_films(spark, folder, "film_snapshot")
     return K.popularity_drift(snapshot, M.decode_films(read_messages(spark, folder)))
+
+
+def withdrawn_films(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshot films that no longer appear in the landed collection or the message stream."""
+    return K.withdrawn_films(read_films(spark, folder, "film_snapshot"), read_films(spark, folder),
+                             M.decode_films(read_messages(spark, folder)))
+
+
+def pending_films(spark: SparkSession, folder: str) -> DataFrame:
+    """Films sent in messages that have no landed or stored document yet."""
+    return K.pending_films(M.decode_films(read_messages(spark, folder)), read_films(spark, folder),
+                           read_films(spark, folder, "film_snapshot"))

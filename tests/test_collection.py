@@ -206,3 +206,18 @@ def test_late_messages_slices_agree(spark, odd):
     whole = {tuple(r) for r in msgs.late_messages_by_topic(messages, slice_size=10**12).collect()}
     assert fine == whole
     assert sum(r[3] for r in fine) > 0
+
+
+def test_withdrawn_and_pending_films(spark, odd):
+    landed = {r["id"] for r in pq.read_table(f"{odd}/film_details.parquet", columns=["id"]).to_pylist()}
+    stored = {r["id"] for r in pq.read_table(f"{odd}/film_snapshot.parquet", columns=["id"]).to_pylist()}
+    messaged = {}
+    for d, topic, partition, offset, ts in _records(odd):
+        seen = messaged.setdefault(d[0], [0, ts, ts])
+        seen[0] += 1
+        seen[1], seen[2] = min(seen[1], ts), max(seen[2], ts)
+    withdrawn = {r.id for r in plans.withdrawn_films(spark, odd).collect()}
+    assert withdrawn == stored - landed - set(messaged)
+    pending = {r.id: [r.n_messages, r.first_seen, r.last_seen] for r in plans.pending_films(spark, odd).collect()}
+    assert pending == {i: v for i, v in messaged.items() if i not in landed and i not in stored}
+    assert withdrawn and pending
