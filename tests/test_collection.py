@@ -221,3 +221,18 @@ def test_withdrawn_and_pending_films(spark, odd):
     pending = {r.id: [r.n_messages, r.first_seen, r.last_seen] for r in plans.pending_films(spark, odd).collect()}
     assert pending == {i: v for i, v in messaged.items() if i not in landed and i not in stored}
     assert withdrawn and pending
+
+
+@pytest.mark.parametrize("report", ["language_stats", "genre_counts", "top_countries", "payback_by_rating"])
+def test_latest_reports_equal_reports_over_brute_force_upsert(spark, odd, report):
+    from cinelens.operators import reports as R
+    from cinelens.plans import reports as report_plans
+
+    rows = [doc for doc, _ in _brute_upsert(odd).values()]
+    current = spark.createDataFrame(rows, FILM_SCHEMA)
+    want = [tuple(r) for r in getattr(R, report)(current).collect()]
+    got = [tuple(r) for r in getattr(report_plans, f"latest_{report}")(spark, odd).collect()]
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert all(a == b or (isinstance(a, float) and abs(a - b) <= 1e-9 * max(1.0, abs(b)))
+                   for a, b in zip(g, w)), (g, w)
