@@ -41,3 +41,19 @@ def test_latest_version_is_combined_before_the_shuffle(spark, sf001):
     decoded = M.decode_films(read_messages(spark, sf001))
     plan = _plan(K.latest_versions(decoded))
     assert "partial_max_by" in plan
+
+
+def test_results_do_not_depend_on_ansi_mode(spark, odd):
+    from cinelens.plans import collection, ingest, reports
+
+    queries = [reports.chart_series, reports.film_derived_fields, ingest.decode_films,
+               ingest.listing_coverage, collection.upsert_by_id, reports.payback_by_rating]
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    results = {}
+    try:
+        for mode in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", mode)
+            results[mode] = [sorted(map(repr, q(spark, odd).collect())) for q in queries]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert results["true"] == results["false"]
