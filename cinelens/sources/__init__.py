@@ -23,7 +23,6 @@ __all__ = [
     "append_batch",
     "conform_to_schema",
     "latest_version",
-    "subscribe_films",
     "publish_films",
     "read_films",
     "read_films_inferred",
@@ -32,6 +31,7 @@ __all__ = [
     "read_table",
     "read_topic_routes",
     "read_versioned",
+    "subscribe_films",
     "write_reports",
     "write_table",
     "write_version",
