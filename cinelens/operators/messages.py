@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.utils import is_remote
 from pyspark.sql import types as T
 
 from cinelens.functions.derived import film_document
@@ -52,9 +53,10 @@ def spread_for_parsing(messages: DataFrame) -> DataFrame:
     fewer partitions than the session has cores (a file written as one
     row group, a topic with one partition); a round-robin repartition
     then lets every core parse. Inputs already split at least that finely
-    (the normal case on a cluster) and streams are left as they are.
+    (the normal case on a cluster), streams, and Spark Connect sessions
+    (which expose no partition count) are left as they are.
     """
-    if messages.isStreaming:
+    if messages.isStreaming or is_remote():
         return messages
     cores = messages.sparkSession.sparkContext.defaultParallelism
     if messages.rdd.getNumPartitions() < cores:
