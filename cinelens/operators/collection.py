@@ -253,10 +253,12 @@ def popularity_drift(collection: DataFrame, decoded: DataFrame) -> DataFrame:
 def withdrawn_films(snapshot: DataFrame, landed: DataFrame, decoded: DataFrame) -> DataFrame:
     """Stored snapshot documents whose film is neither landed nor in the message stream.
 
-    Two anti-joins on film id; only the id column of the landed
-    collection and of the messages is shuffled against the snapshot.
+    One anti-join on film id against the distinct ids of the landed
+    collection and the messages; the ids are de-duplicated per partition
+    before the shuffle, so a film sent very often costs one row per map
+    task.
     """
-    live_ids = landed.select("id").unionByName(decoded.where(F.col("id").isNotNull()).select("id"))
+    live_ids = landed.select("id").unionByName(decoded.where(F.col("id").isNotNull()).select("id")).distinct()
     return snapshot.join(live_ids, "id", "left_anti").select(*FILM_FIELDS)
 
 
@@ -267,7 +269,7 @@ def pending_films(decoded: DataFrame, landed: DataFrame, snapshot: DataFrame) ->
     first and last seen. Messages are counted per partition before the
     shuffle, so a film sent very often adds one row per map task.
     """
-    known = landed.select("id").unionByName(snapshot.select("id"))
+    known = landed.select("id").unionByName(snapshot.select("id")).distinct()
     per_film = decoded.where(F.col("id").isNotNull()).groupBy("id").agg(
         F.count(F.lit(1)).alias("n_messages"),
         F.min("timestamp").alias("first_seen"),
