@@ -64,7 +64,8 @@ def enrich_listing(pages: DataFrame, films: DataFrame, max_page: int | None = No
 def missing_details(pages: DataFrame, films: DataFrame, max_page: int | None = None) -> DataFrame:
     """Listing entries with no stored document (a NULL id never matches)."""
     entries = listing_entries(pages, max_page)
-    stored = films.select("id")
+    # Distinct ids, combined per partition first: a film stored many times is one row.
+    stored = films.select("id").distinct()
     return entries.join(stored, "id", "left_anti").select("crawl_id", "page", "position", "id")
 
 

@@ -101,8 +101,7 @@ def collect_films(spark: SparkSession, folder: str, output: str | None = None) -
     )
     entry_key = ["crawl_id", "page", "position"]
     publish_films(documents, f"{output}/messages", entry_key)
-    write_table(entries.join(films.select("id"), "id", "left_anti")
-                .select(*entry_key, "id"), f"{output}/missing_details")
+    write_table(L.missing_details(pages, films, max_page=L.MAX_PAGES), f"{output}/missing_details")
     published = spark.read.parquet(f"{output}/messages")
     return published.select(*entry_key, "id", "value")
 
