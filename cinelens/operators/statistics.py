@@ -1,6 +1,6 @@
 """Single-pass report statistics: every report's groups from one scan and one shuffle.
 
-Computing the eight reports one by one scans the collection eight times.
+Computing the reports one by one scans the collection once per report.
 Instead, each released film is expanded into one small key row per
 report dimension it contributes to (its language, decade, language
 count and rating bucket, plus one row per genre and per production
@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinelens.functions.derived import (
-    decade_label,
     decade_bucket,
+    decade_label,
     language_count,
     payback_index,
     payback_ratio,
