@@ -114,3 +114,40 @@ def most_popular(films: DataFrame, n: int = MAX_PAGES * PAGE_SIZE) -> DataFrame:
     return top.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "id", "popularity"
     )
+
+
+def crawl_rank_stability(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Per crawl: how well the stored listing order matches the popularity it lists.
+
+    A crawl lists films by popularity, highest first, but pages fetched
+    while the ranking moved repeat or skip entries. Per crawl:
+    ``n_entries`` listed entries with an id; ``n_repeated`` entries whose
+    film was already listed earlier in the crawl; ``n_inversions``
+    entries listing a higher popularity than the entry just before them;
+    ``max_rank_shift`` and ``avg_rank_shift``, the distance between an
+    entry's listing rank (``(page - 1) * page_size + position``) and its
+    rank by listed popularity within the crawl (ties by listing rank).
+    Window functions run per crawl, which a listing bounds to
+    ``MAX_PAGES * page_size`` entries.
+    """
+    entries = flatten_listing(pages.where(F.col("results").isNotNull())).where(F.col("id").isNotNull())
+    listed = entries.select(
+        "crawl_id", "id", "popularity",
+        ((F.col("page") - 1) * F.lit(page_size) + F.col("position")).alias("listing_rank"),
+    )
+    in_listing = Window.partitionBy("crawl_id").orderBy("listing_rank")
+    by_popularity = Window.partitionBy("crawl_id").orderBy(F.desc_nulls_last("popularity"), "listing_rank")
+    first_listing = Window.partitionBy("crawl_id", "id").orderBy("listing_rank")
+    ranked = listed.select(
+        "crawl_id",
+        (F.row_number().over(first_listing) > 1).alias("repeated"),
+        (F.col("popularity") > F.lag("popularity").over(in_listing)).alias("inverted"),
+        F.abs(F.row_number().over(by_popularity) - F.row_number().over(in_listing)).alias("shift"),
+    )
+    return ranked.groupBy("crawl_id").agg(
+        F.count(F.lit(1)).alias("n_entries"),
+        F.count(F.when(F.col("repeated"), F.lit(1))).alias("n_repeated"),
+        F.count(F.when(F.col("inverted"), F.lit(1))).alias("n_inversions"),
+        F.max("shift").alias("max_rank_shift"),
+        F.avg("shift").alias("avg_rank_shift"),
+    ).orderBy("crawl_id")

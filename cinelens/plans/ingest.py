@@ -113,3 +113,7 @@ def redelivery_by_topic(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_messages_by_topic(spark: SparkSession, folder: str) -> DataFrame:
     return M.late_messages_by_topic(read_messages(spark, folder))
+
+
+def crawl_rank_stability(spark: SparkSession, folder: str) -> DataFrame:
+    return L.crawl_rank_stability(read_listing(spark, folder))

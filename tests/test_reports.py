@@ -89,7 +89,8 @@ def _normal(v):
 
 # Queries whose result order is part of their definition.
 ORDERED = set(S.REPORTS) | {"flatten_listing", "most_popular", "distinct_films_by_language",
-                             "listing_coverage", "redelivery_by_topic", "late_messages_by_topic"}
+                             "listing_coverage", "redelivery_by_topic", "late_messages_by_topic",
+                             "crawl_rank_stability"}
 
 
 def _plan_functions():
