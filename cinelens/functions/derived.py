@@ -34,15 +34,24 @@ def decade_label(prefix: Column | str) -> Column:
     return F.concat(p, F.lit("0-"), p, F.lit("9"))
 
 
-def rating_bucket(vote_average: Column | str) -> Column:
-    """First character of the rating's text form, read as an integer.
+def rating_bucket(vote_average: Column | str, method: str = "text") -> Column:
+    """The rating band a rating falls in.
 
-    The text is Spark's own rendering of the double, so 7.8 gives 7,
-    10.0 gives 1 (its text starts with '1') and 0.0005, written
-    ``5.0E-4``, gives 5. NULL, NaN and negative ratings give NULL.
+    ``method="text"`` (the catalogue's established banding): the first
+    character of the rating's text form, read as an integer. The text is
+    Spark's own rendering of the double, so 7.8 gives 7, 10.0 gives 1 (its
+    text starts with '1') and 0.0005, written ``5.0E-4``, gives 5. NULL,
+    NaN and negative ratings give NULL.
+
+    ``method="floor"``: the rating rounded down, so 10.0 gives 10 and
+    0.0005 gives 0; NULL and NaN give NULL.
     """
-    text = _col(vote_average).cast("string")
-    return F.substring(text, 1, 1).try_cast("int")
+    v = _col(vote_average)
+    if method == "floor":
+        return F.when(~F.isnan(v), F.floor(v).cast("int"))
+    if method != "text":
+        raise ValueError(f"unknown rating bucket method {method!r}")
+    return F.substring(v.cast("string"), 1, 1).try_cast("int")
 
 
 def rating_label(bucket: Column | str) -> Column:

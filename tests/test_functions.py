@@ -37,6 +37,12 @@ def test_rating_bucket_follows_text_form(spark, ansi):
     assert _eval(spark, ratings, "v double", rating_bucket) == [7, 1, 0, 5, 9, None, 0, None, None]
 
 
+def test_rating_bucket_by_floor(spark, ansi):
+    ratings = [7.8, 10.0, 0.0, 0.0005, None, float("nan")]
+    got = _eval(spark, ratings, "v double", lambda c: rating_bucket(c, method="floor"))
+    assert got == [7, 10, 0, 0, None, None]
+
+
 def test_rating_label(spark):
     assert _eval(spark, [7, 0, None, 1], "b int", rating_label) == ["7.*", "0", None, "1.*"]
 
