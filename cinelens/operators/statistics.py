@@ -51,25 +51,41 @@ def _key_sql(dim: str, text: str = "CAST(NULL AS STRING)", num: str = "CAST(NULL
     return f"named_struct('dim', '{dim}', 'k_text', {text}, 'k_num', {num})"
 
 
-# Every key a released film contributes: one per scalar dimension, one per
-# genre element and one per production-country element (by name).
-_KEYS_SQL = f"""concat(
-  array({_key_sql(LANGUAGE, text="original_language")},
-        {_key_sql(DECADE, num="_decade")},
-        {_key_sql(LANGUAGE_COUNT, num="_languages")},
-        {_key_sql(RATING, num="_rating")}),
-  coalesce(transform(genres, e -> {_key_sql(GENRE, text="e.name")}),
-           CAST(array() AS ARRAY<STRUCT<dim: STRING, k_text: STRING, k_num: INT>>)),
-  coalesce(transform(production_countries, e -> {_key_sql(COUNTRY, text="e.name")}),
-           CAST(array() AS ARRAY<STRUCT<dim: STRING, k_text: STRING, k_num: INT>>)))"""
-
-
-def report_statistics(films: DataFrame) -> DataFrame:
+_EMPTY_KEYS = "CAST(array() AS ARRAY<STRUCT<dim: STRING, k_text: STRING, k_num: INT>>)"
+
+# The key each scalar dimension takes from a film, and the array each
+# element dimension expands (one key per element, by its name).
+_SCALAR_KEYS = {
+    LANGUAGE: _key_sql(LANGUAGE, text="original_language"),
+    DECADE: _key_sql(DECADE, num="_decade"),
+    LANGUAGE_COUNT: _key_sql(LANGUAGE_COUNT, num="_languages"),
+    RATING: _key_sql(RATING, num="_rating"),
+}
+_ELEMENT_KEYS = {
+    GENRE: f"coalesce(transform(genres, e -> {_key_sql(GENRE, text='e.name')}), {_EMPTY_KEYS})",
+    COUNTRY: f"coalesce(transform(production_countries, e -> {_key_sql(COUNTRY, text='e.name')}), {_EMPTY_KEYS})",
+}
+DIMENSIONS = (LANGUAGE, DECADE, GENRE, LANGUAGE_COUNT, COUNTRY, RATING)
+
+
+def _keys_sql(dims: tuple[str, ...]) -> str:
+    # Every key a released film contributes to the chosen dimensions.
+    parts = []
+    scalars = [_SCALAR_KEYS[d] for d in dims if d in _SCALAR_KEYS]
+    if scalars:
+        parts.append(f"array({', '.join(scalars)})")
+    parts += [_ELEMENT_KEYS[d] for d in dims if d in _ELEMENT_KEYS]
+    return f"concat({', '.join(parts)})"
+
+
+def report_statistics(films: DataFrame, dims: tuple[str, ...] = DIMENSIONS) -> DataFrame:
     """Per ``(dim, k_text, k_num)`` group: the sums and counts all reports need.
 
-    Columns: ``dim``, ``k_text``, ``k_num``, ``n_keyed`` (rows whose key is
-    not NULL), and ``sum_*`` / ``n_*`` pairs for rating, popularity,
-    budget, the payback index and the return on investment.
+    ``dims`` restricts the dimensions computed (all by default; see
+    ``REPORT_DIMENSIONS`` for what each report reads). Columns: ``dim``,
+    ``k_text``, ``k_num``, ``n_keyed`` (rows whose key is not NULL), and
+    ``sum_*`` / ``n_*`` pairs for rating, popularity, budget, the payback
+    index and the return on investment.
     """
     derived = released_films(films).select(
         "original_language",
@@ -86,7 +102,7 @@ def report_statistics(films: DataFrame) -> DataFrame:
         roi_pct("revenue", "budget").alias("roi_pct"),
     )
     rows = derived.selectExpr(
-        f"inline({_KEYS_SQL})", "vote_average", "popularity", "budget",
+        f"inline({_keys_sql(tuple(dims))})", "vote_average", "popularity", "budget",
         "payback_ratio", "payback_index", "roi_pct",
     )
     return rows.groupBy("dim", "k_text", "k_num").agg(
@@ -192,6 +208,19 @@ def report_from_statistics(stats: DataFrame, report: str, k: int = TOP_COUNTRIES
     raise ValueError(f"unknown report {report!r}")
 
 
+# The statistics dimension each report is derived from.
+REPORT_DIMENSIONS = {
+    "language_stats": LANGUAGE,
+    "decade_stats": DECADE,
+    "genre_counts": GENRE,
+    "genre_popularity": GENRE,
+    "budget_by_language_count": LANGUAGE_COUNT,
+    "top_countries": COUNTRY,
+    "popularity_by_rating": RATING,
+    "popularity_per_film_by_rating": RATING,
+    "payback_by_rating": RATING,
+}
+
 REPORTS = (
     "language_stats",
     "decade_stats",

@@ -47,9 +47,9 @@ def read_ordered_version(spark: SparkSession, path: str, columns: list[str]) ->
     return spark.read.parquet(f"{path}/version={version}").orderBy(_ROW).select(*columns)
 
 
-def live_statistics(decoded_stream: DataFrame) -> DataFrame:
-    """The streaming aggregation every live report is derived from."""
-    return S.report_statistics(decoded_stream)
+def live_statistics(decoded_stream: DataFrame, dims: tuple[str, ...] = S.DIMENSIONS) -> DataFrame:
+    """The streaming aggregation the live reports are derived from."""
+    return S.report_statistics(decoded_stream, dims)
 
 
 def start_live_reports(
@@ -64,7 +64,10 @@ def start_live_reports(
     Each report is written to ``<output>/<report>/version=<batch>``, the
     charts to ``<output>/chart_series/version=<batch>/chart=<id>``.
     """
-    stats = live_statistics(M.decode_films(stream))
+    # Charts need every dimension; reports alone keep state only for theirs.
+    dims = S.DIMENSIONS if charts else tuple(d for d in S.DIMENSIONS
+                                             if d in {S.REPORT_DIMENSIONS[r] for r in reports})
+    stats = live_statistics(M.decode_films(stream), dims)
 
     def publish(batch_stats: DataFrame, batch_id: int) -> None:
         batch_stats = batch_stats.persist()

@@ -40,7 +40,8 @@ def test_statistics_rebuild_every_report(spark, sf001, report):
     films = read_films(spark, sf001)
     direct = _rows(getattr(R, report)(films))
     rebuilt = _rows(S.report_from_statistics(S.report_statistics(films), report))
-    assert direct == rebuilt
+    own_dimension = S.report_statistics(films, (S.REPORT_DIMENSIONS[report],))
+    assert direct == rebuilt == _rows(S.report_from_statistics(own_dimension, report))
 
 
 def test_edge_fixture_charts(spark):
