@@ -132,9 +132,20 @@ def chart_series(films: DataFrame, k: int = TOP_COUNTRIES) -> DataFrame:
     return charts_from_statistics(report_statistics(films), k)
 
 
+# The statistics dimension each chart is drawn from.
+CHART_DIMENSIONS = {
+    "1_1": LANGUAGE, "1_2": LANGUAGE, "2": DECADE, "3_1": GENRE, "3_2": GENRE,
+    "4_1": LANGUAGE_COUNT, "5": COUNTRY, "6": RATING, "7": RATING,
+}
+
+
 def chart(films: DataFrame, chart_id: str) -> DataFrame:
-    """The bars of one chart, in series and position order."""
+    """The bars of one chart, in series and position order.
+
+    Only the chart's own report dimension is computed.
+    """
     if chart_id not in CHARTS:
         raise ValueError(f"unknown chart {chart_id!r}")
-    return (chart_series(films).where(F.col("chart") == chart_id)
+    stats = report_statistics(films, (CHART_DIMENSIONS[chart_id],))
+    return (charts_from_statistics(stats).where(F.col("chart") == chart_id)
             .orderBy("series", "position"))
