@@ -133,3 +133,16 @@ def test_upserts_keep_only_recent_versions_of_their_run(spark, odd, scratch):
     versions = sorted(d for d in os.listdir(f"{scratch}/collection") if d.startswith("version="))
     assert versions == ["version=3", "version=4"]
     assert _same(spark.read.parquet(f"{scratch}/collection/version=4"), batch.upsert_by_id(spark, odd))
+
+
+def test_command_line_streaming_jobs(spark, odd, scratch):
+    from cinelens.__main__ import main
+
+    main(["land", "--tables", odd, "--output", f"{scratch}/land", "--routed"])
+    assert os.path.isdir(f"{scratch}/land/collections/collection=films")
+    main(["upsert", "--tables", odd, "--output", f"{scratch}/upsert", "--events"])
+    assert _same(spark.read.parquet(f"{scratch}/upsert/collection/version=0"), batch.upsert_by_id(spark, odd))
+    assert os.path.isdir(f"{scratch}/upsert/events")
+    main(["live", "--tables", odd, "--output", f"{scratch}/live"])
+    assert os.path.isdir(f"{scratch}/live/language_stats/version=0")
+    assert os.path.isdir(f"{scratch}/live/chart_series/version=0/chart=5")
