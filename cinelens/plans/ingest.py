@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
 from cinelens.operators import listing as L
 from cinelens.operators import messages as M
@@ -84,12 +85,24 @@ def read_films_inferred(spark: SparkSession, folder: str, output: str | None = N
     return read_inferred(spark, output)
 
 
+# A published film message with the listing entry it was collected for.
+PUBLISHED_SCHEMA = StructType([
+    StructField("crawl_id", LongType()),
+    StructField("page", IntegerType()),
+    StructField("position", IntegerType()),
+    StructField("id", LongType()),
+    StructField("value", BinaryType()),
+    StructField("key", BinaryType()),
+])
+
+
 def collect_films(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Collection job: walk listing pages 1-500, fetch each film's documents, publish them.
 
     Each listing entry matched to a stored document becomes one keyless
-    JSON message in ``<output>/messages`` (published at most once per
-    entry across reruns); entries with no document go to
+    JSON message in ``<output>/messages``, partitioned by crawl
+    (published at most once per entry across reruns); entries with no
+    document go to
     ``<output>/missing_details``. Returns the published messages.
     """
     output = output or run_folder(spark, "collect_films")
@@ -100,9 +113,9 @@ def collect_films(spark: SparkSession, folder: str, output: str | None = None) -
         "crawl_id", "page", "position", "id", M.encode_film_value().alias("value")
     )
     entry_key = ["crawl_id", "page", "position"]
-    publish_films(documents, f"{output}/messages", entry_key)
+    publish_films(documents, f"{output}/messages", entry_key, partition_by=("crawl_id",))
     write_table(L.missing_details(pages, films, max_page=L.MAX_PAGES), f"{output}/missing_details")
-    published = spark.read.parquet(f"{output}/messages")
+    published = spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{output}/messages")
     return published.select(*entry_key, "id", "value")
 
 

@@ -144,6 +144,7 @@ def publish_films(
     entry_key: Sequence[str],
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
+    partition_by: Sequence[str] = (),
 ) -> None:
     """Publish rows as keyless messages (a NULL ``key`` and a JSON ``value``).
 
@@ -151,7 +152,10 @@ def publish_films(
     exactly-once per ``entry_key``: entries already in the folder are
     anti-joined away before appending, so a rerun after a stop publishes
     nothing twice. A Spark write commits all its files together, so an
-    entry is either wholly published or not at all.
+    entry is either wholly published or not at all. The check reads only
+    the entry-key columns of the folder, never the message values.
+    ``partition_by`` (columns of ``entry_key``, such as the crawl)
+    partitions the folder for its readers.
 
     With ``fmt="kafka"`` rows go to the topic named in ``options``; the
     Kafka sink is at-least-once, so consumers de-duplicate on the entry key.
@@ -164,4 +168,7 @@ def publish_films(
     if path_exists(spark, path):
         published = spark.read.format(fmt).schema(out.schema).load(path).select(*entry_key)
         out = out.join(published, list(entry_key), "left_anti")
-    out.write.mode("append").format(fmt).save(path)
+    writer = out.write.mode("append").format(fmt)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(path)
