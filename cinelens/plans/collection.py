@@ -10,14 +10,17 @@ from cinelens.sources.tables import read_films, read_messages
 
 
 def recrawl_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per film stored more than once: rows, distinct versions and exact repeats."""
     return K.recrawl_duplicates(read_films(spark, folder))
 
 
 def distinct_films_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language of released films: rows and distinct films."""
     return K.distinct_films_by_language(read_films(spark, folder))
 
 
 def approx_distinct_films_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language of released films: rows and a sketch estimate of distinct films."""
     return K.approx_distinct_films_by_language(read_films(spark, folder))
 
 

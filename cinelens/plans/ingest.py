@@ -19,42 +19,52 @@ from cinelens.sources.tables import (
 
 
 def flatten_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per listing entry: crawl, page, 1-based position and the entry's fields."""
     return L.flatten_listing(read_listing(spark, folder))
 
 
 def enrich_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """Every listing entry joined to every stored document of its film."""
     return L.enrich_listing(read_listing(spark, folder), read_films(spark, folder))
 
 
 def missing_details(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing entries whose film has no stored document."""
     return L.missing_details(read_listing(spark, folder), read_films(spark, folder))
 
 
 def listing_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per crawl: pages, failed pages, entries, distinct films and entries without a document."""
     return L.listing_coverage(read_listing(spark, folder), read_films(spark, folder))
 
 
 def most_popular(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10,000 most popular distinct films, ranked."""
     return L.most_popular(read_films(spark, folder))
 
 
 def encode_films(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stored document as a bare JSON message value."""
     return M.encode_films(read_films(spark, folder))
 
 
 def decode_films(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed film rows with message coordinates, for every record that decodes."""
     return M.decode_films(read_messages(spark, folder))
 
 
 def film_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Records that do not decode, with coordinates and raw bytes."""
     return M.film_rejects(read_messages(spark, folder))
 
 
 def decode_quality_by_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic partition: records, decoded, rejected, partial documents, NULL keys, offsets."""
     return M.decode_quality_by_topic(read_messages(spark, folder))
 
 
 def assign_document_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Document id of every decoded record, by its topic's id strategy."""
     decoded = M.decode_films(read_messages(spark, folder))
     return M.assign_document_id(decoded, read_topic_routes(spark, folder))
 
@@ -121,12 +131,15 @@ def collect_films(spark: SparkSession, folder: str, output: str | None = None) -
 
 
 def redelivery_by_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic partition: records, distinct records and redelivered copies."""
     return M.redelivery_by_topic(read_messages(spark, folder))
 
 
 def late_messages_by_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic partition: records arriving later than a record before them, and by how much."""
     return M.late_messages_by_topic(read_messages(spark, folder))
 
 
 def crawl_rank_stability(spark: SparkSession, folder: str) -> DataFrame:
+    """Per crawl: repeated entries, popularity inversions and listing-rank shifts."""
     return L.crawl_rank_stability(read_listing(spark, folder))
