@@ -46,17 +46,10 @@ def latest_versions(decoded: DataFrame) -> DataFrame:
     return latest.select("id", "m.doc", *[F.col(f"m.{c}").alias(c) for c in COORDINATES])
 
 
-def upsert_by_id(collection: DataFrame, decoded: DataFrame) -> DataFrame:
-    """Apply decoded messages to a collection keyed by film id; the latest message wins.
-
-    ``collection`` holds one document per id (the 25 film fields and,
-    optionally, the coordinates of the message that wrote it). An id with
-    a message takes that message's document whole, plus its coordinates;
-    a partial document leaves its missing fields NULL. When the stored
-    row carries coordinates, a message older than them does not replace
-    it. Ids without messages keep their stored row. Output: 25 film
-    fields and 4 coordinates, one row per id.
-    """
+def _applied(collection: DataFrame, decoded: DataFrame) -> DataFrame:
+    # The collection full-outer-joined with each film's latest message:
+    # ``s.*`` the stored side, ``m.*`` the message side, ``take`` whether
+    # the message replaces the stored row.
     has_coords = all(c in collection.columns for c in COORDINATES)
     stored = collection.select(
         "id",
@@ -69,17 +62,51 @@ def upsert_by_id(collection: DataFrame, decoded: DataFrame) -> DataFrame:
     joined = s.join(m, F.col("s.id") == F.col("m.id"), "full_outer")
     stored_key = F.struct(*[F.col(f"s.{c}") for c in VERSION_ORDER])
     message_key = F.struct(*[F.col(f"m.{c}") for c in VERSION_ORDER])
-    take_message = F.col("m.id").isNotNull() & (
+    take = F.col("m.id").isNotNull() & (
         F.col("s.id").isNull() | F.col("s.timestamp").isNull() | (message_key > stored_key)
     )
-    return joined.select(
-        *[F.when(take_message, F.col(f"m.doc.{f}")).otherwise(F.col(f"s.doc.{f}")).alias(f)
+    return joined.withColumn("take", take)
+
+
+def upsert_by_id(collection: DataFrame, decoded: DataFrame) -> DataFrame:
+    """Apply decoded messages to a collection keyed by film id; the latest message wins.
+
+    ``collection`` holds one document per id (the 25 film fields and,
+    optionally, the coordinates of the message that wrote it). An id with
+    a message takes that message's document whole, plus its coordinates;
+    a partial document leaves its missing fields NULL. When the stored
+    row carries coordinates, a message older than them does not replace
+    it. Ids without messages keep their stored row. Output: 25 film
+    fields and 4 coordinates, one row per id.
+    """
+    take = F.col("take")
+    return _applied(collection, decoded).select(
+        *[F.when(take, F.col(f"m.doc.{f}")).otherwise(F.col(f"s.doc.{f}")).alias(f)
           for f in FILM_FIELDS],
-        *[F.when(take_message, F.col(f"m.{c}")).otherwise(F.col(f"s.{c}")).alias(c)
+        *[F.when(take, F.col(f"m.{c}")).otherwise(F.col(f"s.{c}")).alias(c)
           for c in COORDINATES],
     )
 
 
+def applied_changes(collection: DataFrame, decoded: DataFrame) -> DataFrame:
+    """What applying decoded messages changes in a collection, from the upsert's own join.
+
+    The same rows ``change_feed(collection, upsert_by_id(collection,
+    decoded))`` gives, without joining the collection twice: ``insert``
+    for a film only in the messages, ``update`` when the winning message's
+    document differs from the stored one. Applying messages never
+    deletes.
+    """
+    op = (F.when(F.col("s.id").isNull(), F.lit(INSERT))
+          .when(~F.col("m.doc").eqNullSafe(F.col("s.doc")), F.lit(UPDATE)))
+    return (
+        _applied(collection, decoded)
+        .where("take")
+        .select(op.alias("op"), *[F.col(f"m.doc.{f}").alias(f) for f in FILM_FIELDS])
+        .where(F.col("op").isNotNull())
+    )
+
+
 def change_feed(old: DataFrame, new: DataFrame) -> DataFrame:
     """Differences between two collections keyed by id, with each changed film's new document.
 

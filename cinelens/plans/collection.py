@@ -31,9 +31,13 @@ def upsert_by_id(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def change_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """What applying the message stream changes in the stored snapshot."""
+    """What applying the message stream changes in the stored snapshot.
+
+    Computed from the upsert's own join, so the snapshot is read and
+    shuffled once.
+    """
     snapshot = read_films(spark, folder, "film_snapshot")
-    return K.change_feed(snapshot, upsert_by_id(spark, folder))
+    return K.applied_changes(snapshot, M.decode_films(read_messages(spark, folder)))
 
 
 def popularity_drift(spark: SparkSession, folder: str) -> DataFrame:

@@ -236,3 +236,11 @@ def test_latest_reports_equal_reports_over_brute_force_upsert(spark, odd, report
     for g, w in zip(got, want):
         assert all(a == b or (isinstance(a, float) and abs(a - b) <= 1e-9 * max(1.0, abs(b)))
                    for a, b in zip(g, w)), (g, w)
+
+
+def test_applied_changes_equal_the_general_change_feed(spark, odd):
+    snapshot = read_films(spark, odd, "film_snapshot")
+    decoded = M.decode_films(read_messages(spark, odd))
+    general = K.change_feed(snapshot, K.upsert_by_id(snapshot, decoded))
+    direct = K.applied_changes(snapshot, decoded)
+    assert general.exceptAll(direct).count() == 0 and direct.exceptAll(general).count() == 0
