@@ -47,7 +47,7 @@ def features(texts: pa.Array) -> np.ndarray:
         columns += [np.diff(upto[offsets]) / np.maximum(np.diff(offsets), 1), share(inside[name] > 0)]
     again = lambda lag: np.concatenate([np.zeros(min(lag, len(starts)), bool), words.hashes[lag:] == words.hashes[:-lag]])
     columns += [
-        share((inside["upper"] > 1) & (inside["lower"] == 0)),
+        share((inside["upper"] > 0) & (inside["lower"] == 0)),
         share(inside["lower"] + inside["upper"] + inside["other"] == 0),
         share(inside["symbol"] + inside["mark"] > 1),
         share(again(1)), share(again(2)),
@@ -75,7 +75,7 @@ class QualityModel:
 
     def _design(self, x: np.ndarray) -> np.ndarray:
         # Far outliers count as far, not as arbitrarily far.
-        z = np.clip((x - self.mean) / self.scale, -8, 8)
+        z = np.clip((x - self.mean) / self.scale, -4, 4)
         return np.concatenate([z, np.ones((len(z), 1))], 1)
 
 
@@ -109,7 +109,7 @@ def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, penalt
     model = QualityModel(np.zeros(N_FEATURES), np.ones(N_FEATURES), np.zeros(N_FEATURES + 1), 0.5)
     if not len(positive) or not len(unlabelled):
         return model
-    model.mean, model.scale = positive.mean(0), positive.std(0) + 1e-3
+    model.mean, model.scale = unlabelled.mean(0), unlabelled.std(0) + 0.01
     p, u = model._design(positive), model._design(unlabelled)
     slope = lambda x, sign, w: -sign * _sigmoid(-sign * (x @ w)) @ x / len(x)
     ridge = lambda w: 2 * penalty * np.append(w[:-1], 0)

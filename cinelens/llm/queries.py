@@ -9,7 +9,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelens.llm import decontamination, exact_dedup, mixing, quality, token_files
+from cinelens.llm import decontamination, exact_dedup, mixing, near_dedup, quality, token_files
+from cinelens.llm import personal_data as personal_data_spans
 from cinelens.session import run_folder
 
 END_OF_TEXT = 2
@@ -78,3 +79,21 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
         docs.select("doc_id", _held_out().alias("held_out"), quality.quality_score("text", model).alias("score"))
         .withColumn("predicted", (F.col("score") >= KEEP_SCORE).cast("int"))
     )
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data, with counts of what fixed patterns find."""
+    found = personal_data_spans.find_personal_data(read(spark, folder, "documents"))
+    joined = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+    by_pattern = "filter(spans, s -> s.by_pattern)"
+    return found.select(
+        "doc_id",
+        *[F.expr(f"cast(size(filter(spans, s -> s.by_pattern and s.kind = '{kind}')) as long)").alias(f"n_{kind}")
+          for kind in personal_data_spans.KINDS],
+        F.sha2(F.expr(joined.format(by_pattern)), 256).alias("base_sha256"), F.expr(joined.format("spans")).alias("spans"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word shingles."""
+    return near_dedup.near_duplicates(read(spark, folder, "documents"))

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinelens.llm.encoding import piece_encoder
+from cinelens.llm.storage import make_folder, mapped
 from cinelens.llm.words import text_slices
 
 NO_ID = np.iinfo(np.int64).min
@@ -64,7 +65,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
                 "n_docs": [len(lengths) - 1], "n_tokens": [int(offsets[-1])],
             })
 
-    _make_folder(folder)
+    make_folder(folder)
     order = ["doc_id", "tie"]
     parts = (
         docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -76,11 +77,6 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     return read_manifest(docs.sparkSession, folder)
 
 
-def _make_folder(folder: str) -> None:
-    store, root = fs.FileSystem.from_uri(folder)
-    store.create_dir(root)
-
-
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """The parts of a dataset with the global position of their first token."""
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -103,9 +99,9 @@ def map_documents(
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (row for batch in batches for row in batch.to_pylist()):
             path = f"{part['folder']}/{part['name']}"
-            ids = _mapped(f"{path}.ids", part["dtype"])
-            offsets = _mapped(f"{path}.offsets", "<u8").astype(np.int64)
-            doc_ids = _mapped(f"{path}.docs", "<i8")
+            ids = mapped(f"{path}.ids", part["dtype"])
+            offsets = mapped(f"{path}.offsets", "<u8").astype(np.int64)
+            doc_ids = mapped(f"{path}.docs", "<i8")
             for start in range(0, part["n_docs"], 1000):
                 at = offsets[start : start + 1001]
                 names = np.array(doc_ids[start : start + 1000])
@@ -121,15 +117,6 @@ def map_documents(
     return spread.mapInArrow(read, f"doc_id long, start long, n_tokens long, {schema}")
 
 
-def _mapped(path: str, dtype: str) -> np.ndarray:
-    """A file as an array: mapped where it is local to the worker, else read."""
-    store, inner = fs.FileSystem.from_uri(path)
-    if isinstance(store, fs.LocalFileSystem):
-        return np.memmap(inner, dtype, "r")
-    with store.open_input_file(inner) as file:
-        return np.frombuffer(file.read(), dtype)
-
-
 def token_ids(manifest: DataFrame) -> DataFrame:
     """Every document's token ids as an array column ``ids``."""
     return map_documents(manifest, lambda ids: {"ids": pa.array([x.astype(np.int64) for x in ids], pa.list_(pa.int64()))}, "ids array<long>")
