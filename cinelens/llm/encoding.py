@@ -1,4 +1,4 @@
-"""Token ids of whole texts, each distinct piece of text encoded once per worker."""
+"""Token ids of whole texts; frequent pieces of text are encoded once per worker."""
 
 from __future__ import annotations
 
@@ -8,8 +8,9 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-# Pieces remembered by one worker; a full memory starts afresh.
-REMEMBERED_PIECES = 400_000
+# Pieces remembered by one worker. Frequent ones come early, so later ones are
+# encoded again each time once the memory is full.
+REMEMBERED_PIECES = 500_000
 
 # A single space between two visible characters always starts a new pre-token
 # of byte-level BPE, so the pieces it separates are encoded independently.
@@ -24,32 +25,31 @@ def split_pieces(text: str) -> list[str]:
     return [first, *[" " + piece for piece in rest]]
 
 
-class PieceEncoder:
+class PieceEncoder(dict):
     """Encodes texts with a byte-level BPE tokenizer file.
 
     The ids equal those of ``Tokenizer.encode(text, add_special_tokens=False)``.
+    As a mapping it gives the ids of a piece as bytes of ``dtype``.
     """
 
     def __init__(self, path: str):
+        super().__init__()
         self._tokenizer = Tokenizer.from_file(path)
         size = self._tokenizer.get_vocab_size()
         self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
-        self._known: dict[str, bytes] = {}
-
-    def learn(self, pieces: list[str]) -> dict[str, bytes]:
-        """The ids of each piece, as bytes of ``dtype``."""
-        if len(self._known) > REMEMBERED_PIECES:
-            self._known = {}
-        new = list(set(pieces).difference(self._known))
-        for start in range(0, len(new), 10_000):
-            some = new[start : start + 10_000]
-            for piece, found in zip(some, self._tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self._known[piece] = np.array(found.ids, self.dtype).tobytes()
-        return self._known
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = np.array(self._tokenizer.encode(piece, add_special_tokens=False).ids, self.dtype).tobytes()
+        if len(self) < REMEMBERED_PIECES:
+            self[piece] = ids
+        return ids
 
     def encode(self, text: str) -> bytes:
-        pieces = split_pieces(text)
-        return b"".join(map(self.learn(pieces).__getitem__, pieces))
+        return b"".join(map(self.__getitem__, split_pieces(text)))
+
+    def count(self, pieces: list[str]) -> np.ndarray:
+        """Number of tokens of each piece."""
+        return np.fromiter(map(len, map(self.__getitem__, pieces)), np.int64, len(pieces)) // self.dtype.itemsize
 
 
 @lru_cache(maxsize=2)

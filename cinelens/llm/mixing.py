@@ -66,11 +66,11 @@ def _same_source(left: DataFrame, right: DataFrame) -> Column:
     return left["source"].eqNullSafe(right["source"])
 
 
-def _with_odds(rows: DataFrame, sources: DataFrame, max_repeats: float) -> DataFrame:
+def _with_odds(rows: DataFrame, sources: DataFrame, max_repeats: float | Column) -> DataFrame:
     """Add the certain copies and the rank of each document for one more."""
     found = sources.withColumnRenamed("source", "source_name")
     expected = F.least(
-        F.lit(float(max_repeats)),
+        (max_repeats if isinstance(max_repeats, Column) else F.lit(max_repeats)).cast("double"),
         F.coalesce(F.try_divide(F.col("target") * F.col("preference"), F.col("preferred")), F.lit(0.0)),
     )
     return (
@@ -83,31 +83,29 @@ def _with_odds(rows: DataFrame, sources: DataFrame, max_repeats: float) -> DataF
     )
 
 
-def sample_sizes(docs: DataFrame, seed: int = 17, preference: Column | None = None) -> DataFrame:
-    """The columns that sampling needs, without the text."""
+def with_sizes(docs: DataFrame, seed: int = 17, preference: Column | None = None) -> DataFrame:
+    """Add what sampling needs: a document's words, preference and random number.
+
+    ``preference`` scales the chance of a document beside others of its source.
+    """
     bits = 1 << 52
     draw = (F.pmod(F.xxhash64(F.lit(seed), F.xxhash64("doc_id"), "size"), F.lit(bits)) + 0.5) / bits
-    return (
-        docs.select("doc_id", "source", word_count("text").alias("size"),
-                    (F.lit(1.0) if preference is None else preference.cast("double")).alias("preference"))
-        .withColumn("draw", draw)
-    )
+    wish = F.lit(1.0) if preference is None else preference.cast("double")
+    return docs.withColumn("size", word_count("text")).withColumn("preference", wish).withColumn("draw", draw)
+
+
+def _bin(rank: Column) -> Column:
+    return F.floor(rank / (1 + rank) * _BINS)
 
 
-def mix_sources(
-    sizes: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repeats: int = 3
-) -> DataFrame:
-    """Decide how often the mix takes each document.
+def mixing_plan(sizes: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repeats: int = 3) -> DataFrame:
+    """Decide per source how much the mix takes, and up to which rank.
 
-    ``sizes`` comes from :func:`sample_sizes`. Returns its rows with
-    ``source_size``, ``target`` and ``copies`` (0 to ``max_repeats``). A NULL
-    source is a source; documents without words are never repeated for their
-    size and get the copies their source's rate gives. An empty table gives an
-    empty result. Rows that tie in everything are taken or left together.
+    ``sizes`` comes from :func:`with_sizes`. The plan has one row per source.
     """
     sources = stored(source_targets(sizes, weights, max_repeats), "mixing-sources")
     rows = _with_odds(sizes, sources, max_repeats)
-    ranked = rows.where("rank is not null").withColumn("bin", F.floor(F.col("rank") / (1 + F.col("rank")) * _BINS))
+    ranked = rows.where("rank is not null").withColumn("bin", _bin(F.col("rank")))
     certain = rows.groupBy("source").agg((F.first("target") - F.sum(F.col("certain") * F.col("size"))).alias("missing"))
     # The cut is found in a histogram of ranks, then among the documents of one bin.
     upto = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
@@ -120,21 +118,29 @@ def mix_sources(
         .groupBy(bins["source"]).agg(F.max(F.struct("bin", "before", "missing")).alias("cut"))
         .select("source", "cut.*")
     )
+    last_bin = stored(last_bin, "mixing-bins")
     inside = Window.partitionBy(ranked["source"]).orderBy("rank", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     cuts = (
         ranked.join(last_bin, _same_source(ranked, last_bin) & (ranked["bin"] == last_bin["bin"]))
         .select(ranked["source"], ranked["bin"], "rank", "size", "missing",
                 (F.col("before") + F.coalesce(F.sum("size").over(inside), F.lit(0))).alias("taken_before"))
-        .groupBy("source")
+        .groupBy(F.col("source").alias("cut_source"))
         # A document that passes the target is taken if at least half of it is wanted.
         .agg(F.max(F.when(F.col("taken_before") + F.col("size") / 2 <= F.col("missing"), F.col("rank"))).alias("last_rank"),
              F.first("bin").alias("last_bin"))
-        .select(F.col("source").alias("cut_source"), "last_rank", "last_bin")
-    )
-    in_earlier_bin = F.floor(F.col("rank") / (1 + F.col("rank")) * _BINS) < F.col("last_bin")
-    chosen = F.coalesce(in_earlier_bin | (F.col("rank") <= F.col("last_rank")), F.lit(False))
-    return (
-        rows.join(stored(cuts, "mixing-cuts"), F.col("source").eqNullSafe(F.col("cut_source")), "left")
-        .withColumn("copies", (F.col("certain") + chosen.cast("int")).cast("int"))
-        .select("doc_id", "source", "size", "source_size", "target", "copies")
     )
+    plan = sources.join(cuts, F.col("source").eqNullSafe(F.col("cut_source")), "left").drop("cut_source")
+    return stored(plan.withColumn("max_repeats", F.lit(max_repeats)), "mixing-plan")
+
+
+def with_copies(sized: DataFrame, plan: DataFrame) -> DataFrame:
+    """Add how often the mix takes each row: ``source_size``, ``target`` and ``copies``.
+
+    ``sized`` comes from :func:`with_sizes` and may hold the texts; it is read
+    in place. A NULL source is a source. Rows without words get the copies that
+    their source's rate gives. Rows that tie in everything are taken together.
+    """
+    chosen = F.coalesce((_bin(F.col("rank")) < F.col("last_bin")) | (F.col("rank") <= F.col("last_rank")), F.lit(False))
+    return _with_odds(sized, plan, F.col("max_repeats")).withColumn(
+        "copies", (F.col("certain") + chosen.cast("int")).cast("int")
+    ).drop("preferred", "preference", "draw", "expected", "certain", "chance", "rank", "last_rank", "last_bin", "max_repeats")

@@ -13,7 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cinelens.llm import crf
@@ -190,25 +190,26 @@ def all_spans(texts: list[str], model: Tagger) -> Iterator[tuple[list[Span], lis
         yield base, sorted(base + [(a, k, b) for a, k, b in more if all(b <= x or a >= y for x, _, y in base)])
 
 
-def find_personal_data(docs: DataFrame, examples: Iterable[str] = EXAMPLES) -> DataFrame:
-    """Find e-mail addresses, IP addresses, card and phone numbers in whole texts.
+_SPANS = "array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
 
-    Returns ``doc_id`` and ``spans`` for every row: kind, start and end in code
-    points, and whether a fixed pattern found it. Spans of the tagger never
-    overlap those. NULL and empty texts have none.
+
+def personal_data(text: Column | str, examples: Iterable[str] = EXAMPLES) -> Column:
+    """E-mail addresses, IP addresses, card and phone numbers in whole texts.
+
+    An array in text order of kind, start and end in code points, and whether
+    a fixed pattern found the span. Spans of the tagger never overlap those.
+    NULL and empty texts have none.
     """
     model = tagger(tuple(examples))
-    kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("by_pattern", pa.bool_())]))
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in text_slices(batch):
-                found = [
-                    [{"kind": KINDS[k], "start": a, "end": b, "by_pattern": (a, k, b) in base} for a, k, b in spans]
-                    for base, spans in all_spans(rows.column("text").to_pylist(), model)
-                ]
-                yield pa.record_batch({"doc_id": rows.column("doc_id"), "spans": pa.array(found, kind)})
-
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        find, "doc_id long, spans array<struct<kind: string, start: long, end: long, by_pattern: boolean>>"
-    )
+    kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("by_pattern", pa.bool_())]))
+
+    @F.arrow_udf(_SPANS)
+    def find(texts: pa.Array) -> pa.Array:
+        found = [
+            [{"kind": KINDS[k], "start": a, "end": b, "by_pattern": (a, k, b) in base} for a, k, b in spans]
+            for rows in text_slices(pa.record_batch({"text": texts}))
+            for base, spans in all_spans(rows.column("text").to_pylist(), model)
+        ]
+        return pa.array(found, kind)
+
+    return find(text)

@@ -9,8 +9,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelens.llm import decontamination, exact_dedup, mixing, near_dedup, quality, token_files
-from cinelens.llm import personal_data as personal_data_spans
+from cinelens.llm import decontamination, exact_dedup, line_dedup, mixing, near_dedup, page_text, quality, token_counts, token_files
+from cinelens.llm import personal_data as pii
+from cinelens.llm.storage import stored
 from cinelens.session import run_folder
 
 END_OF_TEXT = 2
@@ -33,13 +34,14 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix of all sources by weight takes from each document."""
-    sizes = mixing.stored(mixing.sample_sizes(read(spark, folder, "documents")), "mixing-sizes")
-    return mixing.mix_sources(sizes).select(
+    docs = read(spark, folder, "documents").select("doc_id", "source", "text")
+    sizes = stored(mixing.with_sizes(docs).drop("text"), "mixing-sizes")
+    return mixing.with_copies(sizes, mixing.mixing_plan(sizes)).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies"
     )
 
 
-def _checksums(ids: list[np.ndarray]) -> dict[str, list]:
+def checksums(ids: list[np.ndarray]) -> dict[str, list]:
     return {"ids_crc32": [crc32(x.astype("<u4").tobytes()) for x in ids]}
 
 
@@ -48,7 +50,7 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     manifest = token_files.write_token_files(
         read(spark, folder, "documents"), run_folder(spark, "token-files"), tokenizer_path(), END_OF_TEXT
     )
-    return token_files.map_documents(manifest, _checksums, "ids_crc32 long")
+    return token_files.map_documents(manifest, checksums, "ids_crc32 long")
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,15 +62,15 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _held_out() -> Column:
+def held_out() -> Column:
     """One document in five, by its id, whose labels are never learned."""
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
 
 
 def train_on(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
     """Learn from the labelled good documents and the unlabelled mass, outside the held-out fifth."""
-    good = labels.where((F.col("quality") == 1) & ~_held_out())
-    return quality.train_quality(docs, good, docs.where(~_held_out()))
+    good = labels.where((F.col("quality") == 1) & ~held_out())
+    return quality.train_quality(docs, good, docs.where(~held_out()))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,20 +78,21 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents")
     model = train_on(docs, read(spark, folder, "labels"))
     return (
-        docs.select("doc_id", _held_out().alias("held_out"), quality.quality_score("text", model).alias("score"))
+        docs.select("doc_id", held_out().alias("held_out"), quality.quality_score("text", model).alias("score"))
         .withColumn("predicted", (F.col("score") >= KEEP_SCORE).cast("int"))
     )
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds personal data, with counts of what fixed patterns find."""
-    found = personal_data_spans.find_personal_data(read(spark, folder, "documents"))
+    docs = read(spark, folder, "documents")
+    found = docs.select("doc_id", pii.personal_data("text").alias("spans"))
     joined = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
     by_pattern = "filter(spans, s -> s.by_pattern)"
     return found.select(
         "doc_id",
         *[F.expr(f"cast(size(filter(spans, s -> s.by_pattern and s.kind = '{kind}')) as long)").alias(f"n_{kind}")
-          for kind in personal_data_spans.KINDS],
+          for kind in pii.KINDS],
         F.sha2(F.expr(joined.format(by_pattern)), 256).alias("base_sha256"), F.expr(joined.format("spans")).alias("spans"),
     )
 
@@ -97,3 +100,29 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles."""
     return near_dedup.near_duplicates(read(spark, folder, "documents"))
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every stored web page."""
+    return page_text.extract_text(read(spark, folder, "pages"))
+
+
+def token_counts_after_redaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of each document before and after its personal data is masked."""
+    path = tokenizer_path()
+    masks = F.expr("transform(spans, s -> struct(s.start as start, s.end as end, concat('[', s.kind, ']') as replacement))")
+    return (
+        read(spark, folder, "documents")
+        .select("doc_id", "text", token_counts.token_tree("text", path).alias("tree"), pii.personal_data("text").alias("spans"))
+        .select("doc_id", "tree", masks.alias("edits"), F.when(F.size("spans") > 0, F.col("text")).alias("text"))
+        .select("doc_id", "tree", "edits", token_counts.apply_edits("text", "tree", "edits", path).alias("edited"))
+        .select(
+            "doc_id", token_counts.total("tree").alias("n_tokens"), F.size("edits").cast("long").alias("n_edits"),
+            token_counts.total("edited.tree").alias("n_tokens_after"), F.col("edited.n_encoded").alias("n_chars_encoded"),
+        )
+    )
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the passages of fifty words and more that earlier ones hold."""
+    return line_dedup.remove_repeated_runs(read(spark, folder, "documents"))
