@@ -38,7 +38,7 @@ from cinelens.llm.words import text_slices
 from cinelens.session import run_folder
 
 # Members of a bucket that one block holds; a task compares two blocks.
-BLOCK = 4096
+BLOCK = 512
 _HASH_BATCH = 32
 _PAIRS = 1 << 15
 
