@@ -1,55 +1,127 @@
-"""Token ids of whole texts; frequent pieces of text are encoded once per worker."""
+"""Token ids of whole text columns; each distinct piece of text is encoded once.
+
+Byte-level BPE never looks across certain places in a text. Texts are cut
+there into pieces, which are mostly single words, and a piece's ids are looked
+up or encoded once and then copied to wherever it stands.
+"""
 
 from __future__ import annotations
 
-import re
+from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-# Pieces remembered by one worker. Frequent ones come early, so later ones are
-# encoded again each time once the memory is full.
-REMEMBERED_PIECES = 500_000
+from cinelens.llm.words import hash_ranges, text_bytes
+
+# Pieces that one worker remembers from one slice of text to the next.
+REMEMBERED_PIECES = 1_000_000
+
+_BYTES = np.arange(256)
+_SPACE = np.isin(_BYTES, [9, 10, 11, 12, 13, 32])
+_LETTER = ((_BYTES | 32) >= 97) & ((_BYTES | 32) <= 122) & (_BYTES < 128)
+_PUNCTUATION = (_BYTES > 32) & (_BYTES < 127) & ~_LETTER & ~((_BYTES >= 48) & (_BYTES <= 57))
+_WIDE_SPACES = [c.encode() for c in "\x85\xa0                　"]
 
-# A single space between two visible characters always starts a new pre-token
-# of byte-level BPE, so the pieces it separates are encoded independently.
-_JOINT = re.compile(r"(?<=\S) (?=\S)")
-_ODD_SPACE = re.compile(r"\s\s")
 
+def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where texts can be cut so that both sides are encoded independently.
 
-def split_pieces(text: str) -> list[str]:
-    """Cut a text where encoding cannot depend on what lies on the other side."""
-    odd = text[:1].isspace() or text[-1:].isspace() or _ODD_SPACE.search(text)
-    first, *rest = _JOINT.split(text) if odd else text.split(" ")
-    return [first, *[" " + piece for piece in rest]]
+    Such places are the start of a text, both sides of a single white-space
+    character between two visible ones (a space belongs to what follows it),
+    and where an ASCII letter meets an ASCII punctuation mark.
+    """
+    space = np.zeros(len(data) + 2, bool)
+    space[1:-1] = _SPACE[data]
+    raw = data.tobytes()
+    for wide in _WIDE_SPACES:
+        at = raw.find(wide)
+        while at >= 0:
+            space[at + 1 : at + 1 + len(wide)] = True
+            at = raw.find(wide, at + len(wide))
+    cut = np.zeros(len(data) + 1, bool)
+    single = space[1:-1] & ~space[:-2] & ~space[2:] & (data < 128)
+    single[offsets[:-1][offsets[:-1] < len(data)]] = False
+    single[offsets[1:][offsets[1:] > 0] - 1] = False
+    cut[:-1] = single
+    cut[1:] |= single & (data != 32)
+    cut[1:-1] |= _LETTER[data[:-1]] & _PUNCTUATION[data[1:]]
+    cut[offsets] = True
+    return np.flatnonzero(cut[:-1])
+
+
+@dataclass
+class EncodedTexts:
+    """Ids of some texts one after another.
+
+    Text ``i`` has the ids ``bounds[i]`` to ``bounds[i + 1]``. Its pieces start
+    at ``starts`` (bytes of all texts) and have ``lengths`` ids each.
+    """
 
+    ids: np.ndarray
+    bounds: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
 
-class PieceEncoder(dict):
+
+class PieceEncoder:
     """Encodes texts with a byte-level BPE tokenizer file.
 
     The ids equal those of ``Tokenizer.encode(text, add_special_tokens=False)``.
-    As a mapping it gives the ids of a piece as bytes of ``dtype``.
     """
 
     def __init__(self, path: str):
-        super().__init__()
         self._tokenizer = Tokenizer.from_file(path)
-        size = self._tokenizer.get_vocab_size()
-        self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self._tokenizer.encode(piece, add_special_tokens=False).ids, self.dtype).tobytes()
-        if len(self) < REMEMBERED_PIECES:
-            self[piece] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, split_pieces(text)))
-
-    def count(self, pieces: list[str]) -> np.ndarray:
-        """Number of tokens of each piece."""
-        return np.fromiter(map(len, map(self.__getitem__, pieces)), np.int64, len(pieces)) // self.dtype.itemsize
+        self._special = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        # Remembered pieces in the order of their hashes, and where their ids lie in the pool.
+        self._hashes = np.zeros(0, np.uint64)
+        self._first = self._size = np.zeros(0, np.int64)
+        self._pool = np.zeros(0, self.dtype)
+
+    def encode(self, texts: pa.Array) -> EncodedTexts:
+        """Encode a column from :func:`cinelens.llm.words.text_slices`."""
+        data, offsets = text_bytes(texts)
+        starts = piece_starts(data, offsets) if len(data) else np.zeros(0, np.int64)
+        starts = self._whole_if_special(data, offsets, starts)
+        ends = np.append(starts[1:], len(data))
+        hashes, index, inverse = np.unique(hash_ranges(data, starts, ends - starts), return_index=True, return_inverse=True)
+        at = np.minimum(np.searchsorted(self._hashes, hashes), max(len(self._hashes) - 1, 0))
+        known = self._hashes[at] == hashes if len(self._hashes) else np.zeros(len(hashes), bool)
+        new = [data[a:b].tobytes().decode() for a, b in zip(starts[index[~known]], ends[index[~known]])]
+        found = [x.ids for x in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        pool = np.concatenate([self._pool, np.fromiter(chain.from_iterable(found), self.dtype, int(sizes.sum()))])
+        first, size = np.zeros(len(hashes), np.int64), np.zeros(len(hashes), np.int64)
+        if len(self._hashes):
+            first[known], size[known] = self._first[at[known]], self._size[at[known]]
+        first[~known], size[~known] = len(self._pool) + np.cumsum(sizes) - sizes, sizes
+        if len(self._hashes) < REMEMBERED_PIECES:
+            place = np.searchsorted(self._hashes, hashes[~known])
+            self._first, self._size = np.insert(self._first, place, first[~known]), np.insert(self._size, place, sizes)
+            self._hashes, self._pool = np.insert(self._hashes, place, hashes[~known]), pool
+        lengths = size[inverse]
+        upto = np.concatenate([[0], np.cumsum(lengths)])
+        ids = pool[np.repeat(first[inverse] - upto[:-1], lengths) + np.arange(upto[-1])]
+        return EncodedTexts(ids, upto[np.searchsorted(starts, offsets)], starts, lengths)
+
+    def _whole_if_special(self, data: np.ndarray, offsets: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Leave texts that spell out a special token in one piece."""
+        raw = data.tobytes()
+        for token in self._special:
+            at = raw.find(token)
+            while at >= 0:
+                text = int(np.searchsorted(offsets, at, "right")) - 1
+                starts = starts[(starts <= offsets[text]) | (starts >= offsets[text + 1])]
+                at = raw.find(token, int(offsets[text + 1]))
+        return starts
+
+    def count(self, text: str) -> int:
+        """Number of tokens of one text."""
+        return int(self.encode(pa.array([text], pa.large_string())).bounds[-1])
 
 
 @lru_cache(maxsize=2)

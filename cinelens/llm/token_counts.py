@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cinelens.llm.encoding import piece_encoder, split_pieces
-from cinelens.llm.words import text_slices
+from cinelens.llm.encoding import piece_encoder
+from cinelens.llm.words import text_bytes, text_slices
 
 LEAF_PIECES = 32
 _TREE = "struct<ends: array<int>, sums: array<int>>"
@@ -60,12 +60,18 @@ def token_tree(text: Column | str, tokenizer_path: str) -> Column:
         encoder = piece_encoder(tokenizer_path)
         trees = []
         for rows in text_slices(pa.record_batch({"text": texts})):
-            for value in rows.column("text").to_pylist():
-                pieces = split_pieces(value)
-                starts = range(0, len(pieces), LEAF_PIECES)
-                ends = np.cumsum([len(p) for p in pieces])[[min(s + LEAF_PIECES, len(pieces)) - 1 for s in starts]]
-                counts = np.add.reduceat(encoder.count(pieces), starts)
-                trees.append({"ends": ends.tolist(), "sums": _sums(counts.tolist())})
+            data, offsets = text_bytes(rows.column("text"))
+            found = encoder.encode(rows.column("text"))
+            # Code points before each byte: all bytes but those that continue a character.
+            points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+            bounds = np.searchsorted(found.starts, offsets)
+            for start, stop, first, last in zip(bounds[:-1], bounds[1:], offsets[:-1], offsets[1:]):
+                leaves = np.arange(start, max(stop, start + 1), LEAF_PIECES)
+                ends = np.append(found.starts[leaves[1:]], last)
+                tokens = np.add.reduceat(found.lengths, leaves) if stop > start else np.zeros(1, int)
+                if stop > start:
+                    tokens[-1] = found.lengths[leaves[-1] : stop].sum()
+                trees.append({"ends": (points[ends] - points[first]).tolist(), "sums": _sums(tokens.tolist())})
         return pa.array(trees, _ARROW_TREE)
 
     return build(text)
@@ -83,7 +89,7 @@ def edit_tree(text: str, tree: dict, edits: list[dict], encoder) -> tuple[dict,
         region, base = "".join(leaves[first : last + 1]), starts[first]
         region = region[: edit["start"] - base] + edit["replacement"] + region[edit["end"] - base :]
         leaves[first : last + 1] = [region] + [""] * (last - first)
-        _set_leaf(sums, first, int(encoder.count(split_pieces(region)).sum()))
+        _set_leaf(sums, first, encoder.count(region))
         for leaf in range(first + 1, last + 1):
             _set_leaf(sums, leaf, 0)
         encoded += len(region)

@@ -42,7 +42,6 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(tokenizer_path)
-        end = np.array([end_id], encoder.dtype).tobytes()
         part = TaskContext.get().partitionId()
         name = f"part-{part:06d}-{uuid.uuid4().hex}"
         store, root = fs.FileSystem.from_uri(folder)
@@ -50,10 +49,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         for batch in batches:
             for rows in text_slices(batch):
                 files = files or [store.open_output_stream(f"{root}/{name}.{kind}") for kind in ("ids", "docs")]
-                encoded = [encoder.encode(text) + end for text in rows.column("text").to_pylist()]
-                files[0].write(b"".join(encoded))
+                encoded = encoder.encode(rows.column("text"))
+                files[0].write(np.insert(encoded.ids, encoded.bounds[1:], end_id).tobytes())
                 files[1].write(rows.column("doc_id").fill_null(NO_ID).to_numpy().astype("<i8").tobytes())
-                lengths += [len(ids) // encoder.dtype.itemsize for ids in encoded]
+                lengths += (np.diff(encoded.bounds) + 1).tolist()
         if files:
             for file in files:
                 file.close()

@@ -91,6 +91,11 @@ class Words:
         self.hashes = _hash(data, self.starts, self.lengths)
 
 
+def hash_ranges(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each range of bytes, as they are."""
+    return _hash(np.concatenate([data, np.zeros(8, np.uint8)]), starts, lengths)
+
+
 def _hash(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     eight = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))
     hashes = mix(lengths.astype(np.uint64) ^ (eight[starts] & _MASKS[np.minimum(lengths, 8)]) * np.uint64(0x9E3779B97F4A7C15))
