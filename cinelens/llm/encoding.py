@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from cinelens.llm.words import hash_ranges, text_bytes
 
 # Pieces that one worker remembers from one slice of text to the next.
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 700_000
 
 _BYTES = np.arange(256)
 _SPACE = np.isin(_BYTES, [9, 10, 11, 12, 13, 32])

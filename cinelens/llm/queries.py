@@ -118,7 +118,8 @@ def token_counts_after_redaction(spark: SparkSession, folder: str) -> DataFrame:
         .select("doc_id", "tree", "edits", token_counts.apply_edits("text", "tree", "edits", path).alias("edited"))
         .select(
             "doc_id", token_counts.total("tree").alias("n_tokens"), F.size("edits").cast("long").alias("n_edits"),
-            token_counts.total("edited.tree").alias("n_tokens_after"), F.col("edited.n_encoded").alias("n_chars_encoded"),
+            F.coalesce(token_counts.total("edited.tree"), token_counts.total("tree")).alias("n_tokens_after"),
+            F.coalesce("edited.n_encoded", F.lit(0)).cast("long").alias("n_chars_encoded"),
         )
     )
 

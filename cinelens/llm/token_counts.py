@@ -100,16 +100,17 @@ def apply_edits(text: Column | str, tree: Column | str, edits: Column | str, tok
     """Update trees after edits (``start``, ``end`` in code points of the old text, ``replacement``).
 
     Returns the new tree, the new text and the number of characters encoded
-    again. Without edits the tree is returned as it is, and the text may be NULL.
+    again; all NULL where there is nothing to edit.
     """
 
     @F.arrow_udf(f"struct<tree: {_TREE}, text: string, n_encoded: long>")
     def apply(texts: pa.Array, trees: pa.Array, changes: pa.Array) -> pa.Array:
         encoder = piece_encoder(tokenizer_path)
-        out = []
-        for value, old, some in zip(texts.to_pylist(), trees.to_pylist(), changes.to_pylist()):
-            new, edited, n = edit_tree(value or "", old, some, encoder) if some else (old, value, 0)
-            out.append({"tree": new, "text": edited, "n_encoded": n})
+        some = np.flatnonzero(changes.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+        out = [{"tree": None, "text": None, "n_encoded": None}] * len(texts)
+        for i in some.tolist():
+            tree, text, n = edit_tree(texts[i].as_py() or "", trees[i].as_py(), changes[i].as_py(), encoder)
+            out[i] = {"tree": tree, "text": text, "n_encoded": n}
         return pa.array(out, pa.struct([("tree", _ARROW_TREE), ("text", pa.string()), ("n_encoded", pa.int64())]))
 
     return apply(text, tree, edits)
