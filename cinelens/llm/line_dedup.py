@@ -122,7 +122,8 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     lines = F.split("text", "\n")
     stay = F.expr("filter(split(text, '\\n'), (x, i) -> not exists(runs, r -> i >= r.start and i < r.end))")
     return (
-        texts.join(stored(runs, "line-runs"), "doc_id", "left")
+        # The runs grow with the corpus: they are never sent whole to every task.
+        texts.join(stored(runs, "line-runs").hint("merge"), "doc_id", "left")
         .withColumn("stay", F.when(F.col("runs").isNotNull(), stay))
         .select("doc_id", F.size(lines).cast("long").alias("n_lines"),
                 F.coalesce(F.size(lines) - F.size("stay"), F.lit(0)).cast("long").alias("n_removed"),
