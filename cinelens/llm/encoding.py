@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from cinelens.llm.words import hash_ranges, text_bytes
 
 # Pieces that one worker remembers from one slice of text to the next.
-REMEMBERED_PIECES = 700_000
+REMEMBERED_PIECES = 500_000
 
 _BYTES = np.arange(256)
 _SPACE = np.isin(_BYTES, [9, 10, 11, 12, 13, 32])
@@ -92,9 +92,8 @@ class PieceEncoder:
         at = np.minimum(np.searchsorted(self._hashes, hashes), max(len(self._hashes) - 1, 0))
         known = self._hashes[at] == hashes if len(self._hashes) else np.zeros(len(hashes), bool)
         new = [data[a:b].tobytes().decode() for a, b in zip(starts[index[~known]], ends[index[~known]])]
-        found = [x.ids for x in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        pool = np.concatenate([self._pool, np.fromiter(chain.from_iterable(found), self.dtype, int(sizes.sum()))])
+        sizes, ids = self._encode_pieces(new)
+        pool = np.concatenate([self._pool, ids])
         first, size = np.zeros(len(hashes), np.int64), np.zeros(len(hashes), np.int64)
         if len(self._hashes):
             first[known], size[known] = self._first[at[known]], self._size[at[known]]
@@ -108,6 +107,15 @@ class PieceEncoder:
         ids = pool[np.repeat(first[inverse] - upto[:-1], lengths) + np.arange(upto[-1])]
         return EncodedTexts(ids, upto[np.searchsorted(starts, offsets)], starts, lengths)
 
+    def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The number of ids of each piece, and all ids; in steps, as encodings are large objects."""
+        sizes, ids = [], [np.zeros(0, self.dtype)]
+        for start in range(0, len(pieces), 2000):
+            found = [x.ids for x in self._tokenizer.encode_batch_fast(pieces[start : start + 2000], add_special_tokens=False)]
+            sizes += map(len, found)
+            ids.append(np.fromiter(chain.from_iterable(found), self.dtype))
+        return np.array(sizes, np.int64), np.concatenate(ids)
+
     def _whole_if_special(self, data: np.ndarray, offsets: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Leave texts that spell out a special token in one piece."""
         raw = data.tobytes()

@@ -94,7 +94,8 @@ def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
 
     Above any threshold the unlabelled hold at least their positives, so the
     least ratio of the two survival rates bounds the share from above, and
-    meets it where no negative passes.
+    meets it where no negative passes. Thresholds stop where a fifth of the
+    positives is left, so that the ratio is not one of a few documents.
     """
     thresholds = np.quantile(positive, np.linspace(0.02, 0.8, 40))
     above = lambda scores: 1 - np.searchsorted(np.sort(scores), thresholds) / len(scores)

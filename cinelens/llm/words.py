@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 # Text taken at once from a batch; bounds the memory of the arrays built for it.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _LONG_WORD = 256
 _BYTES = np.arange(256)
