@@ -30,29 +30,33 @@ _INDEX = ("doc_ids array<long>, bounds binary, terms binary, term_bounds binary,
           "hits binary, found_docs binary, found_items array<string>")
 
 
+def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in text_slices(batch):
+            words = Words(rows.column("text"), ALPHANUMERIC)
+            order = np.argsort(words.hashes, kind="stable")
+            terms, firsts = np.unique(words.hashes[order], return_index=True)
+            blob = lambda x, dtype: [np.ascontiguousarray(x, dtype).tobytes()]
+            yield pa.record_batch({
+                "doc_ids": pa.array([rows.column("doc_id").to_pylist()], pa.list_(pa.int64())),
+                "bounds": blob(words.bounds, "<i4"), "terms": blob(terms, "<u8"),
+                "term_bounds": blob(np.append(firsts, len(order)), "<i4"), "positions": blob(order, "<i4"),
+                "hits": blob(np.zeros((len(order) + 7) // 8), "u1"), "found_docs": [b""],
+                "found_items": pa.array([[]], pa.list_(pa.string())),
+            })
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+
+
 def build_index(docs: DataFrame) -> DataFrame:
     """Index the positions of every word of whole texts.
 
     Words are runs of letters, digits and non-ASCII characters with A-Z lower
     case. NULL texts have no words. The table can be written and searched again.
     """
-
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in text_slices(batch):
-                words = Words(rows.column("text"), ALPHANUMERIC)
-                order = np.argsort(words.hashes, kind="stable")
-                terms, firsts = np.unique(words.hashes[order], return_index=True)
-                blob = lambda x, dtype: [np.ascontiguousarray(x, dtype).tobytes()]
-                yield pa.record_batch({
-                    "doc_ids": pa.array([rows.column("doc_id").to_pylist()], pa.list_(pa.int64())),
-                    "bounds": blob(words.bounds, "<i4"), "terms": blob(terms, "<u8"),
-                    "term_bounds": blob(np.append(firsts, len(order)), "<i4"), "positions": blob(order, "<i4"),
-                    "hits": blob(np.zeros((len(order) + 7) // 8), "u1"), "found_docs": [b""],
-                    "found_items": pa.array([[]], pa.list_(pa.string())),
-                })
-
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(index, _INDEX)
+    return _texts(docs).mapInArrow(_index, _INDEX)
 
 
 @dataclass
@@ -130,13 +134,19 @@ def search(index: DataFrame, items: DataFrame, window: int = 10, slack: int = 0)
     words from its place beside the rarest one. Items are sent to the workers
     in blocks of bounded size, so the test set may be of any size.
     """
+    for searcher in _searchers(items, window, slack):
+        index = index.mapInArrow(searcher, _INDEX)
+    return index
+
+
+def _searchers(items: DataFrame, window: int, slack: int) -> Iterator:
+    """One search step per block of items."""
     sizes = items.select(F.sum(F.length("text"))).first()[0] or 0
     blocks = sizes // BLOCK_CHARS + 1
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         found = rows.select(F.col("item_id").cast("string"), "text").collect()
-        index = index.mapInArrow(_searcher(*passages_of([tuple(r) for r in found], window), slack), _INDEX)
-    return index
+        yield _searcher(*passages_of([tuple(r) for r in found], window), slack)
 
 
 def _searcher(groups: list[Passages], names: list[str | None], slack: int):
@@ -163,29 +173,39 @@ def _searcher(groups: list[Passages], names: list[str | None], slack: int):
     return run
 
 
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in batch.to_pylist():
+            bounds = np.frombuffer(row["bounds"], "<i4").astype(np.int64)
+            before = np.concatenate([[0], np.cumsum(np.unpackbits(np.frombuffer(row["hits"], np.uint8)), dtype=np.int64)])
+            items: list[set[str]] = [set() for _ in row["doc_ids"]]
+            for doc, item in zip(np.frombuffer(row["found_docs"], "<i4"), row["found_items"]):
+                items[doc].add(item or "")
+            yield pa.record_batch({
+                "doc_id": pa.array(row["doc_ids"], pa.int64()), "n_words": np.diff(bounds),
+                "n_hit": np.diff(before[bounds]), "items": pa.array([sorted(x) for x in items], pa.list_(pa.string())),
+            })
+
+
+_OVERLAP = "doc_id long, n_words long, n_hit long, items array<string>"
+
+
 def overlap_by_document(searched: DataFrame) -> DataFrame:
     """One row per document: its words, those that a passage covers, and the items matched.
 
     Returns ``doc_id``, ``n_words``, ``n_hit`` and ``items``, the sorted
     distinct item ids as strings. An item without an id appears as ''.
     """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                bounds = np.frombuffer(row["bounds"], "<i4").astype(np.int64)
-                before = np.concatenate([[0], np.cumsum(np.unpackbits(np.frombuffer(row["hits"], np.uint8)), dtype=np.int64)])
-                items: list[set[str]] = [set() for _ in row["doc_ids"]]
-                for doc, item in zip(np.frombuffer(row["found_docs"], "<i4"), row["found_items"]):
-                    items[doc].add(item or "")
-                yield pa.record_batch({
-                    "doc_id": pa.array(row["doc_ids"], pa.int64()), "n_words": np.diff(bounds),
-                    "n_hit": np.diff(before[bounds]), "items": pa.array([sorted(x) for x in items], pa.list_(pa.string())),
-                })
-
-    return searched.mapInArrow(count, "doc_id long, n_words long, n_hit long, items array<string>")
+    return searched.mapInArrow(_count, _OVERLAP)
 
 
 def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = 10, slack: int = 0) -> DataFrame:
-    """How much of each document repeats passages of the test items."""
-    return overlap_by_document(search(build_index(docs), items, window, slack))
+    """How much of each document repeats passages of the test items.
+
+    Builds, searches and drops each index segment in one go, unless the items
+    fill several blocks.
+    """
+    first, *more = _searchers(items, window, slack)
+    if more:
+        return overlap_by_document(search(build_index(docs), items, window, slack))
+    return _texts(docs).mapInArrow(lambda batches: _count(first(_index(batches))), _OVERLAP)
