@@ -12,7 +12,7 @@ from cinelens.llm.components import connected_components
 from cinelens.llm.exact_dedup import exact_groups
 from cinelens.llm.line_dedup import remove_repeated_runs
 from cinelens.llm.near_dedup import least_matches, near_duplicates
-from conftest import words
+from made_up import make_docs, odd_texts, words
 
 
 def near_copies(seed: int, n: int, size: int = 120) -> list[str]:

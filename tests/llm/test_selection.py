@@ -13,7 +13,7 @@ from cinelens.llm.page_text import extract_text
 from cinelens.llm.personal_data import KINDS, luhn, pattern_spans, personal_data, tagger
 from cinelens.llm.pii_examples import EXAMPLES
 from cinelens.llm.quality import quality_score, train_quality
-from conftest import words
+from made_up import make_docs, odd_texts, words
 from pyspark.sql import functions as F
 
 

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from cinelens.llm.encoding import PieceEncoder
 from cinelens.llm.token_counts import apply_edits, token_tree, total
 from cinelens.llm.token_files import read_manifest, token_ids, write_token_files
-from conftest import words
+from made_up import make_docs, odd_texts, words
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
