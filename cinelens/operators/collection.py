@@ -14,6 +14,8 @@ here gathers a film's messages into one task:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,33 +33,37 @@ def _version_key() -> Column:
     return F.struct(*[F.col(c) for c in VERSION_ORDER])
 
 
-def latest_versions(decoded: DataFrame) -> DataFrame:
+def _document(fields: Sequence[str]) -> Column:
+    return film_document() if tuple(fields) == tuple(FILM_FIELDS) else F.struct(*fields)
+
+
+def latest_versions(decoded: DataFrame, fields: Sequence[str] = FILM_FIELDS) -> DataFrame:
     """Per film id: its latest decoded record (document and coordinates).
 
     Records with a NULL id are ignored. Identical redelivered records tie
-    and are interchangeable. Columns: ``id``, ``doc`` (the 25 fields) and
+    and are interchangeable. Columns: ``id``, ``doc`` (``fields``) and
     the four coordinates.
     """
     latest = (
         decoded.where(F.col("id").isNotNull())
         .groupBy("id")
-        .agg(F.max_by(F.struct(film_document().alias("doc"), *COORDINATES), _version_key()).alias("m"))
+        .agg(F.max_by(F.struct(_document(fields).alias("doc"), *COORDINATES), _version_key()).alias("m"))
     )
     return latest.select("id", "m.doc", *[F.col(f"m.{c}").alias(c) for c in COORDINATES])
 
 
-def _applied(collection: DataFrame, decoded: DataFrame) -> DataFrame:
+def _applied(collection: DataFrame, decoded: DataFrame, fields: Sequence[str] = FILM_FIELDS) -> DataFrame:
     # The collection full-outer-joined with each film's latest message:
     # ``s.*`` the stored side, ``m.*`` the message side, ``take`` whether
     # the message replaces the stored row.
     has_coords = all(c in collection.columns for c in COORDINATES)
     stored = collection.select(
         "id",
-        film_document().alias("doc"),
+        _document(fields).alias("doc"),
         *[(F.col(c) if has_coords else F.lit(None).cast(t)).alias(c)
           for c, t in zip(COORDINATES, ("string", "int", "long", "timestamp"))],
     )
-    latest = latest_versions(decoded)
+    latest = latest_versions(decoded, fields)
     s, m = stored.alias("s"), latest.alias("m")
     joined = s.join(m, F.col("s.id") == F.col("m.id"), "full_outer")
     stored_key = F.struct(*[F.col(f"s.{c}") for c in VERSION_ORDER])
@@ -68,7 +74,7 @@ def _applied(collection: DataFrame, decoded: DataFrame) -> DataFrame:
     return joined.withColumn("take", take)
 
 
-def upsert_by_id(collection: DataFrame, decoded: DataFrame) -> DataFrame:
+def upsert_by_id(collection: DataFrame, decoded: DataFrame, fields: Sequence[str] = FILM_FIELDS) -> DataFrame:
     """Apply decoded messages to a collection keyed by film id; the latest message wins.
 
     ``collection`` holds one document per id (the 25 film fields and,
@@ -76,13 +82,14 @@ def upsert_by_id(collection: DataFrame, decoded: DataFrame) -> DataFrame:
     a message takes that message's document whole, plus its coordinates;
     a partial document leaves its missing fields NULL. When the stored
     row carries coordinates, a message older than them does not replace
-    it. Ids without messages keep their stored row. Output: 25 film
-    fields and 4 coordinates, one row per id.
+    it. Ids without messages keep their stored row. Output: the film
+    ``fields`` (fewer than all 25 are all that is read and shuffled) and 4
+    coordinates, one row per id.
     """
     take = F.col("take")
-    return _applied(collection, decoded).select(
+    return _applied(collection, decoded, fields).select(
         *[F.when(take, F.col(f"m.doc.{f}")).otherwise(F.col(f"s.doc.{f}")).alias(f)
-          for f in FILM_FIELDS],
+          for f in fields],
         *[F.when(take, F.col(f"m.{c}")).otherwise(F.col(f"s.{c}")).alias(c)
           for c in COORDINATES],
     )

@@ -10,7 +10,8 @@ field names. Decoding is strict about types and lenient about shape:
 * unknown fields are ignored and missing fields are NULL, so a partial
   document decodes;
 * a NULL or empty value, bytes that are not UTF-8, the literal ``null``,
-  malformed or truncated JSON, or a quoted number in a number field is
+  malformed or truncated JSON, text after the object, a quoted number in a
+  number field or anything but a string in a text field of the film itself is
   rejected whole.
 
 Decoding is ``from_json`` with a corrupt-record column, run inside the
@@ -21,15 +22,19 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import is_remote
 from pyspark.sql import types as T
 
 from cinelens.functions.derived import film_document
 from cinelens.schemas import COORDINATES, FILM_FIELDS, FILM_SCHEMA
 
 _CORRUPT = "_corrupt_record"
-_DECODE_SCHEMA = T.StructType(FILM_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType())])
-_DECODE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+_DECODE_SCHEMA = T.StructType([
+    T.StructField("documents", T.ArrayType(FILM_SCHEMA)), T.StructField(_CORRUPT, T.StringType()),
+])
+_DECODE_OPTIONS = {
+    "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
+    "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+}
 
 DEFAULT_COLLECTION = "films"
 OBJECT_ID, PROVIDED = "object_id", "provided"
@@ -46,22 +51,11 @@ def encode_films(films: DataFrame) -> DataFrame:
     return films.select("id", encode_film_value().alias("value"))
 
 
-def spread_for_parsing(messages: DataFrame) -> DataFrame:
-    """Spread a batch of messages over all cores when it arrives in fewer partitions.
-
-    JSON parsing is the costly step of decoding. A source can arrive in
-    fewer partitions than the session has cores (a file written as one
-    row group, a topic with one partition); a round-robin repartition
-    then lets every core parse. Inputs already split at least that finely
-    (the normal case on a cluster), streams, and Spark Connect sessions
-    (which expose no partition count) are left as they are.
-    """
-    if messages.isStreaming or is_remote():
-        return messages
-    cores = messages.sparkSession.sparkContext.defaultParallelism
-    if messages.rdd.getNumPartitions() < cores:
-        return messages.repartition(cores)
-    return messages
+# A text field followed by anything but a string or null; the JSON reader would
+# take it as text. A key inside a string value has escaped quotes and never matches.
+# Names of nested text fields are left out: unknown fields of a film share some.
+_TEXT_FIELDS = "|".join(f.name for f in FILM_SCHEMA if isinstance(f.dataType, T.StringType))
+_OTHER_IN_TEXT_FIELD = rf'"({_TEXT_FIELDS})"\s*:\s*[^"n\s]'
 
 
 def mark_decoded(messages: DataFrame) -> DataFrame:
@@ -72,20 +66,28 @@ def mark_decoded(messages: DataFrame) -> DataFrame:
     """
     if "_decoded" in messages.columns:
         return messages
-    messages = spread_for_parsing(messages)
     text = F.col("value").cast("string")
-    parsed = F.from_json(text, _DECODE_SCHEMA, _DECODE_OPTIONS)
+    # Inside an array the value has to end where its object does.
+    wrapped = F.concat(F.lit('{"documents":['), text, F.lit("]}"))
+    parsed = F.from_json(wrapped, _DECODE_SCHEMA, _DECODE_OPTIONS)
     # The one-element explode keeps the optimizer from copying the parse into
     # every later filter and projection, so each payload is parsed once.
-    with_doc = messages.select("*", F.explode(F.array(parsed)).alias("_doc"))
+    with_doc = messages.select("*", F.explode(F.array(parsed)).alias("_parsed"))
     ok = (
         F.col("value").isNotNull()
         & (F.length(text) > 0)
         & F.is_valid_utf8(text)
-        & F.col("_doc").isNotNull()
-        & F.col(f"_doc.{_CORRUPT}").isNull()
+        & F.col(f"_parsed.{_CORRUPT}").isNull()
+        & (F.size("_parsed.documents") == 1)
+        & F.get("_parsed.documents", F.lit(0)).isNotNull()
+        # A value could close the array itself and open another.
+        & (F.size(F.json_object_keys(wrapped)) == 1)
+        & ~F.rlike(text, F.lit(_OTHER_IN_TEXT_FIELD))
+    )
+    return (
+        with_doc.withColumn("_decoded", F.coalesce(ok, F.lit(False)))
+        .withColumn("_doc", F.get("_parsed.documents", F.lit(0))).drop("_parsed")
     )
-    return with_doc.withColumn("_decoded", ok)
 
 
 def decode_films(messages: DataFrame) -> DataFrame:
@@ -138,8 +140,9 @@ def decode_quality_by_topic(messages: DataFrame) -> DataFrame:
 def json_objects(messages: DataFrame) -> DataFrame:
     """The values that are one complete JSON object, as text (for schema inference)."""
     text = F.col("value").cast("string")
+    # Outside of strings, which escape it, a line break is mere white space.
     return messages.where(F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull()).select(
-        text.alias("value"))
+        F.translate(text, "\r\n", "  ").alias("value"))
 
 
 def _routed(decoded: DataFrame, routes: DataFrame) -> DataFrame:

@@ -62,8 +62,8 @@ _SCALAR_KEYS = {
     RATING: _key_sql(RATING, num="_rating"),
 }
 _ELEMENT_KEYS = {
-    GENRE: f"coalesce(transform(genres, e -> {_key_sql(GENRE, text='e.name')}), {_EMPTY_KEYS})",
-    COUNTRY: f"coalesce(transform(production_countries, e -> {_key_sql(COUNTRY, text='e.name')}), {_EMPTY_KEYS})",
+    GENRE: f"coalesce(transform(genres.name, n -> {_key_sql(GENRE, text='n')}), {_EMPTY_KEYS})",
+    COUNTRY: f"coalesce(transform(production_countries.name, n -> {_key_sql(COUNTRY, text='n')}), {_EMPTY_KEYS})",
 }
 DIMENSIONS = (LANGUAGE, DECADE, GENRE, LANGUAGE_COUNT, COUNTRY, RATING)
 

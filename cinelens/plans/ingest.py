@@ -7,6 +7,7 @@ from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, St
 
 from cinelens.operators import listing as L
 from cinelens.operators import messages as M
+from cinelens.schemas import ROUTED_SCHEMA
 from cinelens.session import run_folder
 from cinelens.sources.inferred import read_films_inferred as read_inferred
 from cinelens.sources.sinks import publish_films, write_table
@@ -79,7 +80,7 @@ def route_by_topic(spark: SparkSession, folder: str, output: str | None = None)
     decoded = M.decode_films(read_messages(spark, folder))
     routes = read_topic_routes(spark, folder)
     write_table(M.land_routed(decoded, routes), output, partition_by=("collection",))
-    landed = spark.read.parquet(output)
+    landed = spark.read.schema(ROUTED_SCHEMA).parquet(output)
     return landed.select("collection", "topic", "partition", "offset", "id")
 
 

@@ -15,7 +15,7 @@ from cinelens.operators import charts as C
 from cinelens.operators import collection as K
 from cinelens.operators import messages as M
 from cinelens.operators import reports as R
-from cinelens.schemas import CHART_FIELDS, CHART_SCHEMA
+from cinelens.schemas import CHART_FIELDS, CHART_SCHEMA, FILM_FIELDS
 from cinelens.session import run_folder
 from cinelens.sources.sinks import write_reports
 from cinelens.sources.tables import read_films, read_messages
@@ -26,11 +26,15 @@ def films(spark: SparkSession, folder: str) -> DataFrame:
     return read_films(spark, folder)
 
 
-def current_films(spark: SparkSession, folder: str) -> DataFrame:
-    """The current collection: snapshot plus decoded messages, latest document per id."""
+def current_films(spark: SparkSession, folder: str, *fields: str) -> DataFrame:
+    """The current collection: snapshot plus decoded messages, latest document per id.
+
+    With ``fields``, only those and the status every report filters by are
+    read from the snapshot and carried through the upsert.
+    """
     snapshot = read_films(spark, folder, "film_snapshot")
     decoded = M.decode_films(read_messages(spark, folder))
-    return K.upsert_by_id(snapshot, decoded)
+    return K.upsert_by_id(snapshot, decoded, ("status", *fields) if fields else FILM_FIELDS)
 
 
 def released_films(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,47 +144,47 @@ def chart_rating_payback(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_language_stats(spark: SparkSession, folder: str) -> DataFrame:
     """language_stats over the current collection (latest document per film)."""
-    return R.language_stats(current_films(spark, folder))
+    return R.language_stats(current_films(spark, folder, "original_language", "vote_average"))
 
 
 def latest_decade_stats(spark: SparkSession, folder: str) -> DataFrame:
     """decade_stats over the current collection (latest document per film)."""
-    return R.decade_stats(current_films(spark, folder))
+    return R.decade_stats(current_films(spark, folder, "release_date", "vote_average"))
 
 
 def latest_genre_counts(spark: SparkSession, folder: str) -> DataFrame:
     """genre_counts over the current collection (latest document per film)."""
-    return R.genre_counts(current_films(spark, folder))
+    return R.genre_counts(current_films(spark, folder, "genres", "popularity"))
 
 
 def latest_genre_popularity(spark: SparkSession, folder: str) -> DataFrame:
     """genre_popularity over the current collection (latest document per film)."""
-    return R.genre_popularity(current_films(spark, folder))
+    return R.genre_popularity(current_films(spark, folder, "genres", "popularity"))
 
 
 def latest_budget_by_language_count(spark: SparkSession, folder: str) -> DataFrame:
     """budget_by_language_count over the current collection (latest document per film)."""
-    return R.budget_by_language_count(current_films(spark, folder))
+    return R.budget_by_language_count(current_films(spark, folder, "spoken_languages", "budget"))
 
 
 def latest_top_countries(spark: SparkSession, folder: str) -> DataFrame:
     """top_countries over the current collection (latest document per film)."""
-    return R.top_countries(current_films(spark, folder))
+    return R.top_countries(current_films(spark, folder, "production_countries", "vote_average"))
 
 
 def latest_popularity_by_rating(spark: SparkSession, folder: str) -> DataFrame:
     """popularity_by_rating over the current collection (latest document per film)."""
-    return R.popularity_by_rating(current_films(spark, folder))
+    return R.popularity_by_rating(current_films(spark, folder, "vote_average", "popularity"))
 
 
 def latest_popularity_per_film_by_rating(spark: SparkSession, folder: str) -> DataFrame:
     """popularity_per_film_by_rating over the current collection (latest document per film)."""
-    return R.popularity_per_film_by_rating(current_films(spark, folder))
+    return R.popularity_per_film_by_rating(current_films(spark, folder, "vote_average", "popularity"))
 
 
 def latest_payback_by_rating(spark: SparkSession, folder: str) -> DataFrame:
     """payback_by_rating over the current collection (latest document per film)."""
-    return R.payback_by_rating(current_films(spark, folder))
+    return R.payback_by_rating(current_films(spark, folder, "vote_average", "budget", "revenue"))
 
 
 def latest_chart_series(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

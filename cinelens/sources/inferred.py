@@ -74,6 +74,8 @@ def read_films_inferred(spark: SparkSession, path: str, options: dict[str, str]
     """
     raw = (
         spark.read.options(**(options or {}))
+        # Values keep their text until each is converted on its own.
+        .option("primitivesAsString", "true")
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
         .json(path)

@@ -125,6 +125,12 @@ def read_versioned(
     return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/version={version}")
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, such as a table of several part files."""
+    _, hpath, fs = _hadoop_fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the cluster's file system."""
     _, hpath, fs = _hadoop_fs(spark, path)
@@ -135,7 +141,7 @@ def read_table_or_empty(spark: SparkSession, path: str, schema: StructType) -> D
     """The table at ``path`` restricted to ``schema``'s columns, or an empty frame if none was written."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).select(*schema.fieldNames())
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def publish_films(

@@ -16,16 +16,25 @@ from pyspark.sql.streaming import StreamingQuery
 from cinelens.operators import messages as M
 from cinelens.schemas import DECODED_SCHEMA, ROUTED_SCHEMA
 from cinelens.session import run_folder
-from cinelens.sources.sinks import append_batch, read_table_or_empty
+from cinelens.sources.sinks import append_batch, is_folder, read_table_or_empty
 from cinelens.sources.streams import subscribe_films
 from cinelens.sources.tables import read_topic_routes
 from cinelens.streaming.runner import RUN_TO_END, message_columns, run_stream
 
 MESSAGES = "film_messages"
+FILES_PER_BATCH = 1000
 
 
 def messages_of(spark: SparkSession, folder: str, table: str = MESSAGES, **kw) -> DataFrame:
-    """The message table ``<folder>/<table>.parquet`` opened as a file stream."""
+    """The message table ``<folder>/<table>.parquet`` opened as a file stream.
+
+    The table is one file or a folder of part files. A micro-batch takes in at
+    most ``FILES_PER_BATCH`` files unless told otherwise.
+    """
+    kw.setdefault("max_files_per_trigger", FILES_PER_BATCH)
+    path = f"{folder.rstrip('/')}/{table}.parquet"
+    if is_folder(spark, path):
+        return message_columns(subscribe_films(spark, path, **kw))
     return message_columns(subscribe_films(spark, folder, file_glob=f"{table}.parquet", **kw))
 
 
@@ -44,14 +53,16 @@ def start_landing(
 
     def land(batch: DataFrame, batch_id: int) -> None:
         marked = M.mark_decoded(batch).persist()
-        decoded = M.decode_films(marked)
-        if routes is None:
-            append_batch(decoded, f"{output}/films", batch_id)
-        else:
-            routed = M.land_routed(decoded, routes)
-            append_batch(routed, f"{output}/collections", batch_id, partition_by=("collection",))
-        append_batch(M.film_rejects(marked), f"{output}/rejects", batch_id)
-        marked.unpersist()
+        try:
+            decoded = M.decode_films(marked)
+            if routes is None:
+                append_batch(decoded, f"{output}/films", batch_id)
+            else:
+                routed = M.land_routed(decoded, routes)
+                append_batch(routed, f"{output}/collections", batch_id, partition_by=("collection",))
+            append_batch(M.film_rejects(marked), f"{output}/rejects", batch_id)
+        finally:
+            marked.unpersist()
 
     return run_stream(stream, land, f"{output}/_checkpoint", trigger=trigger)
 

@@ -25,7 +25,7 @@ from cinelens.operators import messages as M
 from cinelens.operators import statistics as S
 from cinelens.schemas import CHART_FIELDS, CHART_SCHEMA
 from cinelens.session import run_folder
-from cinelens.sources.sinks import latest_version, write_version
+from cinelens.sources.sinks import drop_version, latest_version, write_version
 from cinelens.sources.tables import read_films
 from cinelens.streaming.landing import messages_of
 from cinelens.streaming.runner import RUN_TO_END, run_stream
@@ -69,14 +69,25 @@ def start_live_reports(
                                              if d in {S.REPORT_DIMENSIONS[r] for r in reports})
     stats = live_statistics(M.decode_films(stream), dims)
 
+    written: list[int] = []
+
     def publish(batch_stats: DataFrame, batch_id: int) -> None:
         batch_stats = batch_stats.persist()
-        for name in reports:
-            write_version(_ordered(S.report_from_statistics(batch_stats, name)), f"{output}/{name}", batch_id)
-        if charts:
-            write_version(C.charts_from_statistics(batch_stats), f"{output}/chart_series", batch_id,
-                          partition_by=("chart",))
-        batch_stats.unpersist()
+        try:
+            for name in reports:
+                write_version(_ordered(S.report_from_statistics(batch_stats, name)), f"{output}/{name}", batch_id)
+            if charts:
+                write_version(C.charts_from_statistics(batch_stats), f"{output}/chart_series", batch_id,
+                              partition_by=("chart",))
+        finally:
+            batch_stats.unpersist()
+        # Of the versions this run wrote, a reader may still hold the last but one.
+        if batch_id not in written:
+            written.append(batch_id)
+        while len(written) > 2:
+            superseded = written.pop(0)
+            for name in (*reports, *(["chart_series"] if charts else [])):
+                drop_version(batch_stats.sparkSession, f"{output}/{name}", superseded)
 
     return run_stream(stats, publish, f"{output}/_checkpoint", output_mode="complete", trigger=trigger)
 

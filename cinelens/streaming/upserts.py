@@ -79,12 +79,14 @@ def start_upserts(
     def apply(batch: DataFrame, batch_id: int) -> None:
         stored = stored_collection(spark, collection_path, base, below=batch_id)
         marked = M.mark_decoded(batch).persist()
-        decoded = M.decode_films(marked)
-        if events:
-            append_batch(K.change_events(stored, decoded), f"{output}/events", batch_id)
-        write_version(K.upsert_by_id(stored, decoded), collection_path, batch_id)
-        append_batch(M.film_rejects(marked), f"{output}/rejects", batch_id)
-        marked.unpersist()
+        try:
+            decoded = M.decode_films(marked)
+            if events:
+                append_batch(K.change_events(stored, decoded), f"{output}/events", batch_id)
+            write_version(K.upsert_by_id(stored, decoded), collection_path, batch_id)
+            append_batch(M.film_rejects(marked), f"{output}/rejects", batch_id)
+        finally:
+            marked.unpersist()
         if after_batch is not None:
             after_batch(read_versioned(spark, collection_path, DECODED_SCHEMA, batch_id), batch_id)
         if batch_id not in written:

@@ -48,12 +48,16 @@ def _typed(value, dtype):
     return value
 
 
+def _no_number(name: str):
+    raise ValueError(f"{name} is no JSON number")
+
+
 def decode(value: bytes | None, schema: T.StructType):
     """The typed document tuple of a message value, or None when it does not decode."""
     if not value:
         return None
     try:
-        obj = json.loads(bytes(value).decode("utf-8"))
+        obj = json.loads(bytes(value).decode("utf-8"), parse_constant=_no_number)
     except (UnicodeDecodeError, ValueError):
         return None
     if not isinstance(obj, dict) or not _fits(obj, schema):
