@@ -177,7 +177,8 @@ def _bucket_members(sketches: DataFrame) -> DataFrame:
     """One row per text class and bucket it shares with another; more for split buckets."""
     rows = sketches.select("doc_id", "n_shingles", "file", "row", "start", F.posexplode("bands").alias("band", "key"))
     counts = rows.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    rows = rows.join(stored(counts, "near-buckets"), "key")
+    # Shared buckets grow with the corpus: they are never sent whole to every task.
+    rows = rows.join(stored(counts, "near-buckets").hint("merge"), "key")
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     return (
         rows.withColumn("blocks", blocks).withColumn("split", F.col("blocks") > 1)
@@ -237,6 +238,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75, miss: float = 1e-4) -> D
     )
     members = _bucket_members(sketches.join(classes, [*same, "doc_id"]))
     groups = connected_components(similar_links(members, folder, percent, miss))
+    # The links are stored by now, and nothing else reads the sets written above.
+    store, path = fs.FileSystem.from_uri(folder)
+    store.delete_dir(path)
     named = classes.join(groups, F.col("doc_id") == F.col("node"), "left").select(
         *same, F.coalesce("component", "doc_id").alias("component")
     )
