@@ -155,10 +155,45 @@ def change_events(collection: DataFrame, decoded: DataFrame, slice_width: str =
     document and version are joined at that summary level too, so no
     per-record join with the collection is needed.
     """
+    walked = _walk(collection, decoded.withColumn("fresh", F.lit(True)), slice_width)
+    return walked.where(F.col("op").isNotNull()).drop("fresh", "after_fresh")
+
+
+def late_films(collection: DataFrame, decoded: DataFrame) -> DataFrame:
+    """Ids of the films for which ``decoded`` holds a record older than their stored version."""
+    first = (decoded.where(F.col("id").isNotNull()).groupBy("id")
+             .agg(F.min(_version_key()).alias("first_version")))
+    stored = collection.where(F.col("timestamp").isNotNull()).select("id", _version_key().alias("stored_version"))
+    return first.join(stored, "id").where("first_version < stored_version").select("id")
+
+
+def revised_events(base: DataFrame, known: DataFrame, decoded: DataFrame,
+                   slice_width: str = DEFAULT_SLICE) -> DataFrame:
+    """What records that arrive after newer ones of their film change in its events.
+
+    ``base`` is the collection before any record, ``known`` the records applied
+    so far and ``decoded`` the new ones. An event depends only on a record and the
+    one before it, so a new record settles its own event and that of the next
+    record. A known record that no longer changes its film's document comes
+    back with a NULL ``op``, which withdraws its event.
+    """
+    records = known.withColumn("fresh", F.lit(False)).unionByName(decoded.withColumn("fresh", F.lit(True)))
+    # A redelivered record is known already.
+    once = records.where(F.col("id").isNotNull()).groupBy("id", *COORDINATES).agg(
+        F.min("fresh").alias("fresh"), F.first(film_document()).alias("doc")
+    ).select("doc.*", *COORDINATES, "fresh")
+    walked = _walk(base, once, slice_width)
+    changed = (F.col("fresh") & F.col("op").isNotNull()) | (~F.col("fresh") & F.col("after_fresh"))
+    return walked.where(changed).drop("fresh", "after_fresh")
+
+
+def _walk(collection: DataFrame, decoded: DataFrame, slice_width: str) -> DataFrame:
+    # Every record newer than its film's stored version, with the operation it
+    # causes (NULL for none) and whether the record before it is ``fresh``.
     version = _version_key()
     recs = (
         decoded.where(F.col("id").isNotNull())
-        .select(film_document().alias("doc"), *COORDINATES, "id")
+        .select(film_document().alias("doc"), *COORDINATES, "id", "fresh")
         .withColumn("slice", F.window("timestamp", slice_width).getField("start"))
     )
     in_slice = Window.partitionBy("id", "slice").orderBy(*[F.col(c) for c in VERSION_ORDER])
@@ -166,6 +201,7 @@ def change_events(collection: DataFrame, decoded: DataFrame, slice_width: str =
         recs.withColumn("version", version)
         .withColumn("prev_doc", F.lag("doc").over(in_slice))
         .withColumn("prev_version", F.lag("version").over(in_slice))
+        .withColumn("prev_fresh", F.lag("fresh").over(in_slice))
         .withColumn("last_in_slice", F.lead("version").over(in_slice).isNull())
     )
 
@@ -182,11 +218,13 @@ def change_events(collection: DataFrame, decoded: DataFrame, slice_width: str =
     by_slice = Window.partitionBy("id").orderBy("slice")
     boundary = (
         recs.where("last_in_slice")
-        .select("id", "slice", F.col("doc").alias("last_doc"), F.col("version").alias("last_version"))
+        .select("id", "slice", F.col("doc").alias("last_doc"), F.col("version").alias("last_version"),
+                F.col("fresh").alias("last_fresh"))
         .withColumn("before_doc", F.lag("last_doc").over(by_slice))
         .withColumn("before_version", F.lag("last_version").over(by_slice))
+        .withColumn("before_fresh", F.lag("last_fresh").over(by_slice))
         .join(stored, F.col("id") == F.col("stored_id"), "left")
-        .select("id", "slice", "before_doc", "before_version", "stored_doc", "stored_version")
+        .select("id", "slice", "before_doc", "before_version", "before_fresh", "stored_doc", "stored_version")
     )
     walked = recs.join(boundary, ["id", "slice"], "left")
 
@@ -200,8 +238,9 @@ def change_events(collection: DataFrame, decoded: DataFrame, slice_width: str =
     op = (F.when(prev.isNull(), F.lit(INSERT))
           .when(~F.col("doc").eqNullSafe(prev), F.lit(UPDATE)))
     return walked.where(kept(F.col("version"))).select(
-        op.alias("op"), *COORDINATES, *[F.col(f"doc.{f}").alias(f) for f in FILM_FIELDS]
-    ).where(F.col("op").isNotNull())
+        op.alias("op"), *COORDINATES, *[F.col(f"doc.{f}").alias(f) for f in FILM_FIELDS],
+        "fresh", F.coalesce("prev_fresh", "before_fresh", F.lit(False)).alias("after_fresh"),
+    )
 
 
 def recrawl_duplicates(films: DataFrame) -> DataFrame:

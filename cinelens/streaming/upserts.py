@@ -20,6 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BooleanType, LongType, StructType
 
 from cinelens.operators import collection as K
 from cinelens.operators import messages as M
@@ -52,6 +53,41 @@ def stored_collection(spark: SparkSession, path: str, base: DataFrame, below: in
     return current if current is not None else base
 
 
+def append_events(stored: DataFrame, base: DataFrame, decoded: DataFrame, output: str, batch_id: int) -> None:
+    """Append one micro-batch's change events, and corrections where records arrived late.
+
+    Films whose new records all follow their stored version are walked from
+    there. For the others the earlier records are read again, and whatever the
+    late ones change is written as rows that replace the events of before.
+    """
+    spark = decoded.sparkSession
+    late = K.late_films(stored, decoded).persist()
+    try:
+        events = K.change_events(stored, decoded.join(late, "id", "left_anti")).withColumn("revises", F.lit(False))
+        if not late.isEmpty():
+            records = read_table_or_empty(spark, f"{output}/records", StructType([*DECODED_SCHEMA.fields]).add("batch_id", LongType()))
+            known = records.where(F.col("batch_id") < batch_id).drop("batch_id").join(late, "id", "left_semi")
+            revised = K.revised_events(base, known, decoded.join(late, "id", "left_semi"))
+            events = events.unionByName(revised.withColumn("revises", F.lit(True)))
+        append_batch(events, f"{output}/events", batch_id)
+    finally:
+        late.unpersist()
+    append_batch(decoded, f"{output}/records", batch_id)
+
+
+def read_events(spark: SparkSession, path: str) -> DataFrame:
+    """The change events under ``path``, each as its last correction left it."""
+    schema = StructType([*EVENT_SCHEMA.fields]).add("revises", BooleanType()).add("batch_id", LongType())
+    events = read_table_or_empty(spark, path, schema)
+    record = ["topic", "partition", "offset"]
+    revised = events.where("revises").groupBy(*record).agg(F.max("batch_id").alias("revised_in"))
+    return (
+        events.join(revised, record, "left")
+        .where("op is not null and (revised_in is null or batch_id >= revised_in)")
+        .select(*EVENT_SCHEMA.fieldNames())
+    )
+
+
 def start_upserts(
     spark: SparkSession,
     stream: DataFrame,
@@ -66,7 +102,8 @@ def start_upserts(
 
     Each micro-batch writes a new collection version; undecodable records
     go to ``<output>/rejects``. With ``events=True`` every applied record
-    that changes its film's document is appended to ``<output>/events``.
+    that changes its film's document is appended to ``<output>/events``
+    (see ``read_events``), and all applied records to ``<output>/records``.
     ``after_batch``, if given, is called with each new collection version
     and the batch id. Of the versions this run writes, the newest
     ``keep_versions`` are kept and older ones deleted once superseded;
@@ -82,7 +119,7 @@ def start_upserts(
         try:
             decoded = M.decode_films(marked)
             if events:
-                append_batch(K.change_events(stored, decoded), f"{output}/events", batch_id)
+                append_events(stored, base, decoded, output, batch_id)
             write_version(K.upsert_by_id(stored, decoded), collection_path, batch_id)
             append_batch(M.film_rejects(marked), f"{output}/rejects", batch_id)
         finally:
@@ -112,10 +149,11 @@ def stream_change_events(spark: SparkSession, folder: str, output: str | None =
     """One change event per applied message that changes a film's document; returns the event table.
 
     Runs the streaming upsert and, per micro-batch, walks each film's new
-    records in version order from its stored document.
+    records in version order from its stored document. Where micro-batches
+    are cut, and in which order records arrive, makes no difference.
     """
     output = output or run_folder(spark, "stream_change_events")
     snapshot = read_films(spark, folder, SNAPSHOT)
     start_upserts(spark, stream if stream is not None else messages_of(spark, folder), snapshot, output,
                   events=True, trigger=RUN_TO_END)
-    return read_table_or_empty(spark, f"{output}/events", EVENT_SCHEMA)
+    return read_events(spark, f"{output}/events")

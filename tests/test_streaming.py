@@ -97,11 +97,18 @@ def test_stream_change_events_end_on_the_upserted_document(spark, odd, scratch):
     assert docs.count() == 0
 
 
-def test_stream_change_events_single_batch_equals_walk(spark, odd, scratch):
+@pytest.mark.parametrize("parts", [1, 3, 7])
+def test_stream_change_events_equal_walk_however_batches_are_cut(spark, odd, scratch, parts):
     from cinelens.operators import collection as K
     from cinelens.sources.tables import read_films
 
-    events = upserts.stream_change_events(spark, odd, output=scratch)
+    source = _split_messages(odd, parts)
+    staged = tempfile.mkdtemp(prefix="cinelens-stage-")
+    # The job stops before the last file and is started again.
+    for names in (sorted(os.listdir(source))[:-1], sorted(os.listdir(source))[-1:]):
+        for name in names:
+            os.link(f"{source}/{name}", f"{staged}/{name}")
+        events = upserts.stream_change_events(spark, odd, output=scratch, stream=_stream(spark, staged))
     walk = K.change_events(read_films(spark, odd, "film_snapshot"), M.decode_films(read_messages(spark, odd)))
     assert _same(events, walk.select(*events.columns))
 
