@@ -13,6 +13,10 @@ Jobs:
 is where the job writes. Streaming jobs run until stopped when given
 ``--every`` (a trigger interval such as ``"1 minute"``), and otherwise
 process what is available and stop.
+
+``--format`` and ``--option KEY=VALUE`` name another source than the folder's
+Parquet tables: the collection that ``analyse`` reads, the topic that the
+streaming jobs subscribe to, or the topic that ``collect`` publishes to.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from cinelens.plans.analysis import analyse_films
-from cinelens.plans.ingest import collect_films
+from cinelens.plans.ingest import collect_films, publish_listed_films
 from cinelens.sources.tables import read_films, read_topic_routes
 from cinelens.streaming.landing import messages_of, start_landing
 from cinelens.streaming.live import start_live_reports
@@ -38,18 +42,24 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--routed", action="store_true", help="land each topic in its routed collection")
     parser.add_argument("--events", action="store_true", help="also write the collection's change events")
     parser.add_argument("--every", help="keep a streaming job running with this trigger interval")
+    parser.add_argument("--format", default="parquet", help="format of the collection or topic, e.g. json or kafka")
+    parser.add_argument("--option", action="append", default=[], metavar="KEY=VALUE", help="an option of that format")
     args = parser.parse_args(argv)
+    source = {"fmt": args.format, "options": dict(option.split("=", 1) for option in args.option)}
 
     spark = SparkSession.builder.appName(f"cinelens-{args.job}").getOrCreate()
     if args.job == "analyse":
-        analyse_films(spark, args.tables, args.output)
+        analyse_films(spark, args.tables, args.output, **source)
         return
     if args.job == "collect":
-        collect_films(spark, args.tables, args.output)
+        if args.format == "kafka":
+            publish_listed_films(spark, args.tables, **source)
+        else:
+            collect_films(spark, args.tables, args.output)
         return
 
     trigger = {"processingTime": args.every} if args.every else RUN_TO_END
-    stream = messages_of(spark, args.tables)
+    stream = messages_of(spark, args.tables, **source)
     if args.job == "land":
         routes = read_topic_routes(spark, args.tables) if args.routed else None
         query = start_landing(stream, args.output, routes=routes, trigger=trigger)

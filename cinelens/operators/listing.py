@@ -151,3 +151,47 @@ def crawl_rank_stability(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFr
         F.max("shift").alias("max_rank_shift"),
         F.avg("shift").alias("avg_rank_shift"),
     ).orderBy("crawl_id")
+
+
+def ranking_history(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Per crawl and film it lists: its rank, its rank in the crawl before, its best rank and crawls so far.
+
+    A film listed more than once in a crawl has its smallest rank there. Crawls
+    follow each other by their earliest fetch, failed ones included, so a film
+    has no previous rank after a crawl whose pages all failed. A film adds one
+    row per crawl to its window, however often it is listed.
+    """
+    in_time = Window.orderBy("started_at", "crawl_id")
+    crawls = pages.groupBy("crawl_id").agg(F.min("fetched_at").alias("started_at")).select(
+        "crawl_id", F.row_number().over(in_time).alias("crawl"))
+    ranks = listing_entries(pages).where(F.col("id").isNotNull()).groupBy("crawl_id", "id").agg(
+        F.min((F.col("page") - 1) * F.lit(page_size) + F.col("position")).cast("int").alias("rank"))
+    by_film = Window.partitionBy("id").orderBy("crawl")
+    so_far = by_film.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    just_before = F.lag("crawl").over(by_film) == F.col("crawl") - 1
+    return ranks.join(crawls, "crawl_id").select(
+        "crawl_id", "id", "rank",
+        F.when(just_before, F.lag("rank").over(by_film)).alias("previous_rank"),
+        F.min("rank").over(so_far).alias("best_rank"),
+        F.count(F.lit(1)).over(so_far).alias("n_crawls"),
+    )
+
+
+def resume_crawl(pages: DataFrame, films: DataFrame, n_pages: int = MAX_PAGES) -> DataFrame:
+    """What is left to fetch of every crawl: listing pages and documents of listed films.
+
+    A ``page`` row names a page from 1 to ``n_pages`` that was never stored or
+    whose fetch failed; a ``film`` row a listed film without a stored document,
+    with the first page that lists it.
+    """
+    listed = pages.where(F.col("page").between(1, n_pages))
+    due = pages.select("crawl_id").distinct().withColumn("page", F.explode(F.sequence(F.lit(1), F.lit(n_pages))))
+    fetched = listed.where(F.col("results").isNotNull()).select("crawl_id", "page")
+    to_fetch = due.join(fetched, ["crawl_id", "page"], "left_anti").select(
+        "crawl_id", F.lit("page").alias("kind"), "page", F.lit(None).cast("long").alias("id"))
+    # A film listed often is one row before it meets the stored documents.
+    first_listed = listing_entries(listed).where(F.col("id").isNotNull()).groupBy("crawl_id", "id").agg(
+        F.min("page").alias("page"))
+    without_document = first_listed.join(films.select("id").distinct(), "id", "left_anti").select(
+        "crawl_id", F.lit("film").alias("kind"), "page", "id")
+    return to_fetch.unionByName(without_document)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinelens.operators import collection as K
 from cinelens.operators import messages as M
+from cinelens.operators.revenue import estimate_revenue as estimated_revenue
 from cinelens.sources.tables import read_films, read_messages
 
 
@@ -56,3 +57,8 @@ def pending_films(spark: SparkSession, folder: str) -> DataFrame:
     """Films sent in messages that have no landed or stored document yet."""
     return K.pending_films(M.decode_films(read_messages(spark, folder)), read_films(spark, folder),
                            read_films(spark, folder, "film_snapshot"))
+
+
+def estimate_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """What each budgeted film of the stored snapshot is estimated to earn."""
+    return estimated_revenue(read_films(spark, folder, "film_snapshot"))

@@ -10,7 +10,7 @@ from cinelens.operators import messages as M
 from cinelens.schemas import ROUTED_SCHEMA
 from cinelens.session import run_folder
 from cinelens.sources.inferred import read_films_inferred as read_inferred
-from cinelens.sources.sinks import publish_films, write_table
+from cinelens.sources.sinks import publish_films, read_published, write_table
 from cinelens.sources.tables import (
     read_films,
     read_listing,
@@ -107,6 +107,20 @@ PUBLISHED_SCHEMA = StructType([
 ])
 
 
+def publish_listed_films(spark: SparkSession, folder: str, fmt: str, options: dict[str, str]) -> None:
+    """Publish the documents of listing pages 1-500 to the topic that ``options`` name."""
+    publish_films(_listed_documents(spark, folder), "", _ENTRY_KEY, fmt=fmt, options=options)
+
+
+_ENTRY_KEY = ["crawl_id", "page", "position"]
+
+
+def _listed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    entries = L.listing_entries(read_listing(spark, folder), max_page=L.MAX_PAGES)
+    return entries.join(read_films(spark, folder), "id", "inner").select(
+        *_ENTRY_KEY, "id", M.encode_film_value().alias("value"))
+
+
 def collect_films(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Collection job: walk listing pages 1-500, fetch each film's documents, publish them.
 
@@ -119,16 +133,10 @@ def collect_films(spark: SparkSession, folder: str, output: str | None = None) -
     output = output or run_folder(spark, "collect_films")
     pages = read_listing(spark, folder)
     films = read_films(spark, folder)
-    entries = L.listing_entries(pages, max_page=L.MAX_PAGES)
-    documents = entries.join(films, "id", "inner").select(
-        "crawl_id", "page", "position", "id", M.encode_film_value().alias("value")
-    )
-    entry_key = ["crawl_id", "page", "position"]
-    publish_films(documents, f"{output}/messages", entry_key, partition_by=("crawl_id",))
+    publish_films(_listed_documents(spark, folder), f"{output}/messages", _ENTRY_KEY, partition_by=("crawl_id",))
     write_table(L.missing_details(pages, films, max_page=L.MAX_PAGES), f"{output}/missing_details")
-    published = spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{output}/messages")
-    return published.select(*entry_key, "id", "value")
-
+    published = read_published(spark, f"{output}/messages", PUBLISHED_SCHEMA)
+    return published.select(*_ENTRY_KEY, "id", "value")
 
 
 def redelivery_by_topic(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,3 +152,13 @@ def late_messages_by_topic(spark: SparkSession, folder: str) -> DataFrame:
 def crawl_rank_stability(spark: SparkSession, folder: str) -> DataFrame:
     """Per crawl: repeated entries, popularity inversions and listing-rank shifts."""
     return L.crawl_rank_stability(read_listing(spark, folder))
+
+
+def ranking_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every crawl's popularity ranking with each film's previous rank, best rank and crawls listed."""
+    return L.ranking_history(read_listing(spark, folder))
+
+
+def resume_crawl(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing pages and film documents that every stored crawl still has to fetch."""
+    return L.resume_crawl(read_listing(spark, folder), read_films(spark, folder))

@@ -21,9 +21,10 @@ def write_table(
     partition_by: Sequence[str] = (),
     fmt: str = "parquet",
     mode: str = "overwrite",
+    options: dict[str, str] | None = None,
 ) -> None:
     """Write ``df`` as a table at ``path``, optionally partitioned."""
-    writer = df.write.mode(mode).format(fmt)
+    writer = df.write.mode(mode).format(fmt).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -44,6 +45,7 @@ def append_batch(
     batch_id: int,
     partition_by: Sequence[str] = (),
     fmt: str = "parquet",
+    options: dict[str, str] | None = None,
 ) -> None:
     """Add one micro-batch's rows to the table at ``path``, idempotently.
 
@@ -51,14 +53,19 @@ def append_batch(
     columns) with dynamic partition overwrite, so replaying batch ``n``
     replaces what an interrupted attempt of it wrote.
     """
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .format(fmt)
-        .partitionBy(*partition_by, "batch_id")
-        .save(path)
-    )
+    rows = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    replace_partitions(rows, path, (*partition_by, "batch_id"), fmt, options)
+
+
+def replace_partitions(
+    df: DataFrame,
+    path: str,
+    partition_by: Sequence[str],
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
+) -> None:
+    """Write ``df`` to the table at ``path`` in place of the partitions it has rows for."""
+    write_table(df, path, partition_by, fmt, options={**(options or {}), "partitionOverwriteMode": "dynamic"})
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -73,21 +80,17 @@ def latest_version(spark: SparkSession, path: str, below: int | None = None) ->
     A version counts only once its ``_SUCCESS`` marker exists, so a
     version whose writer died half way is never read.
     """
+    return max((n for n in versions(spark, path) if below is None or n < below), default=None)
+
+
+def versions(spark: SparkSession, path: str, unfinished: bool = False) -> list[int]:
+    """The fully written versions under ``path``, or all that were begun."""
     jvm, hpath, fs = _hadoop_fs(spark, path)
     if not fs.exists(hpath):
-        return None
-    best = None
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if not name.startswith("version="):
-            continue
-        if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            continue
-        n = int(name.split("=", 1)[1])
-        if below is not None and n >= below:
-            continue
-        best = n if best is None or n > best else best
-    return best
+        return []
+    folders = [s.getPath() for s in fs.listStatus(hpath) if s.getPath().getName().startswith("version=")]
+    return [int(f.getName().split("=", 1)[1]) for f in folders
+            if unfinished or fs.exists(jvm.org.apache.hadoop.fs.Path(f, "_SUCCESS"))]
 
 
 def write_version(df: DataFrame, path: str, version: int, partition_by: Sequence[str] = ()) -> None:
@@ -137,11 +140,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def read_table_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_table_or_empty(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
+) -> DataFrame:
     """The table at ``path`` restricted to ``schema``'s columns, or an empty frame if none was written."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    reader = spark.read.schema(schema).format(fmt).options(**(options or {}))
+    return reader.load(path).select(*schema.fieldNames())
+
+
+def read_published(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
+    """Everything that finished runs of ``publish_films`` wrote under ``path``."""
+    runs = [f"{path.rstrip('/')}/version={n}" for n in versions(spark, path)]
+    if not runs:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).format(fmt).load(runs).select(*schema.fieldNames())
 
 
 def publish_films(
@@ -155,11 +173,11 @@ def publish_films(
     """Publish rows as keyless messages (a NULL ``key`` and a JSON ``value``).
 
     To a message folder (``fmt="parquet"`` or ``"json"``) publication is
-    exactly-once per ``entry_key``: entries already in the folder are
-    anti-joined away before appending, so a rerun after a stop publishes
-    nothing twice. A Spark write commits all its files together, so an
-    entry is either wholly published or not at all. The check reads only
-    the entry-key columns of the folder, never the message values.
+    exactly-once per ``entry_key``: each run writes a ``version=<n>`` folder
+    of its own, without the entries that earlier runs published. Only
+    folders with a ``_SUCCESS`` marker count (see ``read_published``), so
+    a run that stops half way has published nothing and the next one does
+    it all. The check reads only the entry-key columns, never the values.
     ``partition_by`` (columns of ``entry_key``, such as the crawl)
     partitions the folder for its readers.
 
@@ -171,10 +189,7 @@ def publish_films(
         out.select("key", "value").write.format("kafka").options(**(options or {})).save()
         return
     spark = df.sparkSession
-    if path_exists(spark, path):
-        published = spark.read.format(fmt).schema(out.schema).load(path).select(*entry_key)
-        out = out.join(published, list(entry_key), "left_anti")
-    writer = out.write.mode("append").format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+    published = read_published(spark, path, out.schema, fmt).select(*entry_key)
+    out = out.join(published, list(entry_key), "left_anti")
+    run = max(versions(spark, path, unfinished=True), default=-1) + 1
+    write_table(out, f"{path.rstrip('/')}/version={run}", partition_by, fmt, mode="error")

@@ -30,7 +30,7 @@ def subscribe_films(
     bounds how much one micro-batch takes in.
     """
     reader = spark.readStream.format(fmt).options(**(options or {}))
-    if fmt == "kafka":
+    if path is None:
         return reader.load()
     reader = reader.schema(MESSAGE_SCHEMA)
     if file_glob:

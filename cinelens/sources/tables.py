@@ -20,6 +20,8 @@ from cinelens.schemas import (
     TOPIC_ROUTE_SCHEMA,
 )
 
+FILE_FORMATS = ("parquet", "json", "orc", "csv", "avro", "text")
+
 
 def read_table(
     spark: SparkSession,
@@ -36,7 +38,7 @@ def read_table(
     ``folder`` is ignored.
     """
     reader = spark.read.schema(schema).format(fmt).options(**(options or {}))
-    if fmt in ("parquet", "json", "orc", "csv", "avro", "text"):
+    if fmt in FILE_FORMATS:
         return reader.load(f"{folder.rstrip('/')}/{name}.{fmt}")
     return reader.load()
 

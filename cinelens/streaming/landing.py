@@ -18,7 +18,7 @@ from cinelens.schemas import DECODED_SCHEMA, ROUTED_SCHEMA
 from cinelens.session import run_folder
 from cinelens.sources.sinks import append_batch, is_folder, read_table_or_empty
 from cinelens.sources.streams import subscribe_films
-from cinelens.sources.tables import read_topic_routes
+from cinelens.sources.tables import FILE_FORMATS, read_topic_routes
 from cinelens.streaming.runner import RUN_TO_END, message_columns, run_stream
 
 MESSAGES = "film_messages"
@@ -29,13 +29,18 @@ def messages_of(spark: SparkSession, folder: str, table: str = MESSAGES, **kw) -
     """The message table ``<folder>/<table>.parquet`` opened as a file stream.
 
     The table is one file or a folder of part files. A micro-batch takes in at
-    most ``FILES_PER_BATCH`` files unless told otherwise.
+    most ``FILES_PER_BATCH`` files unless told otherwise. ``fmt`` and
+    ``options`` name another file format, or a source such as ``kafka`` that
+    needs no folder.
     """
+    fmt = kw.get("fmt", "parquet")
+    if fmt not in FILE_FORMATS:
+        return message_columns(subscribe_films(spark, **kw))
     kw.setdefault("max_files_per_trigger", FILES_PER_BATCH)
-    path = f"{folder.rstrip('/')}/{table}.parquet"
+    path = f"{folder.rstrip('/')}/{table}.{fmt}"
     if is_folder(spark, path):
         return message_columns(subscribe_films(spark, path, **kw))
-    return message_columns(subscribe_films(spark, folder, file_glob=f"{table}.parquet", **kw))
+    return message_columns(subscribe_films(spark, folder, file_glob=f"{table}.{fmt}", **kw))
 
 
 def start_landing(
@@ -43,8 +48,10 @@ def start_landing(
     output: str,
     routes: DataFrame | None = None,
     trigger: dict | None = None,
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
 ) -> StreamingQuery:
-    """Land ``stream`` under ``output``.
+    """Land ``stream`` under ``output``, documents in file format ``fmt``.
 
     Without routes, decoded films go to ``<output>/films``; with routes,
     to ``<output>/collections/collection=<name>/`` with their document
@@ -56,10 +63,10 @@ def start_landing(
         try:
             decoded = M.decode_films(marked)
             if routes is None:
-                append_batch(decoded, f"{output}/films", batch_id)
+                append_batch(decoded, f"{output}/films", batch_id, fmt=fmt, options=options)
             else:
                 routed = M.land_routed(decoded, routes)
-                append_batch(routed, f"{output}/collections", batch_id, partition_by=("collection",))
+                append_batch(routed, f"{output}/collections", batch_id, ("collection",), fmt, options)
             append_batch(M.film_rejects(marked), f"{output}/rejects", batch_id)
         finally:
             marked.unpersist()

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime
+import os
+
 import pyarrow.parquet as pq
 
 from cinelens.operators import listing as L
@@ -66,3 +69,37 @@ def test_command_line_analysis(spark, odd, scratch):
 
     main(["analyse", "--tables", odd, "--output", f"{scratch}/charts"])
     assert len([d for d in os.listdir(f"{scratch}/charts") if d.startswith("chart=")]) == 9
+
+
+def test_half_published_run_neither_loses_nor_repeats(spark, odd, scratch):
+    want = ingest.collect_films(spark, odd, output=scratch).collect()
+    # A run that dies while its files are moved has some of them but no success marker.
+    os.remove(f"{scratch}/messages/version=0/_SUCCESS")
+    got = ingest.collect_films(spark, odd, output=scratch).collect()
+    assert sorted(map(repr, got)) == sorted(map(repr, want))
+
+
+def test_ranking_history_over_crawls(spark):
+    from cinelens.schemas import LISTING_PAGE_SCHEMA
+
+    def page(crawl, number, ids, day):
+        results = None if ids is None else [{"id": i} for i in ids]
+        return {"crawl_id": crawl, "page": number, "results": results, "fetched_at": datetime.datetime(2024, 1, day)}
+
+    pages = spark.createDataFrame([
+        page(9, 1, [5, None, 7, 5], 1), page(9, 2, [8], 1),
+        page(4, 1, [7, 5], 2),
+        page(6, 1, None, 3),
+        page(7, 1, [5], 4),
+    ], LISTING_PAGE_SCHEMA)
+    got = sorted(tuple(r) for r in L.ranking_history(pages).collect())
+    assert got == [
+        (4, 5, 2, 1, 1, 2), (4, 7, 1, 3, 1, 2),
+        (7, 5, 1, None, 1, 3),
+        (9, 5, 1, None, 1, 1), (9, 7, 3, None, 3, 1), (9, 8, 21, None, 21, 1),
+    ]
+    films = spark.createDataFrame([(5,), (5,), (8,)], "id long")
+    left = L.resume_crawl(pages, films, n_pages=2).collect()
+    assert sorted((r.crawl_id, r.kind, r.page, r.id or 0) for r in left) == [
+        (4, "film", 1, 7), (4, "page", 2, 0), (6, "page", 1, 0), (6, "page", 2, 0), (7, "page", 2, 0), (9, "film", 1, 7),
+    ]

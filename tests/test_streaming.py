@@ -10,14 +10,17 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from brute import decode
 from cinelens.operators import charts as C
 from cinelens.operators import messages as M
 from cinelens.operators import reports as R
+from cinelens.operators import statistics as S
 from cinelens.plans import collection as batch
 from cinelens.plans import reports as batch_reports
 from cinelens.sources.streams import subscribe_films
-from cinelens.sources.tables import read_messages
-from cinelens.streaming import landing, live, upserts
+from cinelens.schemas import CHART_FIELDS, CHART_SCHEMA, FILM_SCHEMA
+from cinelens.sources.tables import read_films, read_messages
+from cinelens.streaming import history, landing, live, rebuild, upserts
 
 
 def _split_messages(folder: str, parts: int) -> str:
@@ -113,15 +116,19 @@ def test_stream_change_events_equal_walk_however_batches_are_cut(spark, odd, scr
     assert _same(events, walk.select(*events.columns))
 
 
-@pytest.mark.parametrize("report", ["language_stats", "top_countries", "payback_by_rating"])
-def test_live_report_equals_batch(spark, odd, scratch, report):
-    output = live.live_reports(spark, odd, (report,), charts=True, output=scratch,
-                               stream=_stream(spark, _split_messages(odd, 3)))
+def test_live_reports_equal_batch_after_a_restart(spark, odd, scratch):
+    source = _split_messages(odd, 3)
+    staged = tempfile.mkdtemp(prefix="cinelens-stage-")
+    for names in (sorted(os.listdir(source))[:2], sorted(os.listdir(source))[2:]):
+        for name in names:
+            os.link(f"{source}/{name}", f"{staged}/{name}")
+        output = live.live_reports(spark, odd, S.REPORTS, charts=True, output=scratch, stream=_stream(spark, staged))
     decoded = M.decode_films(read_messages(spark, odd))
-    want = getattr(R, report)(decoded)
-    got = live.read_ordered_version(spark, f"{output}/{report}", want.columns)
-    # Sums merged across micro-batches may differ from one pass in the last bit.
-    assert _close([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+    for report in S.REPORTS:
+        want = getattr(R, report)(decoded)
+        got = live.read_ordered_version(spark, f"{output}/{report}", want.columns)
+        # Sums merged across micro-batches may differ from one pass in the last bit.
+        assert _close([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()]), report
     charts = live.read_chart_versions(spark, f"{output}/chart_series")
     assert _same(charts, C.chart_series(decoded))
 
@@ -153,3 +160,45 @@ def test_command_line_streaming_jobs(spark, odd, scratch):
     main(["live", "--tables", odd, "--output", f"{scratch}/live"])
     assert os.path.isdir(f"{scratch}/live/language_stats/version=0")
     assert os.path.isdir(f"{scratch}/live/chart_series/version=0/chart=5")
+
+
+def test_popularity_history_corrects_days_of_late_records(spark, odd, scratch):
+    got = history.popularity_history(spark, odd, output=scratch, stream=_stream(spark, _split_messages(odd, 4)))
+    days: dict = {}
+    for m in pq.read_table(f"{odd}/film_messages.parquet").to_pylist():
+        film = decode(m["value"], FILM_SCHEMA)
+        if film is not None and film[0] is not None:
+            named = dict(zip(FILM_SCHEMA.fieldNames(), film))
+            version = (m["timestamp"], m["topic"], m["partition"], m["offset"])
+            days.setdefault((film[0], m["timestamp"].date()), {})[version] = [named[x] for x in history.MEASURES]
+    want, before = [], {}
+    for (film, day), records in sorted(days.items()):
+        latest, last = records[max(records)], before.get(film)
+        change = None if last is None or latest[0] is None else latest[0] - last
+        want.append((film, day, len(records), *latest, change))
+        before[film] = latest[0]
+    assert sorted(map(tuple, got.collect()), key=lambda r: r[:2]) == want
+
+
+def test_rebuilt_collection_holds_backup_and_messages(spark, odd, scratch):
+    charts = rebuild.rebuild_collection(spark, odd, output=scratch, topic_format="json")
+    films = read_films(spark, odd, "film_snapshot").unionByName(
+        M.decode_films(read_messages(spark, odd)).select(*FILM_SCHEMA.fieldNames()))
+    assert spark.read.json(f"{scratch}/films").count() == films.count()
+    want = C.chart_series(films).collect()
+    assert _close([tuple(r) for r in charts.collect()], [tuple(r) for r in want])
+    again = rebuild.rebuild_collection(spark, odd, output=scratch, topic_format="json")
+    assert _close([tuple(r) for r in again.collect()], [tuple(r) for r in want])
+
+
+def test_commands_read_other_formats(spark, odd, scratch):
+    from cinelens.__main__ import main
+
+    films = read_films(spark, odd)
+    films.write.option("compression", "gzip").json(f"{scratch}/tables/film_details.json")
+    main(["analyse", "--tables", f"{scratch}/tables", "--output", f"{scratch}/charts", "--format", "json",
+          "--option", "mode=FAILFAST"])
+    assert _same(spark.read.schema(CHART_SCHEMA).parquet(f"{scratch}/charts").select(*CHART_FIELDS), C.chart_series(films))
+    read_messages(spark, odd).write.json(f"{scratch}/tables/film_messages.json")
+    main(["land", "--tables", f"{scratch}/tables", "--output", f"{scratch}/land", "--format", "json"])
+    assert spark.read.parquet(f"{scratch}/land/films").count() == M.decode_films(read_messages(spark, odd)).count()
