@@ -3,9 +3,10 @@
 Each line starts a gram of the lines that follow it up to ``min_words / 2``
 words. Of the grams that start within that many words of each other the
 least hash is a fingerprint, so every run of at least ``min_words`` words has
-one, and two copies of the run have the same. Each occurrence of a fingerprint
-is joined with its first one in the corpus; from there the match is extended
-line by line both ways, and the later run is deleted if it is long enough.
+one, and two copies of the run have the same. Around fingerprints that occur
+more than once, the shortest runs with enough words are hashed, and each one
+that stands earlier in the corpus is deleted. Whatever longer run repeats is
+made up of such runs, so no repeated line is missed.
 """
 
 from __future__ import annotations
@@ -22,6 +23,17 @@ from cinelens.llm.storage import stored
 from cinelens.llm.words import mix, text_slices
 
 
+_FACTORS = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9
+
+
+def run_hashes(lines: np.ndarray, starts: np.ndarray, ends: np.ndarray, factor: int = _FACTORS[0]) -> np.ndarray:
+    """A hash of each run of lines: the sum of their hashes, each weighed by its place."""
+    power = np.cumprod(np.full(len(lines) + 1, factor, np.uint64))
+    inverse = np.cumprod(np.full(len(lines) + 1, pow(factor, -1, 1 << 64), np.uint64))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(lines.view(np.uint64) * power[:-1])])
+    return mix((sums[ends] - sums[starts]) * inverse[starts]).view(np.int64)
+
+
 def fingerprints(lines: np.ndarray, words: np.ndarray, half: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions and hashes of the window minima of a document's grams."""
     before = np.concatenate([[0], np.cumsum(words)])
@@ -29,11 +41,7 @@ def fingerprints(lines: np.ndarray, words: np.ndarray, half: int) -> tuple[np.nd
     whole = np.flatnonzero(ends < len(before))
     if not len(whole):
         return whole, np.zeros(0, np.int64)
-    # Sums of scrambled hashes along the gram, each weighed by its place.
-    power = np.cumprod(np.full(len(lines) + 1, 0x9E3779B97F4A7C15, np.uint64))
-    inverse = np.cumprod(np.full(len(lines) + 1, pow(0x9E3779B97F4A7C15, -1, 1 << 64), np.uint64))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(lines.view(np.uint64) * power[:-1])])
-    grams = mix((sums[ends[whole]] - sums[whole]) * inverse[whole]).view(np.int64)
+    grams = run_hashes(lines, whole, ends[whole])
     stops = np.searchsorted(before[whole], before[whole] + half)
     chosen = {start + int(np.argmin(grams[start:stop])) for start, stop in enumerate(np.maximum(stops, np.arange(len(whole)) + 1))}
     some = np.array(sorted(chosen))
@@ -63,48 +71,75 @@ def line_table(docs: DataFrame, half: int) -> DataFrame:
     )
 
 
-def matching_run(lines: np.ndarray, place: int, source: np.ndarray, source_place: int) -> tuple[int, int]:
-    """Extend a match of two lines both ways; returns the run's first line and the one after its last."""
-    after = min(len(lines) - place, len(source) - source_place)
-    differs = np.flatnonzero(lines[place : place + after] != source[source_place : source_place + after])
-    end = place + int(differs[0] if len(differs) else after)
-    back = min(place, source_place)
-    differs = np.flatnonzero(lines[place - back : place] != source[source_place - back : source_place])
-    return place - back + int(differs[-1] + 1 if len(differs) else 0), end
+def shortest_runs(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the shortest runs with ``min_words`` words that start or end at each line.
 
+    Any run with enough words is the union of those inside it.
+    """
+    before, at = np.concatenate([[0], np.cumsum(words)]), np.arange(len(words))
+    ends = np.searchsorted(before, before[:-1] + min_words)
+    starts = np.searchsorted(before, before[1:] - min_words, side="right") - 1
+    down, up = ends <= len(words), starts >= 0
+    runs = np.unique(np.stack([np.concatenate([at[down], starts[up]]), np.concatenate([ends[down], at[up] + 1])]), axis=1)
+    return runs[0], runs[1]
 
-def repeated_runs(table: DataFrame, min_words: int) -> DataFrame:
-    """Runs of lines that stand earlier in the corpus: ``doc_id``, ``start``, ``end``."""
+
+def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same lines as runs that do not touch."""
+    order = np.argsort(starts, kind="stable")
+    starts, ends = starts[order], np.maximum.accumulate(ends[order])
+    apart = starts[1:] > ends[:-1]
+    return starts[np.concatenate([[True], apart])], ends[np.concatenate([apart, [True]])]
+
+
+def candidate_runs(table: DataFrame, min_words: int) -> DataFrame:
+    """The shortest runs that hold a fingerprint which occurs more than once, with 128 bits of hash."""
     prints = table.select("doc_id", F.inline("prints"))
+    shared = prints.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
+    places = prints.join(stored(shared, "line-grams"), "gram").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for doc_id, places, lines, words in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "places", "lines", "words"))):
+                lines, places = np.frombuffer(lines, np.int64), np.sort(places)
+                starts, ends = shortest_runs(np.frombuffer(words, "<i4"), min_words)
+                near = np.searchsorted(places, starts) < np.searchsorted(places, ends)
+                starts, ends = starts[near], ends[near]
+                first, second = (run_hashes(lines, starts, ends, factor) for factor in _FACTORS)
+                out.append(np.stack([np.full(len(starts), doc_id), starts, ends, first, second]))
+            if out:
+                yield pa.record_batch(list(np.concatenate(out, axis=1)), names=["doc_id", "start", "end", "first", "second"])
+
+    return (
+        stored(places, "line-places").join(table.select("doc_id", "lines", "words"), "doc_id")
+        .select("doc_id", "places", "lines", "words")
+        .mapInArrow(measure, "doc_id long, start long, end long, first long, second long")
+    )
+
+
+def repeated_runs(table: DataFrame, min_words: int) -> DataFrame:
+    """Runs of lines that stand earlier in the corpus: ``doc_id`` and its ``runs``."""
+    runs = stored(candidate_runs(table, min_words), "line-candidates")
     firsts = (
-        prints.groupBy("gram").agg(F.min(F.struct("doc_id", "place")).alias("source"), F.count(F.lit(1)).alias("n"))
-        .where("n > 1").select("gram", F.col("source.doc_id").alias("source_id"), F.col("source.place").alias("source_place"))
+        runs.groupBy("first", "second").agg(F.min(F.struct("doc_id", "start")).alias("source"), F.count(F.lit(1)).alias("n"))
+        .where("n > 1").select("first", "second", F.col("source.doc_id").alias("source_id"), F.col("source.start").alias("source_start"))
     )
-    # Fingerprints on one diagonal of two documents extend to the same runs.
-    matches = (
-        prints.join(stored(firsts, "line-firsts"), "gram").where("doc_id != source_id or place != source_place")
-        .groupBy("doc_id", "source_id", (F.col("place") - F.col("source_place")).alias("shift"))
-        .agg(F.collect_list("place").alias("places"))
+    later = (
+        runs.join(stored(firsts, "line-firsts"), ["first", "second"]).where("doc_id != source_id or start != source_start")
+        .groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
     )
-    source = table.select(F.col("doc_id").alias("source_id"), F.col("lines").alias("source_lines"))
-    pairs = stored(matches, "line-matches").join(source, "source_id").join(table.select("doc_id", "lines", "words"), "doc_id")
 
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
         for batch in batches:
-            out: list[tuple[int, int, int]] = []
-            for row in batch.to_pylist():
-                lines, other = np.frombuffer(row["lines"], np.int64), np.frombuffer(row["source_lines"], np.int64)
-                words, covered = np.frombuffer(row["words"], "<i4"), 0
-                for place in sorted(row["places"]):
-                    if place >= covered:
-                        start, covered = matching_run(lines, place, other, place - row["shift"])
-                        if words[start:covered].sum() >= min_words:
-                            out.append((row["doc_id"], start, covered))
-            yield pa.record_batch([pa.array([x[i] for x in out], pa.int64()) for i in range(3)], names=["doc_id", "start", "end"])
-
-    return pairs.select("doc_id", "shift", "places", "lines", "words", "source_lines").mapInArrow(
-        extend, "doc_id long, start long, end long"
-    )
+            runs = [
+                [{"start": a, "end": b} for a, b in zip(*(x.tolist() for x in merged(np.array(starts), np.array(ends))))]
+                for starts, ends in zip(batch.column("starts").to_pylist(), batch.column("ends").to_pylist())
+            ]
+            yield pa.record_batch([batch.column("doc_id"), pa.array(runs, kind)], names=["doc_id", "runs"])
+
+    return later.mapInArrow(merge, "doc_id long, runs array<struct<start: long, end: long>>")
 
 
 def remove_repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -118,7 +153,7 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     table = stored(line_table(texts.where("doc_id is not null"), (min_words + 1) // 2), "line-hashes")
-    runs = repeated_runs(table, min_words).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("runs"))
+    runs = repeated_runs(table, min_words)
     lines = F.split("text", "\n")
     stay = F.expr("filter(split(text, '\\n'), (x, i) -> not exists(runs, r -> i >= r.start and i < r.end))")
     return (

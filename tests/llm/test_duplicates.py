@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from itertools import combinations
 
@@ -99,3 +100,29 @@ def test_repeated_runs_are_deleted_once(make_docs, odd_texts):
     assert found[1].n_removed == 6 and found[4].text == "" and len(found) == len(texts)
     assert found[10].text and not found[11].text  # a repeated text stays once
     assert remove_repeated_runs(make_docs([])).collect() == []
+
+
+def test_runs_are_found_behind_shorter_first_matches(make_docs):
+    a, b = words(25, 1), words(25, 2)
+    found = {r.doc_id: r.text for r in remove_repeated_runs(make_docs([a, b, *[f"{a}\n{b}"] * 4])).collect()}
+    assert found == {0: a, 1: b, 2: f"{a}\n{b}", 3: "", 4: "", 5: ""}
+
+
+def test_repeated_runs_match_brute_force(make_docs):
+    pick = random.Random(3)
+    lines = ["", *[words(n, n) for n in (1, 2, 3, 5, 8, 13)]]
+    texts = [[pick.choice(lines) for _ in range(pick.randint(1, 12))] for _ in range(60)]
+    seen, expected = set(), []
+    for text in texts:
+        gone = set()
+        for end in range(1, len(text) + 1):
+            # Runs that end further up in the same text are known by now, as are those that start there.
+            for start in range(end):
+                run = tuple(text[start:end])
+                if sum(len(x.split()) for x in run) >= 12:
+                    if run in seen:
+                        gone |= set(range(start, end))
+                    seen.add(run)
+        expected.append("\n".join(x for i, x in enumerate(text) if i not in gone))
+    found = {r.doc_id: r.text for r in remove_repeated_runs(make_docs(["\n".join(t) for t in texts]), 12).collect()}
+    assert [found[i] for i in range(len(texts))] == expected
