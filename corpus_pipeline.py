@@ -1,9 +1,9 @@
 """From raw documents to training tokens, stage by stage.
 
 Each stage takes the documents that the one before kept and returns those it
-keeps, with the same columns; the last returns where each document's token
-ids lie. Rows with equal ids are kept or dropped together, and rows without
-an id pass the deduplication and decontamination stages.
+keeps; the last returns where each document's token ids lie. Ids may repeat or
+be missing, so the first stage numbers its rows: deduplication and
+decontamination drop documents by that number, ``row_key``.
 """
 
 from __future__ import annotations
@@ -16,26 +16,36 @@ from cinelens.llm.storage import stored
 from cinelens.session import run_folder
 
 
+def _by_key(docs: DataFrame) -> DataFrame:
+    """The texts, with their row's key as the id."""
+    return docs.select(F.col("row_key").alias("doc_id"), "text")
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose id is not among ``dropped``."""
-    return docs.join(stored(dropped.select("doc_id"), "dropped-documents"), "doc_id", "left_anti").select(docs.columns)
+    """The documents whose key is not among ``dropped``."""
+    return docs.join(stored(dropped.select("row_key"), "dropped-documents"), "row_key", "left_anti").select(docs.columns)
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier rejects; an empty text is scored like any other."""
     model = queries.train_on(docs, queries.read(spark, folder, "labels"))
-    return docs.where(quality.quality_score("text", model) >= queries.KEEP_SCORE)
+    return docs.where(quality.quality_score("text", model) >= queries.KEEP_SCORE).withColumn("row_key", F.monotonically_increasing_id())
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    return _without(docs, near_dedup.near_duplicates(docs).where("not kept"))
+    """Keep one document of each group of near duplicates: one with the smallest id, if any has an id."""
+    others = near_dedup.near_duplicates(_by_key(docs)).where("not kept").select(F.col("doc_id").alias("row_key"), "component_id")
+    others = stored(others, "near-copies")
+    members = others.union(others.select("component_id", "component_id").distinct())
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key"))
+    kept = members.join(docs.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(first.alias("first"))
+    return _without(docs, members.join(kept.select("first.row_key"), "row_key", "left_anti"))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that repeat ten words in a row of the benchmark."""
-    found = decontamination.benchmark_overlap(docs, queries.read(spark, folder, "benchmark"))
-    return _without(docs, found.where("n_hit > 0"))
+    found = decontamination.benchmark_overlap(_by_key(docs), queries.read(spark, folder, "benchmark"))
+    return _without(docs, found.where("n_hit > 0").withColumnRenamed("doc_id", "row_key")).drop("row_key")
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
