@@ -15,6 +15,7 @@ for a template of their own use the one that all pages together have.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import blake2b
@@ -61,27 +62,33 @@ def _host(url: str | None) -> str:
 
 
 def page_tokens(pages: DataFrame) -> DataFrame:
-    """One row per page and token: host, page, token, occurrences and whether it is text."""
+    """One row per page and token: host, page, token, occurrences and whether it is text.
+
+    Pages of a host with the same text of their own are one page, however
+    often they were fetched and whatever stands beside that text.
+    """
+    kind = pa.list_(pa.struct([("token", pa.int64()), ("n", pa.int64()), ("is_text", pa.bool_())]))
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_slices(batch, "html"):
-                out: list[tuple] = []
+                hosts, numbers, found = [], [], []
                 for url, html in zip(rows.column("url").to_pylist(), rows.column("html").to_pylist()):
                     blocks, opened = parse(html)
-                    host, page = _number("host", _host(url)), _number("page", html)
-                    texts: dict[int, int] = {}
-                    for block in blocks:
-                        if not any(map(_is_aside, block.path)):
-                            token = _number("text", block.text)
-                            texts[token] = texts.get(token, 0) + 1
-                    out += [(host, page, _path_number(path), n, False) for path, n in opened.items()]
-                    out += [(host, page, token, n, True) for token, n in texts.items()]
-                names = ["host", "page", "token", "n", "is_text"]
-                yield pa.record_batch([pa.array(x) for x in zip(*out)], names=names) if out else pa.record_batch(
-                    [pa.array([], t) for t in (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.bool_())], names=names)
+                    own = [block.text for block in blocks if not any(map(_is_aside, block.path))]
+                    hosts.append(_number("host", _host(url)))
+                    numbers.append(_number("page", *own))
+                    found.append(
+                        [{"token": _path_number(path), "n": n, "is_text": False} for path, n in opened.items()]
+                        + [{"token": _number("text", text), "n": n, "is_text": True} for text, n in Counter(own).items()]
+                    )
+                yield pa.record_batch([pa.array(hosts, pa.int64()), pa.array(numbers, pa.int64()), pa.array(found, kind)], names=["host", "page", "tokens"])
 
-    return pages.select("url", "html").mapInArrow(tokens, "host long, page long, token long, n long, is_text boolean")
+    return (
+        pages.select("url", "html")
+        .mapInArrow(tokens, "host long, page long, tokens array<struct<token: long, n: long, is_text: boolean>>")
+        .groupBy("host", "page").agg(F.min("tokens").alias("tokens")).select("host", "page", F.inline("tokens"))
+    )
 
 
 def templates(tokens: DataFrame) -> DataFrame:
@@ -126,7 +133,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     White space inside a block is one space, blocks are lines in page order.
     A NULL or empty page has an empty text. Pages without a host form a site
-    of their own; repeated pages count once for each row.
+    of their own; copies of a page count once in its site's template.
     """
     found = stored(templates(page_tokens(pages)), "page-templates")
     shared = found.where("host is null").select(F.col("paths").alias("all_paths"))

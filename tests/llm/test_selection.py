@@ -136,3 +136,10 @@ def test_page_text(spark):
     assert texts[100] == texts[101] == "" and texts[103] == "plain text" and len(found) == len(rows)
     assert all(r.n_chars == len(r.text) for r in found)
     assert extract_text(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
+
+
+def test_copies_of_one_page_are_no_template(spark):
+    # Fetched again and again, with another advertisement each time.
+    rows = [(i, "https://a.example/1", page("<p>the only article</p>").replace("Buy", f"Buy {i % 7}")) for i in range(30)]
+    found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.text for r in found} == {"Title\nthe only article"} and len(found) == 30
