@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 from zlib import crc32
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelens.llm import decontamination, exact_dedup, line_dedup, mixing, near_dedup, page_text, quality, token_counts, token_files
+from cinelens.llm import (
+    clustering, decontamination, exact_dedup, fill_in_middle, line_dedup, mixing, near_dedup, page_text, quality, sharding,
+    token_counts, token_files,
+)
 from cinelens.llm import personal_data as pii
 from cinelens.llm.storage import stored
 from cinelens.session import run_folder
@@ -127,3 +131,36 @@ def token_counts_after_redaction(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the passages of fifty words and more that earlier ones hold."""
     return line_dedup.remove_repeated_runs(read(spark, folder, "documents"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster and squared distance of every embedding, with the inertia of its cluster and of all."""
+    vectors = clustering.integer_vectors(read(spark, folder, "embeddings"))
+    assigned, centroids = clustering.cluster_vectors(vectors)
+    assigned = stored(assigned, "vector-clusters")
+    sums = {row.cluster: row.inertia for row in assigned.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    clusters = [
+        (i, sums.get(i, 0), sum(sums.values()), sha256(",".join(map(str, centroid)).encode()).hexdigest())
+        for i, centroid in enumerate(centroids.tolist())
+    ]
+    found = spark.createDataFrame(clusters, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return assigned.join(F.broadcast(found), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Shuffle all documents into eight shards whose sizes differ by one row at most."""
+    text = F.coalesce("text", F.lit(""))
+    return sharding.shuffled_shards(read(spark, folder, "documents"), 8).select(
+        "doc_id", (F.octet_length(text) + F.lit(1)).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def fill_in_middle_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """Turn every document into a fill-in-middle sample, and back."""
+    samples = fill_in_middle.fill_in_middle(read(spark, folder, "documents"))
+    return samples.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored("output", "form"), 256).alias("restored_sha256"),
+    )
