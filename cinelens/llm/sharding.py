@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from cinelens.llm.storage import stored
 
 # Rows of one shard that a task orders at a time.
-ROWS_PER_BIN = 20_000
+ROWS_PER_BIN = 5_000
 PARTITIONS_PER_BLOCK = 512
 
 # monotonically_increasing_id counts a partition's rows in its lower bits.
