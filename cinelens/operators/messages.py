@@ -11,8 +11,7 @@ field names. Decoding is strict about types and lenient about shape:
   document decodes;
 * a NULL or empty value, bytes that are not UTF-8, the literal ``null``,
   malformed or truncated JSON, text after the object, a quoted number in a
-  number field or anything but a string in a text field of the film itself is
-  rejected whole.
+  number field or anything but a string in a text field is rejected whole.
 
 Decoding is ``from_json`` with a corrupt-record column, run inside the
 JVM, so it is one narrow pass with no shuffle and no Python.
@@ -28,13 +27,12 @@ from cinelens.functions.derived import film_document
 from cinelens.schemas import COORDINATES, FILM_FIELDS, FILM_SCHEMA
 
 _CORRUPT = "_corrupt_record"
-_DECODE_SCHEMA = T.StructType([
-    T.StructField("documents", T.ArrayType(FILM_SCHEMA)), T.StructField(_CORRUPT, T.StringType()),
-])
-_DECODE_OPTIONS = {
+_OPTIONS = {
     "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
     "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 }
+# No film has this id; it marks the end of the array that a value is parsed in.
+_END_ID = -(2**63) + 1
 
 DEFAULT_COLLECTION = "films"
 OBJECT_ID, PROVIDED = "object_id", "provided"
@@ -51,11 +49,62 @@ def encode_films(films: DataFrame) -> DataFrame:
     return films.select("id", encode_film_value().alias("value"))
 
 
-# A text field followed by anything but a string or null; the JSON reader would
-# take it as text. A key inside a string value has escaped quotes and never matches.
-# Names of nested text fields are left out: unknown fields of a film share some.
-_TEXT_FIELDS = "|".join(f.name for f in FILM_SCHEMA if isinstance(f.dataType, T.StringType))
-_OTHER_IN_TEXT_FIELD = rf'"({_TEXT_FIELDS})"\s*:\s*[^"n\s]'
+# The JSON reader takes numbers, objects and the like as text; they look like this.
+_MAY_BE_NO_STRING = (
+    "({0} in ('true', 'false') or startswith({0}, '{{') or startswith({0}, '[')"
+    """ or ({0} < 'J' and rlike({0}, '^"?-?([0-9.]+(E-?[0-9]+)?|Infinity)"?$')))"""
+)
+_IS_STRING = "(schema_of_variant({0}) in ('STRING', 'VOID'))"
+
+
+def _in_texts(value: str, kind: T.DataType, test: str, every: bool) -> str | None:
+    """SQL for whether ``test`` holds in every text field of ``value``, or in any; None without such fields."""
+    if isinstance(kind, T.StructType):
+        checks = filter(None, [_in_texts(f"{value}.{f.name}", f.dataType, test, every) for f in kind])
+        return f"({(' and ' if every else ' or ').join(checks)})"
+    if isinstance(kind, T.ArrayType):
+        return f"coalesce({'forall' if every else 'exists'}({value}, x -> {_in_texts('x', kind.elementType, test, every)}), {every})"
+    return f"coalesce({test.format(value)}, {every})" if isinstance(kind, T.StringType) else None
+
+
+def _with_variants(kind: T.DataType) -> T.DataType:
+    """``kind`` with text fields that keep the type they have in the JSON."""
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_with_variants(kind.elementType))
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _with_variants(f.dataType)) for f in kind])
+    return T.VariantType() if isinstance(kind, T.StringType) else kind
+
+
+def _from_json(text: str, schema: T.StructType) -> str:
+    options = ", ".join(f"'{x}'" for option in _OPTIONS.items() for x in option)
+    return f"from_json({text}, '{schema.simpleString()}', map({options}))"
+
+
+def _documents(schema: T.StructType, columns: str) -> str:
+    """SQL that parses ``value`` once as the only element of an array, and explodes ``columns`` of the result, ``parsed``.
+
+    Text that goes on after its object, or closes the array itself, leaves
+    anything but the object and the end mark there.
+    """
+    wrapped = f"""concat('{{"documents":[', cast(value as string), ',{{"id":{_END_ID}}}]}}')"""
+    documents = T.StructType([T.StructField("documents", T.ArrayType(schema)), T.StructField(_CORRUPT, T.StringType())])
+    # The explode keeps the optimizer from copying the parse into every later filter and projection.
+    return f"explode(transform(array({_from_json(wrapped, documents)}), parsed -> struct({columns})))"
+
+
+_IS_ONE_OBJECT = (
+    f"is_valid_utf8(cast(value as string)) and parsed.{_CORRUPT} is null and size(parsed.documents) = 2"
+    f" and parsed.documents[0] is not null and parsed.documents[1].id = {_END_ID}"
+)
+# The few documents whose texts may be none are parsed again, with variants.
+_ONLY_STRINGS = (
+    f"not {_in_texts('parsed.documents[0]', FILM_SCHEMA, _MAY_BE_NO_STRING, every=False)} or exists("
+    f"array({_from_json('cast(value as string)', _with_variants(FILM_SCHEMA).add(_CORRUPT, T.StringType()))}),"
+    f" film -> film.{_CORRUPT} is null and {_in_texts('film', FILM_SCHEMA, _IS_STRING, every=True)})"
+)
+_DECODE = _documents(
+    FILM_SCHEMA, f"coalesce({_IS_ONE_OBJECT} and ({_ONLY_STRINGS}), false) as decoded, parsed.documents[0] as document")
 
 
 def mark_decoded(messages: DataFrame) -> DataFrame:
@@ -66,28 +115,8 @@ def mark_decoded(messages: DataFrame) -> DataFrame:
     """
     if "_decoded" in messages.columns:
         return messages
-    text = F.col("value").cast("string")
-    # Inside an array the value has to end where its object does.
-    wrapped = F.concat(F.lit('{"documents":['), text, F.lit("]}"))
-    parsed = F.from_json(wrapped, _DECODE_SCHEMA, _DECODE_OPTIONS)
-    # The one-element explode keeps the optimizer from copying the parse into
-    # every later filter and projection, so each payload is parsed once.
-    with_doc = messages.select("*", F.explode(F.array(parsed)).alias("_parsed"))
-    ok = (
-        F.col("value").isNotNull()
-        & (F.length(text) > 0)
-        & F.is_valid_utf8(text)
-        & F.col(f"_parsed.{_CORRUPT}").isNull()
-        & (F.size("_parsed.documents") == 1)
-        & F.get("_parsed.documents", F.lit(0)).isNotNull()
-        # A value could close the array itself and open another.
-        & (F.size(F.json_object_keys(wrapped)) == 1)
-        & ~F.rlike(text, F.lit(_OTHER_IN_TEXT_FIELD))
-    )
-    return (
-        with_doc.withColumn("_decoded", F.coalesce(ok, F.lit(False)))
-        .withColumn("_doc", F.get("_parsed.documents", F.lit(0))).drop("_parsed")
-    )
+    return messages.select("*", F.expr(_DECODE).alias("_film")).selectExpr(
+        "* except (_film)", "_film.decoded as _decoded", "_film.document as _doc")
 
 
 def decode_films(messages: DataFrame) -> DataFrame:
@@ -139,10 +168,10 @@ def decode_quality_by_topic(messages: DataFrame) -> DataFrame:
 
 def json_objects(messages: DataFrame) -> DataFrame:
     """The values that are one complete JSON object, as text (for schema inference)."""
-    text = F.col("value").cast("string")
+    only_id = T.StructType([T.StructField("id", T.StringType())])
+    marked = messages.select("value", F.expr(_documents(only_id, f"{_IS_ONE_OBJECT} as whole")).alias("parsed"))
     # Outside of strings, which escape it, a line break is mere white space.
-    return messages.where(F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull()).select(
-        F.translate(text, "\r\n", "  ").alias("value"))
+    return marked.where("parsed.whole").select(F.translate(F.col("value").cast("string"), "\r\n", "  ").alias("value"))
 
 
 def _routed(decoded: DataFrame, routes: DataFrame) -> DataFrame:

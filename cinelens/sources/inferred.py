@@ -66,20 +66,38 @@ def conform_to_schema(df: DataFrame, schema: T.StructType = FILM_SCHEMA) -> Data
     return df.select(*cols)
 
 
+def _known_part(inferred: T.DataType, schema: T.DataType) -> T.DataType:
+    """``inferred`` without the fields that ``schema`` does not have by exactly that name."""
+    if isinstance(inferred, T.StructType) and isinstance(schema, T.StructType):
+        kinds = {f.name: f.dataType for f in schema}
+        return T.StructType([T.StructField(f.name, _known_part(f.dataType, kinds[f.name])) for f in inferred if f.name in kinds])
+    if isinstance(inferred, T.ArrayType) and isinstance(schema, T.ArrayType):
+        return T.ArrayType(_known_part(inferred.elementType, schema.elementType))
+    return inferred
+
+
+def infer_film_schema(spark: SparkSession, path: str, options: dict[str, str] | None = None) -> T.StructType:
+    """The film fields that JSON documents hold, in the shape they have there; single values are text.
+
+    Names differ if their case does, as in JSON itself. The session's own
+    setting may say otherwise, so a session beside it reads the documents.
+    """
+    reader = spark.newSession()
+    reader.conf.set("spark.sql.caseSensitive", "true")
+    found = reader.read.options(**(options or {})).option("primitivesAsString", "true").json(path).schema
+    return _known_part(found, FILM_SCHEMA)
+
+
 def read_films_inferred(spark: SparkSession, path: str, options: dict[str, str] | None = None) -> DataFrame:
     """Read JSON-lines film documents with an inferred schema, conformed to the film schema.
 
     Lines that are not a JSON document (malformed or truncated text, a
     bare ``null`` or number) are dropped; blank lines give no row.
     """
-    raw = (
-        spark.read.options(**(options or {}))
-        # Values keep their text until each is converted on its own.
-        .option("primitivesAsString", "true")
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
-        .json(path)
-    )
-    if CORRUPT_COLUMN in raw.columns:
-        raw = raw.where(F.col(CORRUPT_COLUMN).isNull()).drop(CORRUPT_COLUMN)
-    return conform_to_schema(raw, FILM_SCHEMA)
+    options = options or {}
+    schema = infer_film_schema(spark, path, options).add(CORRUPT_COLUMN, T.StringType())
+    parsed = F.from_json("value", schema, {**options, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
+    documents = spark.read.options(**options).text(path).where(F.trim("value") != "").select(F.explode(F.array(parsed)).alias("film"))
+    whole = documents.where(F.col("film").isNotNull() & F.col(f"film.{CORRUPT_COLUMN}").isNull())
+    # Values keep their text until each is converted on its own.
+    return conform_to_schema(whole.select("film.*").drop(CORRUPT_COLUMN), FILM_SCHEMA)

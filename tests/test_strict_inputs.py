@@ -16,6 +16,12 @@ PAYLOADS = [
     '{"id":1}', ' {"id":5,\n "title":"x \\"title\\": 7"} ', '{"title":null,"extra":{"y":[1]}}',
     "{'id':1}", '{"popularity":"NaN"}', '{"popularity":NaN}', '{"title":{"a":1}}', '{"title":7}',
     '{"id":4} trailing', '{"id":1}{"id":2}', '{"id":1},{"id":2}', '{"id":1}],"b":[2', '{"id":1}],"b":[{}', "null", "", "[]", '{"id":"3"}', '{"id":1',
+    # Unknown fields may hold anything, also under the name of a text field.
+    '{"id":5,"extra":{"title":7,"a":1,"a":2}}', '{"id":6,"extra":[{"name":7}],"genres":[{"id":1,"name":"7","title":[]}]}',
+    '{"genres":[{"id":1,"name":5}]}', '{"genres":[null,{"name":null}],"belongs_to_collection":{"name":{}}}', '{"\\u0074itle":7}',
+    '{"\\u0074itle":"\\u0037"}', '{"production_companies":[{"logo_path":true}]}', '{"title":7,"title":"x"}', '{"title":["x"]}',
+    '{"id":1},{}]} x', '{"id":1}]} x', '{"id":1},{"id":2}]} x', '{"spoken_languages":[{"name":"a"},{"name":1.5}]}',
+    '{"title":1e999}', '{"title":-1.5e-30}', '{"tagline":12345678901234567890123}', '{"title":true}', '{"title":"-1.5E30","tagline":"true"}', '{"title":0.10}',
 ]
 
 
@@ -30,7 +36,7 @@ def messages(spark, values):
 def test_only_whole_typed_objects_decode(spark, ansi):
     table = messages(spark, PAYLOADS)
     expected = {i for i, v in enumerate(PAYLOADS) if brute.decode(v.encode(), FILM_SCHEMA) is not None}
-    assert expected == {0, 1, 2}
+    assert {0, 1, 2, 18, 19, 23, 25, 35} == expected
     assert {r.offset for r in M.decode_films(table).collect()} == expected
     assert {r.offset for r in M.film_rejects(table).collect()} == set(range(len(PAYLOADS))) - expected
 
@@ -71,6 +77,22 @@ def test_inferred_documents_keep_their_values(spark, tmp_path):
     assert {r.id for r in ingest.read_films_inferred(spark, folder).collect()} == {9007199254740993, None, 7}
 
 
+def test_inferred_names_differ_by_case(spark, tmp_path, ansi):
+    folder = str(tmp_path)
+    values = [
+        '{"id":1,"Title":"a","genres":[{"Name":"b","id":"3"}]}', '{"id":2,"title":"c","genres":[{"name":"d"}]}', '{"title":"e","TITLE":5}',
+        '{"id":4} trailing', "{'id':1}", '{"id":1}{"id":2}', "3", "null", "[]", "",
+    ]
+    messages(spark, values).write.parquet(f"{folder}/film_messages.parquet")
+    found = [(r.id, r.title, r.genres) for r in ingest.read_films_inferred(spark, folder).select("id", "title", "genres").collect()]
+    assert sorted(found, key=str) == [(1, None, [(3, None)]), (2, "c", [(None, "d")]), (None, "e", None)]
+
+
+def test_inferred_tables_without_objects(spark, tmp_path):
+    messages(spark, ["null", "3"]).write.parquet(f"{tmp_path}/film_messages.parquet")
+    assert ingest.read_films_inferred(spark, str(tmp_path)).collect() == []
+
+
 @pytest.mark.parametrize("report", ["language_stats", "decade_stats", "genre_counts", "genre_popularity", "budget_by_language_count",
                                     "top_countries", "popularity_by_rating", "popularity_per_film_by_rating", "payback_by_rating"])
 def test_latest_reports_equal_reports_over_the_whole_upsert(spark, sf001, report):
