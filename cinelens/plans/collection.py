@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinelens.operators import collection as K
+from cinelens.operators import history
 from cinelens.operators import messages as M
+from cinelens.operators import similar
 from cinelens.operators.revenue import estimate_revenue as estimated_revenue
-from cinelens.sources.tables import read_films, read_messages
+from cinelens.sources.tables import read_films, read_listing, read_messages
 
 
 def recrawl_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,3 +64,13 @@ def pending_films(spark: SparkSession, folder: str) -> DataFrame:
 def estimate_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """What each budgeted film of the stored snapshot is estimated to earn."""
     return estimated_revenue(read_films(spark, folder, "film_snapshot"))
+
+
+def similar_films(spark: SparkSession, folder: str) -> DataFrame:
+    """For every stored film, the ten films with the most similar synopsis."""
+    return similar.similar_films(read_films(spark, folder, "film_snapshot"))
+
+
+def films_at_crawl(spark: SparkSession, folder: str) -> DataFrame:
+    """Every listing entry with its film's document as it stood when the page was fetched."""
+    return history.films_at_crawl(read_listing(spark, folder), read_films(spark, folder, "film_snapshot"), read_messages(spark, folder))

@@ -25,7 +25,7 @@ _SERIES = StructType([*_KEY, StructField("n_updates", LongType()), *_VALUES])
 _UPDATES = StructType([*_KEY, *_VALUES, *[DECODED_SCHEMA[c] for c in COORDINATES], StructField("batch_id", LongType())])
 
 # The date in UTC, whatever the session's time zone.
-_DAY = "date_from_unix_date(cast(floor(unix_seconds(timestamp) / 86400) as int))"
+UTC_DAY = "date_from_unix_date(cast(floor(unix_seconds(timestamp) / 86400) as int))"
 
 
 def daily_series(updates: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def start_popularity_history(stream: DataFrame, output: str, trigger: dict | Non
 
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = M.decode_films(batch).where(F.col("id").isNotNull()).select("id", F.expr(_DAY).alias("day"), *MEASURES, *COORDINATES)
+        new = M.decode_films(batch).where(F.col("id").isNotNull()).select("id", F.expr(UTC_DAY).alias("day"), *MEASURES, *COORDINATES)
         append_batch(new, f"{output}/updates", batch_id, partition_by=("day",))
         # A replayed batch must not see records that came after it.
         updates = read_table_or_empty(spark, f"{output}/updates", _UPDATES).where(F.col("batch_id") <= batch_id)
