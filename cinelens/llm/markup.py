@@ -36,13 +36,12 @@ class Block:
     text: str
 
 
-def parse(html: str) -> tuple[list[Block], dict[tuple[str, ...], int]]:
-    """The blocks of a page in order, and how often each path of elements opens.
+def parse(html: str) -> list[Block]:
+    """The blocks of a page in order.
 
     An element's name in a path carries its class, id and role words.
     """
     blocks: list[Block] = []
-    opened: dict[tuple[str, ...], int] = {}
     path: tuple[str, ...] = ()
     parts: list[str] = []
     at = 0
@@ -83,7 +82,6 @@ def parse(html: str) -> tuple[list[Block], dict[tuple[str, ...], int]]:
             path = path[:-1]
         roles = ".".join(sorted({w for found in _ROLE.findall(attributes) for w in "".join(found).lower().split()}))
         path = (*path, f"{name}.{roles}" if roles else name)
-        opened[path] = opened.get(path, 0) + 1
     parts.append(html[at:])
     flush()
-    return blocks, opened
+    return blocks
