@@ -13,15 +13,19 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinelens.llm.storage import stored
 from cinelens.llm.words import ALPHANUMERIC, Words, text_slices
 
-# Test text that one search step holds in each worker; larger sets take several steps.
+# Test text that a worker holds at a time.
 BLOCK_CHARS = 8_000_000
 # Candidate positions looked at together.
 _CANDIDATES = 2_000_000
@@ -131,48 +135,57 @@ def search(index: DataFrame, items: DataFrame, window: int = 10, slack: int = 0)
 
     A passage is ``window`` consecutive words of an item. With ``slack`` 0 it
     matches as an exact phrase; otherwise each word may stand up to that many
-    words from its place beside the rarest one. Items are sent to the workers
-    in blocks of bounded size, so the test set may be of any size.
+    words from its place beside the rarest one. Items are stored in files of
+    bounded size, which the tasks read one after another, so the test set may
+    be of any size.
     """
-    for searcher in _searchers(items, window, slack):
-        index = index.mapInArrow(searcher, _INDEX)
-    return index
+    return index.mapInArrow(_searcher(_item_files(items), window, slack), _INDEX)
 
 
-def _searchers(items: DataFrame, window: int, slack: int) -> Iterator:
-    """One search step per block of items."""
-    sizes = items.select(F.sum(F.length("text"))).first()[0] or 0
-    blocks = sizes // BLOCK_CHARS + 1
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        found = rows.select(F.col("item_id").cast("string"), "text").collect()
-        yield _searcher(*passages_of([tuple(r) for r in found], window), slack)
+def _item_files(items: DataFrame) -> list[str]:
+    """Store the items in files of about ``BLOCK_CHARS`` and return where they are."""
+    blocks = (items.select(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS + 1
+    texts = items.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
+    return stored(texts.repartition(blocks, "item_id", "text"), "benchmark-items").inputFiles()
 
 
-def _searcher(groups: list[Passages], names: list[str | None], slack: int):
+@lru_cache(maxsize=1)
+def _passages_in(path: str, window: int) -> tuple[list[Passages], list[str | None]]:
+    store, inner = fs.FileSystem.from_uri(path)
+    return passages_of([(row["item_id"], row["text"]) for row in pq.read_table(inner, filesystem=store).to_pylist()], window)
+
+
+def _searcher(files: list[str], window: int, slack: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(batch.num_rows):
-                row = batch.slice(i, 1).to_pylist()[0]
-                segment = _Segment(row)
-                size = segment.span - 1
-                edges, pairs = np.zeros(size + 1, np.int64), []
-                for passages in groups:
-                    for passage, first, last in segment.find(passages, slack):
-                        np.add.at(edges, first, 1)
-                        np.add.at(edges, last + 1, -1)
-                        docs = np.searchsorted(segment.bounds, first, "right") - 1
-                        pairs.append(np.unique(np.stack([docs, passages.items[passage]], 1), axis=0))
-                hits = np.packbits(np.cumsum(edges[:-1]) > 0) | np.frombuffer(row["hits"], np.uint8)
-                found = np.concatenate(pairs) if pairs else np.zeros((0, 2), np.int64)
-                row["hits"] = hits.tobytes()
-                row["found_docs"] += found[:, 0].astype("<i4").tobytes()
-                row["found_items"] += [names[j] for j in found[:, 1]]
+            rows = [batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)]
+            for file in files:
+                groups, names = _passages_in(file, window)
+                for row in rows:
+                    _mark(row, groups, names, slack)
+            for row in rows:
                 yield pa.RecordBatch.from_pylist([row], schema=batch.schema)
 
     return run
 
 
+def _mark(row: dict, groups: list[Passages], names: list[str | None], slack: int) -> None:
+    """Add to an index row the words and items that the passages match in it."""
+    segment = _Segment(row)
+    edges, pairs = np.zeros(segment.span, np.int64), []
+    for passages in groups:
+        for passage, first, last in segment.find(passages, slack):
+            np.add.at(edges, first, 1)
+            np.add.at(edges, last + 1, -1)
+            docs = np.searchsorted(segment.bounds, first, "right") - 1
+            pairs.append(np.unique(np.stack([docs, passages.items[passage]], 1), axis=0))
+    if pairs:
+        found = np.concatenate(pairs)
+        row["hits"] = (np.packbits(np.cumsum(edges[:-1]) > 0) | np.frombuffer(row["hits"], np.uint8)).tobytes()
+        row["found_docs"] += found[:, 0].astype("<i4").tobytes()
+        row["found_items"] += [names[j] for j in found[:, 1]]
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():
@@ -202,10 +215,7 @@ def overlap_by_document(searched: DataFrame) -> DataFrame:
 def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = 10, slack: int = 0) -> DataFrame:
     """How much of each document repeats passages of the test items.
 
-    Builds, searches and drops each index segment in one go, unless the items
-    fill several blocks.
+    Stores the index of ``docs``, searches it and counts, as the functions above do.
     """
-    first, *more = _searchers(items, window, slack)
-    if more:
-        return overlap_by_document(search(build_index(docs), items, window, slack))
-    return _texts(docs).mapInArrow(lambda batches: _count(first(_index(batches))), _OVERLAP)
+    run = _searcher(_item_files(items), window, slack)
+    return stored(build_index(docs), "phrase-index").mapInArrow(lambda batches: _count(run(batches)), _OVERLAP)

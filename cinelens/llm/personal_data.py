@@ -63,7 +63,8 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 _TOKEN = re.compile(r"[0-9]+|[^\W\d_]+|[^\w\s]|_|\w")
-_MARKED = re.compile(r"[0-9@]|[\[(]at[\])]| at [^\s@]{1,60} dot ")
+# Every address or number has a digit, an @ or a spelled-out one: "at" in brackets, or before a name with a dot.
+_MARKED = re.compile(r"[0-9@]|[\[(]\s*at\s*[\])]|\bat\s+[\w-]{1,60}(?:\.\w|\s*[\[(]?\s*dot\b)", re.I)
 _NEAR = 40  # characters kept around a marked one
 
 
@@ -160,7 +161,8 @@ def _runs(tokens: list[re.Match], tags: np.ndarray) -> Iterator[Span]:
         at = stop
 
 
-_ADDRESS = re.compile(r"[\w.%+-]+\s?[\[(]?(?:@|\bat\b)[\])]?\s?[\w-]+(?:(?:\s?\.|\s?[\[(]?\bdot\b[\])]?\s?)[\w-]+)+")
+_ADDRESS = re.compile(
+    r"[\w.%+-]+\s?[\[(]?\s?(?:@|\bat\b)\s?[\])]?\s?[\w-]+(?:(?:\s?\.|\s?[\[(]?\s?\bdot\b\s?[\])]?\s?)[\w-]+)+", re.I)
 
 
 def _plausible(kind: str, text: str) -> bool:

@@ -14,6 +14,11 @@ EXAMPLES = [
     "his address {email:lee_07 [at] post.example.org} is old",
     "ask {email:info (at) example (dot) com} about the order",
     "write {email:mia.55@mail4 .example.com} soon",
+    "mail {email:kim [ at ] example [ dot ] net} with your questions",
+    "try {email:ole.berg at post.example.org} on weekdays",
+    "{email:nina at example dot com} knows more",
+    "she looked at example.com for shoes",
+    "prices at shop.example.net are lower",
     "call {phone:(017) 555-7713} after six",
     "my number is {phone:555-201-3344} at work",
     "phone {phone:+1*** (974)%%% 555-3436} for help",

@@ -4,11 +4,15 @@ The model is logistic over statistics of the whole text. It minimises the
 non-negative unbiased risk of positive-unlabelled learning: unlabelled text
 stands for the population, and what the positives contribute to it is
 subtracted by way of the class prior, but never below zero. The prior is
-estimated from the same two samples. No negative label is used.
+estimated from the same texts. No negative label is used.
+
+All unlabelled documents count: their statistics are measured once and stored,
+and every step of the fit adds up its gradient and curvature over all of them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -79,75 +83,127 @@ class QualityModel:
         return np.concatenate([z, np.ones((len(z), 1))], 1)
 
 
-def _descend(gradient, n: int, steps: int = 600, rate: float = 0.05) -> np.ndarray:
-    """Minimise by Adam from zero."""
-    w, m, v = np.zeros(n), np.zeros(n), np.zeros(n)
-    for step in range(1, steps + 1):
-        g = gradient(w)
-        m, v = 0.9 * m + 0.1 * g, 0.999 * v + 0.001 * g * g
-        w = w - rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
-    return w
+def prior_thresholds(positive: np.ndarray) -> np.ndarray:
+    """Scores that leave from nearly all to a fifth of the positives above them, so that no ratio is one of a few documents."""
+    return np.quantile(positive, np.linspace(0.02, 0.8, 40))
 
 
-def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
-    """Share of positives among the unlabelled, from the scores of both samples.
+def estimate_prior(positive: np.ndarray, above: np.ndarray) -> float:
+    """Share of positives among the unlabelled.
 
+    ``above`` is the share of unlabelled scores at or above each threshold.
     Above any threshold the unlabelled hold at least their positives, so the
     least ratio of the two survival rates bounds the share from above, and
-    meets it where no negative passes. Thresholds stop where a fifth of the
-    positives is left, so that the ratio is not one of a few documents.
+    meets it where no negative passes.
     """
-    thresholds = np.quantile(positive, np.linspace(0.02, 0.8, 40))
-    above = lambda scores: 1 - np.searchsorted(np.sort(scores), thresholds) / len(scores)
-    return float(np.clip(np.min(above(unlabelled) / np.maximum(above(positive), 1e-9)), 0.01, 0.99))
+    passed = 1 - np.searchsorted(np.sort(positive), prior_thresholds(positive)) / len(positive)
+    return float(np.clip(np.min(above / np.maximum(passed, 1e-9)), 0.01, 0.99))
 
 
-def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, penalty: float = 1e-3) -> QualityModel:
-    """Fit on feature rows of trusted positives and of unlabelled text.
+def _measured(docs: DataFrame) -> DataFrame:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in text_slices(batch):
+                yield pa.record_batch({"x": pa.array(list(features(rows.column("text"))), pa.list_(pa.float64()))})
 
-    Without positives or unlabelled text every score is 0.5.
-    """
-    model = QualityModel(np.zeros(N_FEATURES), np.ones(N_FEATURES), np.zeros(N_FEATURES + 1), 0.5)
-    if not len(positive) or not len(unlabelled):
-        return model
-    model.mean, model.scale = unlabelled.mean(0), unlabelled.std(0) + 0.01
-    p, u = model._design(positive), model._design(unlabelled)
-    slope = lambda x, sign, w: -sign * _sigmoid(-sign * (x @ w)) @ x / len(x)
-    ridge = lambda w: 2 * penalty * np.append(w[:-1], 0)
-    apart = _descend(lambda w: slope(p, 1, w) + slope(u, -1, w) + ridge(w), p.shape[1], 200)
-    model.prior = prior = estimate_prior(p @ apart, u @ apart)
-
-    def gradient(w: np.ndarray) -> np.ndarray:
-        loss = lambda x: np.logaddexp(0, x @ w).mean()
-        negative = slope(u, -1, w) - prior * slope(p, -1, w)
-        if loss(u) - prior * loss(p) < 0:  # the estimate has gone below any true risk: step back
-            return -negative + ridge(w)
-        return prior * slope(p, 1, w) + negative + ridge(w)
-
-    model.weights = _descend(gradient, p.shape[1])
-    return model
+    return docs.select(F.col("text").cast("string")).mapInArrow(measure, "x array<double>")
 
 
-def train_quality(docs: DataFrame, positives: DataFrame, unlabelled: DataFrame, sample: int = 10_000) -> QualityModel:
-    """Fit on at most ``sample`` documents of each kind, chosen by a hash of their id.
+def _matrix(batch: pa.RecordBatch) -> np.ndarray:
+    return batch.column("x").flatten().to_numpy().reshape(-1, N_FEATURES)
+
+
+def _terms(x: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """Over all rows the sums of ``log(1 + exp(x @ w))``, of its gradient and of its curvature, and the number of rows."""
+    z = x @ w
+    s = _sigmoid(z)
+    return np.concatenate([[np.logaddexp(0, z).sum()], s @ x, ((x.T * (s * (1 - s))) @ x).ravel(), [len(x)]])
+
+
+@dataclass
+class Loss:
+    """Means of what :func:`_terms` adds up."""
+
+    value: float
+    gradient: np.ndarray
+    curvature: np.ndarray
+
+    @classmethod
+    def of(cls, sums: np.ndarray, n: int) -> Loss:
+        means = sums / sums[-1]
+        return cls(means[0], means[1 : n + 1], means[n + 1 : -1].reshape(n, n))
+
 
-    ``positives`` and ``unlabelled`` hold the ``doc_id`` of documents of ``docs``.
+def _loss_over(measured: DataFrame, model: QualityModel, w: np.ndarray) -> Loss:
+    """The loss of calling all documents of a stored table good."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = sum((_terms(model._design(_matrix(batch)), w) for batch in batches), np.zeros(2 + len(w) + len(w) ** 2))
+        yield pa.record_batch({"place": np.arange(len(sums)), "value": sums})
+
+    rows = measured.mapInArrow(add_up, "place long, value double").groupBy("place").agg(F.sum("value").alias("value")).orderBy("place")
+    return Loss.of(np.array([row.value for row in rows.collect()]), len(w))
+
+
+def fit(p: np.ndarray, unlabelled: Callable[[np.ndarray], Loss], prior: float | None = None, penalty: float = 1e-3) -> np.ndarray:
+    """Newton's method on the risk of positive-unlabelled learning.
+
+    Without a ``prior`` the weights tell the positives ``p`` from unlabelled text.
     """
-    by_hash = lambda ids: ids.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    chosen = stored(
-        by_hash(positives).withColumn("trusted", F.lit(True)).unionByName(by_hash(unlabelled).withColumn("trusted", F.lit(False))),
-        "quality-sample",
-    )
+    n = p.shape[1]
+    w, ridge = np.zeros(n), 2 * penalty * np.append(np.ones(n - 1), 1e-3)
+    before = w
+    for _ in range(12):
+        u = unlabelled(w)
+        if prior is None:
+            missed = Loss.of(_terms(-p, w), n)
+            gradient, curvature = u.gradient + missed.gradient, u.curvature + missed.curvature
+        elif u.value < prior * Loss.of(_terms(p, w), n).value:
+            w = (before + w) / 2  # below any true risk: step back
+            continue
+        else:
+            gradient, curvature = u.gradient - prior * p.mean(0), u.curvature
+        step = np.linalg.solve(curvature + np.diag(ridge), gradient + ridge * w)
+        step *= min(1, 2 / max(np.abs(step).max(), 1e-9))
+        before, w = w, w - step
+        if np.abs(step).max() < 0.01:
+            break
+    return w
 
-    def measure(batches):
+
+def _share_above(measured: DataFrame, model: QualityModel, weights: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in text_slices(batch):
-                yield pa.record_batch({"trusted": rows.column("trusted"), "x": pa.array(list(features(rows.column("text"))), pa.list_(pa.float64()))})
+            scores = np.sort(model._design(_matrix(batch)) @ weights)
+            yield pa.record_batch({"n": [len(scores)], "above": [(len(scores) - np.searchsorted(scores, thresholds)).tolist()]})
 
-    rows = docs.select("doc_id", F.col("text").cast("string")).join(chosen, "doc_id").select("trusted", "text")
-    found = rows.mapInArrow(measure, "trusted boolean, x array<double>").toPandas()
-    of = lambda kind: np.array(found.x[found.trusted == kind].tolist()).reshape(-1, N_FEATURES)
-    return fit_positive_unlabelled(of(True), of(False))
+    row = measured.mapInArrow(count, "n long, above array<long>").agg(
+        F.sum("n"), F.array(*[F.sum(F.col("above")[i]) for i in range(len(thresholds))])).first()
+    return np.array(row[1]) / row[0]
+
+
+def train_quality(docs: DataFrame, positives: DataFrame, unlabelled: DataFrame, sample: int = 10_000) -> QualityModel:
+    """Fit on trusted positives and on all unlabelled documents.
+
+    ``positives`` holds the ``doc_id`` of documents of ``docs``; at most
+    ``sample`` of them are used, chosen by a hash of their id. ``unlabelled``
+    holds texts. Without positives or unlabelled text every score is 0.5.
+    """
+    model = QualityModel(np.zeros(N_FEATURES), np.ones(N_FEATURES), np.zeros(N_FEATURES + 1), 0.5)
+    chosen = positives.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    found = _measured(docs.join(stored(chosen, "quality-positives"), "doc_id")).toPandas()
+    positive = np.array(found.x.tolist()).reshape(-1, N_FEATURES)
+    measured = stored(_measured(unlabelled), "quality-unlabelled")
+    moments = [f(F.col("x")[i]) for i in range(N_FEATURES) for f in (F.avg, F.stddev_pop)]
+    mean_and_scale = measured.agg(*moments).first()
+    if not len(positive) or mean_and_scale[0] is None:
+        return model
+    model.mean, model.scale = np.array(mean_and_scale[::2]), np.array(mean_and_scale[1::2]) + 0.01
+    p, unlabelled_loss = model._design(positive), lambda w: _loss_over(measured, model, w)
+    apart = fit(p, unlabelled_loss)
+    model.prior = estimate_prior(p @ apart, _share_above(measured, model, apart, prior_thresholds(p @ apart)))
+    model.weights = fit(p, unlabelled_loss, model.prior)
+    return model
 
 
 def quality_score(text: Column | str, model: QualityModel) -> Column:

@@ -28,8 +28,7 @@ from cinelens.llm.encoding import piece_encoder
 from cinelens.llm.storage import make_folder, mapped
 from cinelens.llm.words import text_slices
 
-NO_ID = np.iinfo(np.int64).min
-_PART = "part long, name string, dtype string, n_docs long, n_tokens long"
+_PART = "part long, name string, dtype string, n_docs long, n_without_id long, n_tokens long"
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int) -> DataFrame:
@@ -45,13 +44,14 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         part = TaskContext.get().partitionId()
         name = f"part-{part:06d}-{uuid.uuid4().hex}"
         store, root = fs.FileSystem.from_uri(folder)
-        lengths, files = [0], None
+        lengths, without_id, files = [0], 0, None
         for batch in batches:
             for rows in text_slices(batch):
                 files = files or [store.open_output_stream(f"{root}/{name}.{kind}") for kind in ("ids", "docs")]
                 encoded = encoder.encode(rows.column("text"))
                 files[0].write(np.insert(encoded.ids, encoded.bounds[1:], end_id).tobytes())
-                files[1].write(rows.column("doc_id").fill_null(NO_ID).to_numpy().astype("<i8").tobytes())
+                files[1].write(rows.column("doc_id").fill_null(0).to_numpy().astype("<i8").tobytes())
+                without_id += rows.column("doc_id").null_count
                 lengths += (np.diff(encoded.bounds) + 1).tolist()
         if files:
             for file in files:
@@ -61,7 +61,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
                 file.write(offsets.astype("<u8").tobytes())
             yield pa.record_batch({
                 "part": [part], "name": [name], "dtype": [encoder.dtype.str],
-                "n_docs": [len(lengths) - 1], "n_tokens": [int(offsets[-1])],
+                "n_docs": [len(lengths) - 1], "n_without_id": [without_id], "n_tokens": [int(offsets[-1])],
             })
 
     make_folder(folder)
@@ -105,14 +105,16 @@ def map_documents(
                 at = offsets[start : start + 1001]
                 names = np.array(doc_ids[start : start + 1000])
                 yield pa.record_batch({
-                    "doc_id": pa.array(names, mask=names == NO_ID),
+                    # Documents without an id come first.
+                    "doc_id": pa.array(names, mask=np.arange(start, start + len(names)) < part["n_without_id"]),
                     "start": at[:-1] + part["base"],
                     "n_tokens": np.diff(at),
                     **columns([ids[a:b] for a, b in zip(at[:-1], at[1:])]),
                 })
 
-    # One part to a task; a part is as large as the partition that wrote it.
-    spread = manifest.repartition(F.col("part"))
+    # One part to a task; a part is as large as the partition that wrote it. Spark
+    # would merge these small rows into one task if their number were left to it.
+    spread = manifest.repartitionByRange(max(1, manifest.count()), "part")
     return spread.mapInArrow(read, f"doc_id long, start long, n_tokens long, {schema}")
 
 

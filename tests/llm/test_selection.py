@@ -143,3 +143,11 @@ def test_copies_of_one_page_are_no_template(spark):
     rows = [(i, "https://a.example/1", page("<p>the only article</p>").replace("Buy", f"Buy {i % 7}")) for i in range(30)]
     found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r.text for r in found} == {"Title\nthe only article"} and len(found) == 30
+
+
+def test_spelled_out_addresses(spark):
+    """Made-up addresses that no fixed pattern finds, and text that only looks like one."""
+    forms = ["anna (AT) example (DOT) org", "anna.berg at example.org", "anna [ at ] example [ dot ] org", "ANNA at EXAMPLE dot ORG"]
+    texts = [f"please write to {form} for details" for form in forms] + ["we met at home. Then we left", "look at this dot", "she looked at example.com for books"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", personal_data("text").alias("spans")).collect()
+    assert [[r.text[s.start : s.end] for s in r.spans] for r in rows] == [[form] for form in forms] + [[]] * 3

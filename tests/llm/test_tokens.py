@@ -46,6 +46,18 @@ def test_token_files_round_trip(spark, make_docs, odd_texts, scratch, tokenizer)
     assert token_ids(write_token_files(make_docs([]), f"{scratch}/none", PATH, 2)).collect() == []
 
 
+def test_parts_are_read_by_tasks_of_their_own(spark, make_docs, scratch):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    lowest = -(2**63)
+    docs = make_docs([words(50, i) for i in range(60)], ids=[None, lowest, *range(58)]).repartition(4)
+    manifest = write_token_files(docs, f"{scratch}/tokens", PATH, 2)
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    n = manifest.count()
+    readers = token_ids(manifest).select("doc_id", F.spark_partition_id().alias("task")).collect()
+    assert n > 1 and len({r.task for r in readers}) == n
+    assert {r.doc_id for r in readers} == {None, lowest, *range(58)}
+
+
 def test_edited_counts_equal_encoding_anew(spark, tokenizer):
     pick = random.Random(9)
     rows = []
