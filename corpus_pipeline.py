@@ -3,7 +3,7 @@
 Each stage takes the documents that the one before kept and returns those it
 keeps; the last returns where each document's token ids lie. Ids may repeat or
 be missing, so the first stage numbers its rows: deduplication and
-decontamination drop documents by that number, ``row_key``.
+decontamination drop documents by that number, ``row_key``, and mixing draws by it.
 """
 
 from __future__ import annotations
@@ -45,14 +45,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that repeat ten words in a row of the benchmark."""
     found = decontamination.benchmark_overlap(_by_key(docs), queries.read(spark, folder, "benchmark"))
-    return _without(docs, found.where("n_hit > 0").withColumnRenamed("doc_id", "row_key")).drop("row_key")
+    return _without(docs, found.where("n_hit > 0").withColumnRenamed("doc_id", "row_key"))
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take every source near its target, leaving out or repeating documents."""
-    sizes = stored(mixing.with_sizes(docs.select("doc_id", "source", "text")).drop("text"), "mixing-sizes")
-    mixed = mixing.with_copies(mixing.with_sizes(docs), mixing.mixing_plan(sizes))
-    return mixed.where("copies > 0").withColumn("copy", F.explode(F.expr("sequence(1, copies)"))).select(docs.columns)
+    # The document travels as one column, so that none of its own can clash with the mix's.
+    document = F.struct(*[c for c in docs.columns if c != "row_key"]).alias("document")
+    rows = docs.select(document, F.col("row_key").alias("doc_id"), "source", "text")
+    sizes = stored(mixing.with_sizes(rows.drop("document")).drop("text"), "mixing-sizes")
+    mixed = mixing.with_copies(mixing.with_sizes(rows), mixing.mixing_plan(sizes))
+    return mixed.where("copies > 0").select("document", F.explode(F.expr("sequence(1, copies)"))).select("document.*")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
