@@ -27,8 +27,12 @@ from cinelens.llm.words import ALPHANUMERIC, Words, text_slices
 
 # Test text that a worker holds at a time.
 BLOCK_CHARS = 8_000_000
+# Text that a segment of the index covers; larger rows would strain the memory of the tasks that store them.
+SEGMENT_BYTES = 1 << 18
 # Candidate positions looked at together.
-_CANDIDATES = 2_000_000
+_CANDIDATES = 500_000
+# Segments that a task searches for one file of items before it reads the next.
+_SEGMENTS = 64
 
 _INDEX = ("doc_ids array<long>, bounds binary, terms binary, term_bounds binary, positions binary, "
           "hits binary, found_docs binary, found_items array<string>")
@@ -36,7 +40,7 @@ _INDEX = ("doc_ids array<long>, bounds binary, terms binary, term_bounds binary,
 
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows in text_slices(batch):
+        for rows in text_slices(batch, size=SEGMENT_BYTES):
             words = Words(rows.column("text"), ALPHANUMERIC)
             order = np.argsort(words.hashes, kind="stable")
             terms, firsts = np.unique(words.hashes[order], return_index=True)
@@ -158,13 +162,13 @@ def _passages_in(path: str, window: int) -> tuple[list[Passages], list[str | Non
 def _searcher(files: list[str], window: int, slack: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)]
-            for file in files:
-                groups, names = _passages_in(file, window)
-                for row in rows:
-                    _mark(row, groups, names, slack)
-            for row in rows:
-                yield pa.RecordBatch.from_pylist([row], schema=batch.schema)
+            for start in range(0, batch.num_rows, _SEGMENTS):
+                rows = batch.slice(start, _SEGMENTS).to_pylist()
+                for file in files:
+                    groups, names = _passages_in(file, window)
+                    for row in rows:
+                        _mark(row, groups, names, slack)
+                yield pa.RecordBatch.from_pylist(rows, schema=batch.schema)
 
     return run
 

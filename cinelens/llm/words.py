@@ -29,8 +29,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows with about ``SLICE_BYTES`` of text each.
+def text_slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows with about ``size`` bytes of text each.
 
     NULL texts become empty ones. A longer single text is a slice of its own.
     """
@@ -41,7 +41,7 @@ def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.Reco
     start = 0
     while start < batch.num_rows:
         taken = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, taken + SLICE_BYTES, side="right")))
+        stop = max(start + 1, int(np.searchsorted(ends, taken + size, side="right")))
         yield batch.slice(start, stop - start)
         start = stop
 
