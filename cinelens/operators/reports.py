@@ -14,6 +14,8 @@ a real mean. Means skip NULL measures and include zeros.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -198,3 +200,48 @@ def film_derived_fields(films: DataFrame) -> DataFrame:
         payback_index("revenue", "budget").alias("payback_index"),
         roi_pct("revenue", "budget").alias("roi_pct"),
     )
+
+
+def report_cube(films: DataFrame) -> DataFrame:
+    """Film counts and means for every combination of language, decade and rating bucket, with all subtotals.
+
+    ``by_language``, ``by_decade`` and ``by_rating`` tell what a row is grouped
+    by; a key that is not grouped by is NULL. Films without a decade or rating
+    bucket form groups of their own. All eight groupings are added up from the
+    finest one, so films are shuffled as group sums, once.
+    """
+    keys = ["original_language", "decade", "rating_bucket"]
+    measures = {"rating": "vote_average", "popularity": "popularity", "budget": "budget"}
+    finest = (
+        released_films(films)
+        .select("original_language", (decade_bucket("release_date") * 10).alias("decade"),
+                rating_bucket("vote_average").alias("rating_bucket"), *measures.values())
+        .groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("n"),
+            *[F.count(m).alias(f"n_{name}") for name, m in measures.items()],
+            *[F.sum(F.col(m).cast("double")).alias(f"sum_{name}") for name, m in measures.items()])
+    )
+    grouped = [(F.grouping(key) == 0).alias(by) for key, by in zip(keys, ["by_language", "by_decade", "by_rating"])]
+    means = [F.try_divide(F.sum(f"sum_{name}"), F.sum(f"n_{name}")).alias(f"avg_{name}") for name in measures]
+    cube = finest.cube(*keys).agg(*grouped, F.sum("n").alias("n_films"), *means)
+    return cube.where("n_films > 0").select("by_language", "by_decade", "by_rating", *keys, "n_films", *[f"avg_{name}" for name in measures])
+
+
+# Of the ranks of a genre's ratings, the share that a threshold may be off by is one in this number.
+QUANTILE_ACCURACY = 1000
+
+
+def rating_quantiles(films: DataFrame, percents: Sequence[int] = (10, 25, 50, 75, 90)) -> DataFrame:
+    """Per genre the rating below which ``percent`` percent of its released films lie.
+
+    Thresholds are ratings that occur in the genre, read from summaries of
+    bounded size that tasks merge, so a genre of any size needs no sort.
+    """
+    ratings = explode_names(released_films(films), "genres", "genre", "vote_average").where("vote_average is not null")
+    shares = F.array(*[F.lit(p / 100) for p in percents])
+    return (
+        ratings.groupBy("genre")
+        .agg(F.count(F.lit(1)).alias("n_ratings"), F.percentile_approx("vote_average", shares, QUANTILE_ACCURACY).alias("thresholds"))
+        .select("genre", "n_ratings", F.explode(F.arrays_zip(F.array(*map(F.lit, percents)).alias("percent"), F.col("thresholds").alias("rating"))).alias("x"))
+        .select("genre", "x.percent", "n_ratings", "x.rating")
+    )

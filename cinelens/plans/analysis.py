@@ -24,16 +24,18 @@ def read_chart_series(spark: SparkSession, path: str) -> DataFrame:
 
 
 def analyse_films(spark: SparkSession, folder: str, output: str | None = None,
-                  fmt: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
+                  fmt: str = "parquet", options: dict[str, str] | None = None, films: DataFrame | None = None) -> DataFrame:
     """Read the landed collection, compute all reports, write the nine charts by chart.
 
     Reads ``film_details`` with the explicit film schema and writes the
     chart series to ``output`` (a fresh run folder by default), one
     sub-folder per chart. ``fmt`` and ``options`` name a collection kept in
-    another format or store. Returns the written table.
+    another format or store; ``films`` is a collection already read. Returns
+    the written table.
     """
     output = output or run_folder(spark, "analyse_films")
-    write_reports(C.chart_series(read_films(spark, folder, fmt=fmt, options=options)), output)
+    films = read_films(spark, folder, fmt=fmt, options=options) if films is None else films
+    write_reports(C.chart_series(films), output)
     return read_chart_series(spark, output)
 
 

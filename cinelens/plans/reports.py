@@ -196,3 +196,13 @@ def latest_chart_series(spark: SparkSession, folder: str, output: str | None = N
     output = output or run_folder(spark, "latest_chart_series")
     write_reports(C.chart_series(current_films(spark, folder)), output)
     return spark.read.schema(CHART_SCHEMA).parquet(output).select(*CHART_FIELDS)
+
+
+def report_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and means by language, decade and rating bucket, with all subtotals."""
+    return R.report_cube(films(spark, folder))
+
+
+def rating_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Rating thresholds of every genre."""
+    return R.rating_quantiles(films(spark, folder))

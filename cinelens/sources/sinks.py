@@ -179,7 +179,8 @@ def publish_films(
     a run that stops half way has published nothing and the next one does
     it all. The check reads only the entry-key columns, never the values.
     ``partition_by`` (columns of ``entry_key``, such as the crawl)
-    partitions the folder for its readers.
+    partitions the folder for its readers. Messages also get a topic, partition,
+    offset and timestamp, so they can be consumed like a topic's.
 
     With ``fmt="kafka"`` rows go to the topic named in ``options``; the
     Kafka sink is at-least-once, so consumers de-duplicate on the entry key.
@@ -190,6 +191,9 @@ def publish_films(
         return
     spark = df.sparkSession
     published = read_published(spark, path, out.schema, fmt).select(*entry_key)
-    out = out.join(published, list(entry_key), "left_anti")
     run = max(versions(spark, path, unfinished=True), default=-1) + 1
+    # The coordinates that a broker would give: a run is a partition of the topic.
+    out = out.join(published, list(entry_key), "left_anti").select(
+        "*", F.lit(path.rstrip("/").rsplit("/", 1)[-1]).alias("topic"), F.lit(run).alias("partition"),
+        F.monotonically_increasing_id().alias("offset"), F.current_timestamp().alias("timestamp"))
     write_table(out, f"{path.rstrip('/')}/version={run}", partition_by, fmt, mode="error")

@@ -43,6 +43,12 @@ def messages_of(spark: SparkSession, folder: str, table: str = MESSAGES, **kw) -
     return message_columns(subscribe_films(spark, folder, file_glob=f"{table}.{fmt}", **kw))
 
 
+def published_messages(spark: SparkSession, path: str) -> DataFrame:
+    """What ``publish_films`` wrote under ``path``, opened as a stream that follows later runs."""
+    options = {"recursiveFileLookup": "true"}  # runs and crawls are folders, not columns of a message
+    return message_columns(subscribe_films(spark, path, options=options, max_files_per_trigger=FILES_PER_BATCH))
+
+
 def start_landing(
     stream: DataFrame,
     output: str,

@@ -7,6 +7,7 @@ import os
 
 import pyarrow.parquet as pq
 
+from cinelens.operators import charts as C
 from cinelens.operators import listing as L
 from cinelens.plans import analysis, ingest
 from cinelens.sources.tables import read_films, read_listing
@@ -103,3 +104,20 @@ def test_ranking_history_over_crawls(spark):
     assert sorted((r.crawl_id, r.kind, r.page, r.id or 0) for r in left) == [
         (4, "film", 1, 7), (4, "page", 2, 0), (6, "page", 1, 0), (6, "page", 2, 0), (7, "page", 2, 0), (9, "film", 1, 7),
     ]
+
+
+def test_jobs_feed_each_other(spark, odd, scratch):
+    """Collect publishes, land lands what was published, analyse charts what was landed."""
+    from cinelens.__main__ import main
+    from cinelens.plans.analysis import read_chart_series
+    from cinelens.schemas import FILM_SCHEMA
+    from cinelens.sources.sinks import read_table_or_empty
+
+    main(["collect", "--tables", odd, "--output", f"{scratch}/collect"])
+    main(["land", "--tables", odd, "--messages", f"{scratch}/collect/messages", "--output", f"{scratch}/land", "--sink-format", "orc"])
+    main(["analyse", "--tables", odd, "--films", f"{scratch}/land/films", "--output", f"{scratch}/charts", "--format", "orc"])
+    landed = read_table_or_empty(spark, f"{scratch}/land/films", FILM_SCHEMA, "orc")
+    collected = L.enrich_listing(read_listing(spark, odd), read_films(spark, odd), L.MAX_PAGES).select(*FILM_SCHEMA.fieldNames())
+    assert landed.count() > 0 and landed.exceptAll(collected).count() == 0 and collected.exceptAll(landed).count() == 0
+    expected = C.chart_series(collected)
+    assert sorted(map(str, read_chart_series(spark, f"{scratch}/charts").collect())) == sorted(map(str, expected.collect()))

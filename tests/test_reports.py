@@ -118,3 +118,33 @@ def test_matches_sql_statement(spark, name, tables):
     if name not in ORDERED:
         got, want = sorted(got, key=repr), sorted(want, key=repr)
     assert got == want
+
+
+def test_cube_holds_the_reports_and_one_total(spark, odd):
+    from cinelens.plans import reports
+    cube = [r.asDict() for r in reports.report_cube(spark, odd).collect()]
+    by = lambda *keys: [r for r in cube if tuple(k for k in ("language", "decade", "rating") if r[f"by_{k}"]) == keys]
+    [total] = by()
+    for keys in [("language",), ("decade", "rating"), ("language", "decade", "rating")]:
+        assert sum(r["n_films"] for r in by(*keys)) == total["n_films"]
+    decades = {r["decade"]: (r["n_films"], pytest.approx(r["avg_rating"])) for r in by("decade") if r["decade"] is not None}
+    assert decades == {r.decade: (r.n_films, r.avg_rating) for r in reports.decade_stats(spark, odd).collect()}
+    assert any(r["original_language"] is None for r in by("language"))
+
+
+def test_quantiles_lie_within_a_percent(spark, odd):
+    from collections import defaultdict
+
+    from cinelens.plans import reports
+    from cinelens.sources.tables import read_films
+    ratings = defaultdict(list)
+    for film in read_films(spark, odd).where("status = 'Released' and vote_average is not null").collect():
+        for genre in film.genres or []:
+            ratings[genre and genre.name].append(film.vote_average)
+    found = reports.rating_quantiles(spark, odd).collect()
+    assert {(r.genre, r.percent) for r in found} == {(g, p) for g in ratings for p in (10, 25, 50, 75, 90)}
+    for r in found:
+        values = ratings[r.genre]
+        assert r.n_ratings == len(values) and r.rating in values
+        assert sum(v < r.rating for v in values) <= (r.percent + 1) / 100 * len(values)
+        assert sum(v <= r.rating for v in values) >= (r.percent - 1) / 100 * len(values)
