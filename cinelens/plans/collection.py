@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cinelens.operators import collection as K
 from cinelens.operators import history
 from cinelens.operators import messages as M
-from cinelens.operators import similar
+from cinelens.operators import refresh, similar
+from cinelens.operators.companies import company_ranking as ranked_companies
 from cinelens.operators.revenue import estimate_revenue as estimated_revenue
+from cinelens.operators.same_film import same_film_groups as grouped_films
+from cinelens.session import run_folder, stored
+from cinelens.sources.sinks import write_table
 from cinelens.sources.tables import read_films, read_listing, read_messages
 
 
@@ -74,3 +79,24 @@ def similar_films(spark: SparkSession, folder: str) -> DataFrame:
 def films_at_crawl(spark: SparkSession, folder: str) -> DataFrame:
     """Every listing entry with its film's document as it stood when the page was fetched."""
     return history.films_at_crawl(read_listing(spark, folder), read_films(spark, folder, "film_snapshot"), read_messages(spark, folder))
+
+
+def company_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Production companies by their standing in the network of co-productions."""
+    return ranked_companies(read_films(spark, folder, "film_snapshot"))
+
+
+def same_film_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of ids under which one film is stored or listed."""
+    columns = ["id", "release_date", "original_title"]
+    listed = read_listing(spark, folder).select(F.explode("results").alias("entry")).select(*[f"entry.{c}" for c in columns])
+    return grouped_films(read_films(spark, folder).select(*columns).unionByName(listed))
+
+
+def refresh_from_listing(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The stored collection with what crawl listings say; films still to be fetched go to ``<output>/to_fetch``."""
+    snapshot = read_films(spark, folder, "film_snapshot")
+    newest = stored(refresh.newest_entries(read_listing(spark, folder)), "newest-entries")
+    output = output or run_folder(spark, "refresh_from_listing")
+    write_table(refresh.films_to_fetch(snapshot, newest), f"{output}/to_fetch")
+    return refresh.refresh_films(snapshot, newest)

@@ -9,6 +9,7 @@ the file source then picks up new files as they land.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cinelens.schemas import MESSAGE_SCHEMA
 
@@ -20,6 +21,7 @@ def subscribe_films(
     file_glob: str | None = None,
     options: dict[str, str] | None = None,
     max_files_per_trigger: int | None = None,
+    schema: StructType = MESSAGE_SCHEMA,
 ) -> DataFrame:
     """Open the film message stream.
 
@@ -27,12 +29,13 @@ def subscribe_films(
     ``options`` (``kafka.bootstrap.servers``, ``subscribe``). For file
     formats ``path`` is the folder to watch and ``file_glob`` optionally
     restricts which files in it are messages. ``max_files_per_trigger``
-    bounds how much one micro-batch takes in.
+    bounds how much one micro-batch takes in. ``schema`` is that of the files,
+    should they hold something else than messages.
     """
     reader = spark.readStream.format(fmt).options(**(options or {}))
     if path is None:
         return reader.load()
-    reader = reader.schema(MESSAGE_SCHEMA)
+    reader = reader.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cinelens.operators import messages as M
-from cinelens.schemas import DECODED_SCHEMA, ROUTED_SCHEMA
+from cinelens.schemas import DECODED_SCHEMA, LISTING_PAGE_SCHEMA, ROUTED_SCHEMA
 from cinelens.session import run_folder
 from cinelens.sources.sinks import append_batch, is_folder, read_table_or_empty
 from cinelens.sources.streams import subscribe_films
@@ -33,14 +33,23 @@ def messages_of(spark: SparkSession, folder: str, table: str = MESSAGES, **kw) -
     ``options`` name another file format, or a source such as ``kafka`` that
     needs no folder.
     """
-    fmt = kw.get("fmt", "parquet")
+    fmt = kw.pop("fmt", "parquet")
     if fmt not in FILE_FORMATS:
-        return message_columns(subscribe_films(spark, **kw))
-    kw.setdefault("max_files_per_trigger", FILES_PER_BATCH)
+        return message_columns(subscribe_films(spark, fmt=fmt, **kw))
+    return message_columns(_table_stream(spark, folder, table, fmt, **kw))
+
+
+def pages_of(spark: SparkSession, folder: str, table: str = "listing_pages", fmt: str = "parquet") -> DataFrame:
+    """The stored listing pages ``<folder>/<table>.<fmt>`` opened as a file stream."""
+    return _table_stream(spark, folder, table, fmt, schema=LISTING_PAGE_SCHEMA)
+
+
+def _table_stream(spark: SparkSession, folder: str, table: str, fmt: str, **kw) -> DataFrame:
+    kw = {"max_files_per_trigger": FILES_PER_BATCH, **kw, "fmt": fmt}
     path = f"{folder.rstrip('/')}/{table}.{fmt}"
     if is_folder(spark, path):
-        return message_columns(subscribe_films(spark, path, **kw))
-    return message_columns(subscribe_films(spark, folder, file_glob=f"{table}.{fmt}", **kw))
+        return subscribe_films(spark, path, **kw)
+    return subscribe_films(spark, folder, file_glob=f"{table}.{fmt}", **kw)
 
 
 def published_messages(spark: SparkSession, path: str) -> DataFrame:
