@@ -9,8 +9,10 @@ confirmed on their full sets.
 Texts with the same set are collapsed first. The members of a band's bucket
 are compared within one task; pairs that earlier links of the bucket already
 connect are skipped, so a bucket returns fewer links than it has members. A
-bucket too large for a task is dealt out in blocks, each pair of blocks to a
-task of its own, so that no pair is lost.
+bucket too large for a task is dealt out in blocks, each compared on its own
+first. Only members that no links connect by then are compared across blocks,
+so that many copies of one text cost little more than their number, and no link
+between groups is lost.
 
 Sets and signatures are flat files in the shared folder. Tasks map them and
 read only the rows they compare, so sets are written once and never shuffled.
@@ -37,7 +39,7 @@ from cinelens.llm.storage import make_folder, mapped, stored
 from cinelens.llm.words import text_slices
 from cinelens.session import run_folder
 
-# Members of a bucket that one block holds; a task compares two blocks.
+# Members of a bucket that one block holds; a task compares one or two blocks.
 BLOCK = 512
 _HASH_BATCH = 32
 _PAIRS = 1 << 15
@@ -145,7 +147,7 @@ def _links(group: dict[str, np.ndarray], sketches: _Sketches, percent: int, need
     ids, sizes, n = group["doc_id"], group["n_shingles"], len(group["doc_id"])
     found = sketches.signatures(group["file"], group["row"])
     sets: dict[int, np.ndarray] = {}
-    label = np.arange(n)
+    label = np.unique(group["component"], return_inverse=True)[1]
 
     def shingles(i: int) -> np.ndarray:
         if i not in sets:
@@ -170,27 +172,68 @@ def _links(group: dict[str, np.ndarray], sketches: _Sketches, percent: int, need
                 label[label == label[j]] = label[i]
 
 
-_MEMBER = "doc_id long, n_shingles long, file long, row long, start long, band int, key long, split boolean, low int, high int, block int"
+_MEMBER = ["doc_id", "n_shingles", "file", "row", "start", "band", "key", "component", "split", "low", "high", "block"]
 
 
-def _bucket_members(sketches: DataFrame) -> DataFrame:
-    """One row per text class and bucket it shares with another; more for split buckets."""
-    rows = sketches.select("doc_id", "n_shingles", "file", "row", "start", F.posexplode("bands").alias("band", "key"))
-    counts = rows.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+def _in_buckets(sketches: DataFrame) -> DataFrame:
+    """One row per text class and band."""
+    return sketches.select("doc_id", "n_shingles", "file", "row", "start", F.posexplode("bands").alias("band", "key"))
+
+
+def _first_members(sketches: DataFrame, buckets: DataFrame) -> DataFrame:
+    """The members of every shared bucket, dealt into blocks if one task can't hold them.
+
+    The parts of a large bucket differ from band to band, so that copies that
+    meet in several bands are linked across parts. There a pair is compared
+    again even if it shares an earlier band, where it may lie in two blocks.
+    """
     # Shared buckets grow with the corpus: they are never sent whole to every task.
-    rows = rows.join(stored(counts, "near-buckets").hint("merge"), "key")
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    rows = _in_buckets(sketches).join(buckets.hint("merge"), "key")
+    blocks, block = F.ceil(F.col("members") / BLOCK).cast("int"), F.pmod(F.xxhash64("doc_id", "key"), "blocks").cast("int")
+    return (
+        rows.withColumn("blocks", blocks).withColumn("block", block).withColumn("low", F.col("block")).withColumn("high", F.col("block"))
+        .withColumn("band", F.when(F.col("blocks") == 1, F.col("band")).otherwise(0))
+        .select(*[F.lit(False).alias(c) if c == "split" else F.col("doc_id").alias(c) if c == "component" else F.col(c) for c in _MEMBER])
+    )
+
+
+def _open_members(sketches: DataFrame, large: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of large buckets that earlier links don't connect, arranged so that all of them meet.
+
+    Most members belong to the bucket's largest group as a rule. They need not meet
+    each other, only the blocks of other members; those meet every block.
+    """
+    rows = stored(
+        _in_buckets(sketches).join(large.select("key"), "key").join(groups, F.col("doc_id") == F.col("node"), "left")
+        .withColumn("component", F.coalesce("component", "doc_id")).drop("node"), "near-large-buckets")
+    sizes = rows.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("key").agg(
+        F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("members")).where("members > main.n")
+    blocks = [F.ceil(n / BLOCK).cast("int").alias(name) for n, name in
+              ((F.col("members") - F.col("main.n"), "others"), (F.col("main.n"), "mains"))]
+    place = F.xxhash64("doc_id")
     return (
-        rows.withColumn("blocks", blocks).withColumn("split", F.col("blocks") > 1)
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
-        # A block meets each other block in a task of their own, and itself in one more.
-        .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+        rows.join(stored(sizes.select("key", F.col("main.component").alias("main"), *blocks), "near-open-buckets"), "key")
+        .withColumn("in_main", F.col("component") == F.col("main"))
+        .withColumn("block", F.when(F.col("in_main"), F.col("others") + F.pmod(place, "mains")).otherwise(F.pmod(place, "others")).cast("int"))
+        .withColumn("other", F.explode(F.expr("sequence(0, if(in_main, others, others + mains) - 1)")))
         .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
-        .withColumn("split", F.col("low") != F.col("high"))
-        .select(*[part.split()[0] for part in _MEMBER.split(", ")])
+        .withColumn("split", F.col("low") != F.col("high")).select(*_MEMBER)
     )
 
 
+def _connected(sketches: DataFrame, folder: str, percent: int, miss: float) -> DataFrame:
+    """Groups of text classes that chains of similar ones connect."""
+    counts = _in_buckets(sketches).groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    buckets = stored(counts, "near-buckets")
+    links = stored(similar_links(_first_members(sketches, buckets), folder, percent, miss), "near-links")
+    groups = connected_components(links)
+    large = stored(buckets.where(F.col("members") > BLOCK), "near-large")
+    if large.isEmpty():
+        return groups
+    rest = similar_links(_open_members(sketches, large, groups), folder, percent, miss)
+    return connected_components(links.union(rest))
+
+
 def similar_links(members: DataFrame, folder: str, percent: int, miss: float) -> DataFrame:
     """Compare what shares a bucket; returns confirmed links ``a``, ``b``."""
     needed = least_matches(percent / 100, miss)
@@ -236,8 +279,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, miss: float = 1e-4) -> D
     classes = stored(
         sketches.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("doc_id")).where("doc_id is not null"), "near-classes"
     )
-    members = _bucket_members(sketches.join(classes, [*same, "doc_id"]))
-    groups = connected_components(similar_links(members, folder, percent, miss))
+    groups = _connected(sketches.join(classes, [*same, "doc_id"]), folder, percent, miss)
     # The links are stored by now, and nothing else reads the sets written above.
     store, path = fs.FileSystem.from_uri(folder)
     store.delete_dir(path)

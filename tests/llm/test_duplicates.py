@@ -54,6 +54,16 @@ def test_large_buckets_are_split_without_losing_links(make_docs, monkeypatch):
     assert {r.doc_id: r.component_id for r in found} == brute_components(list(enumerate(texts)))
 
 
+def test_outsiders_of_a_large_bucket_meet_all_members(make_docs, monkeypatch):
+    """Every text falls into the same buckets, so that blocks alone decide who is compared."""
+    monkeypatch.setattr(near_dedup, "BLOCK", 4)
+    monkeypatch.setattr(near_dedup, "band_keys", lambda found: np.tile(np.arange(2, dtype=np.uint64), (len(found), 1)))
+    texts = near_copies(5, 30) + [x for seed in range(200, 208) for x in near_copies(seed, 2)] + [words(80, s) for s in range(50, 60)]
+    random.Random(1).shuffle(texts)
+    found = near_duplicates(make_docs(texts)).collect()
+    assert {r.doc_id: r.component_id for r in found} == brute_components(list(enumerate(texts)))
+
+
 def test_near_duplicates_of_an_empty_table(make_docs):
     assert near_duplicates(make_docs([])).collect() == []
 
