@@ -18,6 +18,8 @@ PASSED_ON = 0.85
 TOLERANCE = 1e-6
 # Passes between two tables of scores; only these are checked for convergence.
 PASSES_PER_TABLE = 6
+# Links that one task passes scores along.
+LINKS_PER_TASK = 250_000
 # Sums of scores, which add up to 1, are not exact beyond this.
 _ROUNDING = 1e-14
 
@@ -47,6 +49,19 @@ def company_ranking(films: DataFrame, tolerance: float = TOLERANCE) -> DataFrame
         .select("partner", "company", (PASSED_ON * F.col("n_films") / F.col("of")).alias("share"), F.lit(0.0).alias("own"))
         .unionByName(companies.select(F.col("company").alias("partner"), "company", F.lit(0.0).alias("share"), F.lit(1.0).alias("own"))),
         "company-links")
+    # Every pass needs all links, so they are dealt out and sorted once and stay in place; only scores move.
+    tasks = links.count() // LINKS_PER_TASK + 1
+    links = links.repartition(tasks, "partner").sortWithinPartitions("partner").persist()
+    try:
+        scores = _converged_scores(companies, links, n, tasks, tolerance)
+    finally:
+        links.unpersist()
+    # The scores that the last pass started from are those it checked.
+    return companies.join(scores, "company").select("company", "n_partners", F.col("before").alias("score"))
+
+
+def _converged_scores(companies: DataFrame, links: DataFrame, n: int, tasks: int, tolerance: float) -> DataFrame:
+    """Pass scores along the links, which lie in ``tasks`` partitions by partner, until they hardly change."""
     base = (1 - PASSED_ON) / n
     scores = companies.select("company", F.lit(1 / n).alias("score"), F.lit(0.0).alias("before"), F.lit(1.0).alias("missing"))
     weight = missing = None
@@ -54,7 +69,8 @@ def company_ranking(films: DataFrame, tolerance: float = TOLERANCE) -> DataFrame
     while missing is None or missing > max(tolerance * base * (1 - PASSED_ON), _ROUNDING):
         for _ in range(PASSES_PER_TABLE):
             weight = 1.0 if weight is None else 1 / (1 - PASSED_ON**2 * weight / (2 if weight == 1 else 4))
-            passed = scores.withColumnRenamed("company", "partner").join(links, "partner").groupBy("company").agg(
+            given = scores.withColumnRenamed("company", "partner").repartition(tasks, "partner")
+            passed = given.join(links.hint("merge"), "partner").groupBy("company").agg(
                 (F.sum(F.col("share") * F.col("score")) + base).alias("next"),
                 F.sum(F.col("own") * F.col("score")).alias("score"), F.sum(F.col("own") * F.col("before")).alias("before"))
             scores = passed.select(
@@ -62,5 +78,4 @@ def company_ranking(films: DataFrame, tolerance: float = TOLERANCE) -> DataFrame
                 F.col("score").alias("before"), F.abs(F.col("next") - F.col("score")).alias("missing"))
         scores = stored(scores, "company-scores")
         missing = scores.agg(F.sum("missing")).first()[0]
-    # The scores that the last pass started from are those it checked.
-    return companies.join(scores, "company").select("company", "n_partners", F.col("before").alias("score"))
+    return scores

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from cinelens.operators import charts as C
 from cinelens.operators import collection as K
+from cinelens.operators import companies
 from cinelens.operators import messages as M
 from cinelens.operators import reports as R
 from cinelens.sources.tables import read_films, read_messages
@@ -57,3 +58,18 @@ def test_results_do_not_depend_on_ansi_mode(spark, odd):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
     assert results["true"] == results["false"]
+
+
+def test_company_links_stay_off_the_driver(spark, monkeypatch):
+    """However small links are on disk, no pass broadcasts them."""
+    plans, store = [], companies.stored
+
+    def watched(df, job):
+        if job == "company-scores":
+            plans.append(_plan(df))
+        return store(df, job)
+
+    monkeypatch.setattr(companies, "stored", watched)
+    films = spark.sql("select 'Released' status, array(named_struct('name', 'a'), named_struct('name', concat('b', id))) production_companies from range(9)")
+    assert companies.company_ranking(films).count() == 10
+    assert plans and not any("Broadcast" in p for p in plans)
