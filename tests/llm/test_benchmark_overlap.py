@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from cinelens.llm import decontamination
@@ -36,3 +37,21 @@ def test_overlap_equals_a_plain_search(spark, make_docs, monkeypatch, block):
     table = spark.createDataFrame(list(items.items()), "item_id string, text string")
     found = {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in decontamination.benchmark_overlap(make_docs(texts), table).collect()}
     assert found == {i: plain_overlap(t, items) for i, t in enumerate(texts)}
+
+
+def test_stored_index_is_read_in_small_pieces(spark, monkeypatch):
+    """Segments are large rows; a file of many must not be one piece to hold in memory."""
+    tables, store = {}, decontamination.stored
+
+    def watched(df, job, **options):
+        tables[job] = store(df, job, **options)
+        return tables[job]
+
+    monkeypatch.setattr(decontamination, "stored", watched)
+    docs = spark.range(20, numPartitions=1).selectExpr("id doc_id", f"repeat(concat('w', id, ' '), {decontamination.SEGMENT_BYTES // 3}) text")
+    items = spark.createDataFrame([("a", "w3 w3")], "item_id string, text string")
+    found = decontamination.benchmark_overlap(docs, items)
+    assert [row.doc_id for row in found.where("n_hit = n_words").collect()] == [3]
+    pieces = [file.metadata.row_group(i).num_rows for path in tables["phrase-index"].inputFiles()
+              for file in [pq.ParquetFile(path.removeprefix("file://"))] for i in range(file.num_row_groups)]
+    assert sum(pieces) == 20 and max(pieces) <= 8
