@@ -8,11 +8,12 @@ from itertools import combinations
 
 import numpy as np
 
-from cinelens.llm import near_dedup
+from cinelens.llm import components, near_dedup
 from cinelens.llm.components import connected_components
 from cinelens.llm.exact_dedup import exact_groups
 from cinelens.llm.line_dedup import remove_repeated_runs
 from cinelens.llm.near_dedup import least_matches, near_duplicates
+from cinelens.llm.storage import stored
 from made_up import make_docs, odd_texts, words
 
 
@@ -87,6 +88,36 @@ def test_components_of_a_chain_and_a_star(spark):
     assert found == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 160)}
 
 
+def test_components_of_links_that_no_task_holds_together(spark):
+    """Pieces of two links leave the chains to the passes over the whole graph."""
+    pick = random.Random(4)
+    ids = pick.sample(range(1000), 90)
+    links = [(ids[i], ids[i + 1]) for i in range(89) if i % 30 != 29] * 2 + [(2000, i) for i in range(2001, 2040)]
+    pick.shuffle(links)
+    found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long"), piece=2).collect()}
+    chains = {i: min(ids[k : k + 30]) for k in (0, 30, 60) for i in ids[k : k + 30]}
+    assert found == chains | {i: 2000 for i in range(2000, 2040)}
+
+
+def test_a_dense_group_takes_one_pass(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(components, "stored", lambda df, job: written.append(job) or stored(df, job))
+    links = list(combinations(range(50), 2))
+    random.Random(5).shuffle(links)
+    found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert {r.node: r.component for r in found} == {i: 0 for i in range(50)}
+    assert written.count("least-neighbours") <= 1
+
+
+def test_groups_are_joined_once_if_no_links_lead_out_of_a_large_bucket(make_docs, monkeypatch):
+    joined = []
+    monkeypatch.setattr(near_dedup, "BLOCK", 3)
+    monkeypatch.setattr(near_dedup, "connected_components", lambda links: joined.append(1) or connected_components(links))
+    base = words(200, 7)
+    found = near_duplicates(make_docs([f"{base} end{i}" for i in range(20)])).collect()
+    assert {r.component_id for r in found} == {0} and len(joined) == 1
+
+
 def test_exact_groups(make_docs, odd_texts):
     found = {r.doc_id: r for r in exact_groups(make_docs(odd_texts)).collect()}
     keys = [re.sub("[A-Z]", lambda m: m[0].lower(), t or "") for t in odd_texts]
